@@ -86,3 +86,8 @@ UNICODE_VARIANT_HASHTAGS_SQL = _UNIQUE_OCC + """
 SELECT nfc_normalize(value) AS nfc, list_sort(list(DISTINCT value)) AS variants, count(*) AS occurrences
 FROM occ WHERE value IS NOT NULL GROUP BY 1 HAVING count(DISTINCT value) >= 2
 """
+
+SCAN_HASHTAGS_SQL = """
+SELECT id, post_id, pos, value, date, language FROM hash_tag
+QUALIFY row_number() OVER (PARTITION BY post_id, pos ORDER BY id) = 1
+"""

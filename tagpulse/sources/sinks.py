@@ -1,0 +1,52 @@
+"""Parquet sinks of the two stored tables.
+
+Per-post records go to ``<out>/tweet_data`` and occurrences to
+``<out>/hash_tag`` partitioned by UTC ``day`` of the post's creation time.
+Streaming writes add a ``batch_id`` partition and overwrite exactly that
+partition, so a replayed micro-batch replaces its own output instead of
+adding to it.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+POST_TABLE = "tweet_data"
+OCCURRENCE_TABLE = "hash_tag"
+
+
+def _balanced(df: DataFrame, *order: str) -> DataFrame:
+    """Range-partition on the write order so each task writes a contiguous
+    slice: few files per day, and a busy day is still split over tasks."""
+    return df.repartitionByRange(*[F.col(c) for c in order])
+
+
+def write_post_records(records: DataFrame, path: str, batch_id: int | None = None) -> None:
+    if batch_id is None:
+        (_balanced(records, "create_date", "post_id").write.mode("overwrite")
+         .option("partitionOverwriteMode", "static").parquet(path))
+        return
+    (records.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(path))
+
+
+def write_occurrences(occ: DataFrame, path: str, batch_id: int | None = None) -> None:
+    dated = occ.withColumn("day", F.to_date("date"))
+    if batch_id is None:
+        (_balanced(dated, "date", "post_id", "pos").write.mode("overwrite")
+         .option("partitionOverwriteMode", "static").partitionBy("day").parquet(path))
+        return
+    (dated.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy("day", "batch_id").parquet(path))
+
+
+def write_day(occ: DataFrame, store: str, day) -> None:
+    """Replace the single partition ``day`` of a day-partitioned store.
+
+    The partition folder is overwritten as a whole, so an empty result
+    empties it, and no other day is touched.
+    """
+    target = f"{store.rstrip('/')}/day={day.isoformat()}"
+    occ.drop("day").write.mode("overwrite").option(
+        "partitionOverwriteMode", "static").parquet(target)

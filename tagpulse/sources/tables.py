@@ -72,7 +72,7 @@ def unique_occurrences(occ: DataFrame, *columns: str) -> DataFrame:
     cols = [c for c in (columns or [c for c in occ.columns if c not in ("id", "post_id", "pos")])]
     if "id" not in occ.columns:
         return occ.select("post_id", "pos", *cols).dropDuplicates(["post_id", "pos"])
-    first = F.min(F.struct("id", *cols)).alias("_first")
+    first = F.min(F.struct("id", *[c for c in cols if c != "id"])).alias("_first")
     return occ.groupBy("post_id", "pos").agg(first).select(
         "post_id", "pos", *[F.col(f"_first.{c}").alias(c) for c in cols])
 
