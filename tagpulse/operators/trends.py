@@ -293,3 +293,80 @@ SELECT value, min(date) AS first_seen, max(date) AS last_seen, count(*) AS occur
        count(DISTINCT post_id) AS posts, count(DISTINCT CAST(date AS DATE)) AS days
 FROM occ WHERE value IS NOT NULL GROUP BY value
 """
+
+
+def request_cutoffs(requests: DataFrame) -> DataFrame:
+    """request_id and cutoff per report request.
+
+    Options 0, 1 and 2 subtract an hour, a day or 300 days from asked_at;
+    any other option puts the cutoff at asked_at; a null option gives no
+    report.
+    """
+    opt = F.col("period_option")
+    cut = F.col("asked_at")
+    for option, name in periods.PERIOD_OPTIONS.items():
+        seconds = int(periods.PERIODS[name].total_seconds())
+        cut = F.when(opt == option, F.col("asked_at") - F.make_dt_interval(
+            secs=F.lit(seconds))).otherwise(cut)
+    return requests.where(opt.isNotNull()).select("request_id", cut.alias("cutoff"))
+
+
+def request_reports(occ: DataFrame, requests: DataFrame, k: int = 10) -> DataFrame:
+    """The period report of every request, each at its own clock.
+
+    Occurrences are first counted per (section, value, hour).  A request
+    counts every full hour after its cutoff through an equi-join on the hour
+    (its covered hours are listed explicitly), and the hour holding the
+    cutoff from the occurrences themselves, joined on that one hour and
+    filtered to rows after the cutoff.  No request is compared with every
+    occurrence.
+    """
+    spark = occ.sparkSession
+    cuts = request_cutoffs(requests).withColumn("cut_hour", F.date_trunc("hour", "cutoff"))
+    rows = unique_occurrences(occ, "date", "value", "language")
+    sec = _sectioned(rows).withColumn("hour", F.date_trunc("hour", "date"))
+    hourly = sec.groupBy("section", "value", "hour").agg(
+        F.count("value").alias("c"), F.count(F.lit(1)).alias("n"))
+    last_hour = hourly.agg(F.max("hour")).first()[0]
+    if last_hour is None:
+        return spark.createDataFrame(
+            [], "request_id bigint, section string, rank int, value string, count bigint, "
+                "share double")
+    covered = cuts.select("request_id", F.explode(F.sequence(
+        F.col("cut_hour") + F.expr("INTERVAL 1 HOUR"),
+        F.greatest(F.lit(last_hour), F.col("cut_hour")),
+        F.expr("INTERVAL 1 HOUR"))).alias("hour")).where(F.col("hour") <= F.lit(last_hour))
+    full = covered.join(hourly, "hour").select("request_id", "section", "value", "c", "n")
+    edge = sec.join(cuts, sec["hour"] == cuts["cut_hour"]).where(
+        F.col("date") > F.col("cutoff")).groupBy("request_id", "section", "value").agg(
+        F.count("value").alias("c"), F.count(F.lit(1)).alias("n"))
+    totals = full.unionByName(edge).groupBy("request_id", "section", "value").agg(
+        F.sum("c").alias("count"), F.sum("n").alias("n")).where(F.col("n") > 0)
+    ranked = top_k_per_group(totals, ["request_id", "section"], _by_count(), k)
+    return with_share(ranked, ["request_id", "section"]).select(
+        "request_id", "section", F.col("rank").cast("int"), "value",
+        F.col("count").cast("long"), "share")
+
+
+BATCH_PERIOD_REPORTS_SQL = _UNIQUE_OCC + """
+, req AS (
+  SELECT request_id,
+         CASE period_option WHEN 0 THEN asked_at - INTERVAL 1 HOUR
+                            WHEN 1 THEN asked_at - INTERVAL 1 DAY
+                            WHEN 2 THEN asked_at - INTERVAL 300 DAY
+                            ELSE asked_at END AS cutoff
+  FROM report_requests WHERE period_option IS NOT NULL),
+g AS (
+  SELECT request_id, 'hashtag' AS section, value, count(value) AS count
+  FROM occ JOIN req ON occ.date > req.cutoff GROUP BY request_id, value
+  UNION ALL
+  SELECT request_id, 'language' AS section, language AS value, count(language) AS count
+  FROM occ JOIN req ON occ.date > req.cutoff GROUP BY request_id, language),
+r AS (
+  SELECT *, row_number() OVER (PARTITION BY request_id, section ORDER BY count DESC, value ASC NULLS LAST) AS rank
+  FROM g)
+SELECT request_id, section, CAST(rank AS INTEGER) AS rank, value, count,
+       CASE WHEN sum(count) OVER (PARTITION BY request_id, section) = 0 THEN NULL
+            ELSE count / sum(count) OVER (PARTITION BY request_id, section) END AS share
+FROM r WHERE rank <= 10
+"""

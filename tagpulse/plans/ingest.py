@@ -138,3 +138,73 @@ def ingest_then_report(spark: SparkSession, root: str, as_of: datetime = REPORT_
     run_ingest_stream(spark, root, out, available_now=True)
     occ = spark.read.parquet(f"{out}/{sinks.OCCURRENCE_TABLE}").select(*OCC_COLUMNS)
     return trends.single_period_report(occ, period, as_of)
+
+
+def ingest_raw_payloads(spark: SparkSession, root: str) -> DataFrame:
+    """Decode the raw feed records into posts; quarantined records are written
+    to ``quarantine`` under the job folder and registered as a view."""
+    from tagpulse.sources import payloads
+
+    records = tables.read_post_payloads(spark, root)
+    out = work_dir(spark, "raw_payloads")
+    payloads.quarantine(records).write.parquet(f"{out}/quarantine")
+    spark.read.parquet(f"{out}/quarantine").createOrReplaceTempView("payload_quarantine")
+    return payloads.decode_statuses(records)
+
+
+def feed_message_kinds(spark: SparkSession, root: str) -> DataFrame:
+    from tagpulse.sources import payloads
+
+    return payloads.feed_message_kinds(tables.read_post_payloads(spark, root))
+
+
+# DuckDB statements stating what the ingest jobs write, over the sample tables.
+_ACCEPTED_NAMED = """
+WITH p AS (SELECT * FROM posts QUALIFY row_number() OVER (PARTITION BY post_id ORDER BY received_at) = 1),
+a AS (SELECT p.*, coalesce(n.name, lower(p.lang)) AS language
+      FROM p LEFT JOIN language_names n ON n.code = lower(p.lang)
+      WHERE p.text IS NOT NULL AND len(p.hashtag_entities) > 0),
+occ AS (SELECT post_id, CAST(i - 1 AS INTEGER) AS pos, hashtag_entities[i].text AS value,
+               created_at AS date, language
+        FROM a, range(1, len(hashtag_entities) + 1) r(i))
+"""
+
+INGESTED_OCCURRENCES_SQL = _ACCEPTED_NAMED + "SELECT * FROM occ"
+
+INGESTED_POST_RECORDS_SQL = _ACCEPTED_NAMED + """
+SELECT post_id, created_at AS create_date,
+       coalesce(array_to_string(list_transform(hashtag_entities, lambda e: e.text), ', '), '') AS hash_tags,
+       language, place.country AS country
+FROM a
+"""
+
+BACKFILL_DAY_SQL = _ACCEPTED_NAMED + """
+SELECT * FROM occ WHERE CAST(date AS DATE) = DATE '2024-01-30'
+"""
+
+MERGE_LANDED_POSTS_SQL = _ACCEPTED_NAMED + """
+, store AS (SELECT post_id, pos, value, date, language FROM hash_tag
+            QUALIFY row_number() OVER (PARTITION BY post_id, pos ORDER BY id) = 1)
+SELECT * FROM store
+UNION ALL
+SELECT * FROM occ WHERE post_id NOT IN (SELECT post_id FROM store)
+"""
+
+COMPACTED_STORE_SQL = """
+SELECT id, post_id, pos, value, date, language, CAST(date AS DATE) AS day FROM hash_tag
+"""
+
+INGEST_THEN_REPORT_SQL = _ACCEPTED_NAMED + """
+, g AS (
+  SELECT 'hashtag' AS section, value, count(value) AS count FROM occ
+  WHERE date > TIMESTAMPTZ '2024-01-31 00:00:00+00' - INTERVAL 1 HOUR GROUP BY value
+  UNION ALL
+  SELECT 'language', language, count(language) FROM occ
+  WHERE date > TIMESTAMPTZ '2024-01-31 00:00:00+00' - INTERVAL 1 HOUR GROUP BY language),
+r AS (SELECT *, row_number() OVER (PARTITION BY section ORDER BY count DESC, value ASC NULLS LAST) AS rank
+      FROM g)
+SELECT section, CAST(rank AS INTEGER) AS rank, value, count,
+       CASE WHEN sum(count) OVER (PARTITION BY section) = 0 THEN NULL
+            ELSE count / sum(count) OVER (PARTITION BY section) END AS share
+FROM r WHERE rank <= 10
+"""

@@ -65,3 +65,9 @@ def language_share_by_day(spark: SparkSession, root: str) -> DataFrame:
 
 def hashtag_lifespan(spark: SparkSession, root: str) -> DataFrame:
     return trends.hashtag_lifespan(tables.read_hash_tag(spark, root))
+
+
+def batch_period_reports(spark: SparkSession, root: str) -> DataFrame:
+    """The period report of every stored report request, at its own time."""
+    return trends.request_reports(tables.read_hash_tag(spark, root),
+                                  tables.read_report_requests(spark, root))

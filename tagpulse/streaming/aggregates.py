@@ -127,3 +127,43 @@ def run_dedup(stream: DataFrame, out: str, available_now: bool = True) -> None:
              .option("path", f"{out}/posts").option("checkpointLocation", f"{out}/_checkpoint"))
     query = query.trigger(availableNow=True) if available_now else query
     query.start().awaitTermination()
+
+
+# DuckDB statements stating the final results of the running aggregates.
+_ACCEPTED = """
+WITH p AS (SELECT * FROM posts QUALIFY row_number() OVER (PARTITION BY post_id ORDER BY received_at) = 1),
+a AS (SELECT * FROM p WHERE text IS NOT NULL AND len(hashtag_entities) > 0),
+uses AS (SELECT created_at, unnest(list_transform(hashtag_entities, lambda e: e.text)) AS value FROM a)
+"""
+_NOT_WS = ("[^\\t\\n\\x0B\\f\\r\\x1C-\\x1F \\x{1680}\\x{2000}-\\x{2006}\\x{2008}-\\x{200A}"
+           "\\x{2028}\\x{2029}\\x{205F}\\x{3000}]")
+
+STREAMING_COUNTRY_COUNTS_SQL = f"""
+SELECT place.country AS country, count(DISTINCT post_id) AS posts FROM posts
+WHERE place.country IS NOT NULL AND regexp_matches(place.country, '{_NOT_WS}')
+GROUP BY 1
+"""
+
+STREAMING_LANGUAGE_COUNTS_SQL = _ACCEPTED + """
+SELECT coalesce(n.name, lower(a.lang)) AS language, sum(len(a.hashtag_entities)) AS occurrences
+FROM a LEFT JOIN language_names n ON n.code = lower(a.lang) GROUP BY 1
+"""
+
+STREAMING_TOP_HASHTAGS_SQL = _ACCEPTED + """
+, g AS (SELECT value, count(*) AS count FROM uses WHERE value IS NOT NULL GROUP BY value)
+SELECT CAST(row_number() OVER (ORDER BY count DESC, value) AS INTEGER) AS rank, value, count
+FROM g ORDER BY count DESC, value LIMIT 10
+"""
+
+WINDOWED_HASHTAG_COUNTS_SQL = _ACCEPTED + """
+SELECT time_bucket(INTERVAL 10 MINUTE, created_at, TIMESTAMPTZ '1970-01-01 00:00:00+00') AS window_start,
+       time_bucket(INTERVAL 10 MINUTE, created_at, TIMESTAMPTZ '1970-01-01 00:00:00+00')
+         + INTERVAL 10 MINUTE AS window_end,
+       value, count(*) AS count
+FROM uses WHERE value IS NOT NULL GROUP BY 1, 2, 3
+"""
+
+STREAMING_DEDUP_POSTS_SQL = """
+SELECT post_id, created_at, lang, user_id, received_at FROM posts
+QUALIFY row_number() OVER (PARTITION BY post_id ORDER BY received_at) = 1
+"""

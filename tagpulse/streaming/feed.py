@@ -23,7 +23,10 @@ from tagpulse.operators.filters import accepted_posts
 from tagpulse.sources import storage
 
 FEED_COLUMNS = ["rank", "post_id", "pos", "value", "language", "date"]
-FEED_ORDER = [F.col("date").desc(), F.col("post_id").desc(), F.col("pos").asc()]
+
+
+def feed_order():
+    return [F.col("date").desc(), F.col("post_id").desc(), F.col("pos").asc()]
 
 
 class FeedWriter:
@@ -54,7 +57,7 @@ class FeedWriter:
         clock = periods.utc(self.as_of) if self.as_of else periods.now_utc()
         fresh = merged.dropDuplicates(["post_id", "pos"]).where(
             F.col("date") > F.lit(clock - self.lookback))
-        rows = top_k(fresh, FEED_ORDER, self.size).select(
+        rows = top_k(fresh, feed_order(), self.size).select(
             F.col("rank").cast("int"), "post_id", "pos", "value", "language", "date").collect()
         if not rows:
             return
@@ -83,3 +86,20 @@ def read_feed(spark: SparkSession, out: str) -> DataFrame:
     snaps = spark.read.parquet(path)
     newest = snaps.agg(F.max("batch_id")).first()[0]
     return snaps.where(F.col("batch_id") == newest).select(*FEED_COLUMNS)
+
+
+# DuckDB statement stating the feed after all posts (clock 2024-01-31 00:00:00
+# UTC, one-day lookback).
+LIVE_HASHTAG_FEED_SQL = """
+WITH p AS (SELECT * FROM posts QUALIFY row_number() OVER (PARTITION BY post_id ORDER BY received_at) = 1),
+a AS (SELECT p.*, coalesce(n.name, lower(p.lang)) AS language
+      FROM p LEFT JOIN language_names n ON n.code = lower(p.lang)
+      WHERE p.text IS NOT NULL AND len(p.hashtag_entities) > 0),
+occ AS (SELECT post_id, CAST(i - 1 AS INTEGER) AS pos, hashtag_entities[i].text AS value,
+               created_at AS date, language
+        FROM a, range(1, len(hashtag_entities) + 1) r(i))
+SELECT CAST(row_number() OVER (ORDER BY date DESC, post_id DESC, pos) AS INTEGER) AS rank,
+       post_id, pos, value, language, date
+FROM occ WHERE date > TIMESTAMPTZ '2024-01-31 00:00:00+00' - INTERVAL 1 DAY
+ORDER BY date DESC, post_id DESC, pos LIMIT 50
+"""
