@@ -144,3 +144,21 @@ def case_variant_hashtags(spark: SparkSession, root: str) -> DataFrame:
 
 def unicode_variant_hashtags(spark: SparkSession, root: str) -> DataFrame:
     return store.unicode_variant_hashtags(tables.read_hash_tag(spark, root))
+
+
+def approx_distinct_posters_per_hashtag(spark: SparkSession, root: str) -> DataFrame:
+    from tagpulse.operators import sketches
+
+    return sketches.approx_distinct_posters_per_hashtag(_posts(spark, root))
+
+
+def approx_ingest_lag_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    from tagpulse.operators import sketches
+
+    return sketches.approx_ingest_lag_quantiles(_posts(spark, root))
+
+
+def guess_missing_language(spark: SparkSession, root: str) -> DataFrame:
+    from tagpulse.operators import language_guess
+
+    return language_guess.guess_missing_language(_posts(spark, root), _names(spark, root))

@@ -71,3 +71,33 @@ def batch_period_reports(spark: SparkSession, root: str) -> DataFrame:
     """The period report of every stored report request, at its own time."""
     return trends.request_reports(tables.read_hash_tag(spark, root),
                                   tables.read_report_requests(spark, root))
+
+
+def approx_distinct_hashtags_per_day(spark: SparkSession, root: str) -> DataFrame:
+    from tagpulse.operators import sketches
+
+    return sketches.approx_distinct_hashtags_per_day(tables.read_hash_tag(spark, root))
+
+
+def approx_top_hashtags(spark: SparkSession, root: str) -> DataFrame:
+    from tagpulse.operators import sketches
+
+    return sketches.approx_top_hashtags(tables.read_hash_tag(spark, root))
+
+
+def hashtag_cooccurrence(spark: SparkSession, root: str) -> DataFrame:
+    from tagpulse.operators import graph
+
+    return graph.cooccurrence(tables.read_hash_tag(spark, root))
+
+
+def hashtag_clusters(spark: SparkSession, root: str) -> DataFrame:
+    from tagpulse.operators import graph
+
+    return graph.clusters(tables.read_hash_tag(spark, root))
+
+
+def hashtag_rank(spark: SparkSession, root: str) -> DataFrame:
+    from tagpulse.operators import graph
+
+    return graph.hashtag_rank(tables.read_hash_tag(spark, root))
