@@ -334,7 +334,7 @@ def request_reports(occ: DataFrame, requests: DataFrame, k: int = 10) -> DataFra
                 "share double")
     covered = cuts.select("request_id", F.explode(F.sequence(
         F.col("cut_hour") + F.expr("INTERVAL 1 HOUR"),
-        F.greatest(F.lit(last_hour), F.col("cut_hour")),
+        F.greatest(F.lit(last_hour), F.col("cut_hour") + F.expr("INTERVAL 1 HOUR")),
         F.expr("INTERVAL 1 HOUR"))).alias("hour")).where(F.col("hour") <= F.lit(last_hour))
     full = covered.join(hourly, "hour").select("request_id", "section", "value", "c", "n")
     edge = sec.join(cuts, sec["hour"] == cuts["cut_hour"]).where(
