@@ -3,7 +3,8 @@
 Every function takes stored occurrences (``hash_tag`` or what ingest wrote)
 and removes replayed rows first: a row repeating an earlier (post_id, pos)
 counts once, and only the earliest row of a key decides which period it
-falls in, so the time cutoff is applied after deduplication.  Counts use ``count(column)``, so a null group exists but counts
+falls in (``first_rows_since`` applies that rule with the cutoff pushed into
+the scan).  Counts use ``count(column)``, so a null group exists but counts
 0.  Ties break on the value in code-point order with nulls last.  Per-group
 top-k runs through ``top_k_per_group`` (partial limit before the shuffle), and
 global top-k through ``orderBy().limit()``; neither gathers a group in one task.
@@ -18,7 +19,7 @@ from pyspark.sql import functions as F
 
 from tagpulse import periods
 from tagpulse.functions.ranking import top_k, top_k_per_group
-from tagpulse.sources.tables import unique_occurrences
+from tagpulse.sources.tables import first_rows_since, unique_occurrences
 
 SECTIONS = {"hashtag": "value", "language": "language"}
 
@@ -27,14 +28,10 @@ def _by_count(count_col: str = "count", value_col: str = "value") -> list[Column
     return [F.col(count_col).desc(), F.col(value_col).asc_nulls_last()]
 
 
-def _since(occ: DataFrame, period: str | timedelta, as_of: datetime) -> DataFrame:
-    return occ.where(F.col("date") > F.lit(periods.cutoff(as_of, period)))
-
-
 def top_values(occ: DataFrame, column: str, period: str | timedelta, as_of: datetime,
                k: int = 10) -> DataFrame:
     """Top ``k`` groups of ``column`` after the cutoff: rank, value, count."""
-    recent = _since(unique_occurrences(occ, "date", column), period, as_of)
+    recent = first_rows_since(occ, periods.cutoff(as_of, period), "date", column)
     counts = recent.groupBy(F.col(column).alias("value")).agg(
         F.count(column).alias("count"))
     return top_k(counts, _by_count(), k).select(
@@ -54,7 +51,7 @@ def top_languages(occ: DataFrame, period: str | timedelta, as_of: datetime, k: i
 def recent_hashtags(occ: DataFrame, as_of: datetime,
                     lookback: timedelta = timedelta(seconds=1), k: int = 50) -> DataFrame:
     """Newest occurrences within ``lookback`` of ``as_of``, newest first, at most ``k``."""
-    recent = _since(unique_occurrences(occ, "value", "date", "language"), lookback, as_of)
+    recent = first_rows_since(occ, periods.cutoff(as_of, lookback), "value", "date", "language")
     order = [F.col("date").desc(), F.col("post_id").desc(), F.col("pos").asc()]
     return top_k(recent, order, k).select(
         F.col("rank").cast("int"), "post_id", "pos", "value", "date", "language")
@@ -88,8 +85,7 @@ def period_report(occ: DataFrame, as_of: datetime,
     """
     cut = {p: periods.cutoff(as_of, p) for p in period_names}
     widest = min(cut.values())
-    rows = unique_occurrences(occ, "date", "value", "language").where(
-        F.col("date") > F.lit(widest))
+    rows = first_rows_since(occ, widest, "date", "value", "language")
     sec = _sectioned(rows)
     aggs = []
     for p, c in cut.items():
@@ -114,8 +110,7 @@ def single_period_report(occ: DataFrame, period: str | timedelta, as_of: datetim
     name = period if isinstance(period, str) else "custom"
     if isinstance(period, timedelta):
         cutoff = periods.utc(as_of) - period
-        rows = unique_occurrences(occ, "date", "value", "language").where(
-            F.col("date") > F.lit(cutoff))
+        rows = first_rows_since(occ, cutoff, "date", "value", "language")
         grouped = _sectioned(rows).groupBy("section", "value").agg(
             F.count("value").alias("count"))
         ranked = top_k_per_group(grouped, ["section"], _by_count(), k)
@@ -159,8 +154,8 @@ def rising_hashtags(occ: DataFrame, as_of: datetime, min_recent: int = 5,
     hour_ago = end - timedelta(hours=1)
     start = end - timedelta(hours=25)
     d = F.col("date")
-    rows = unique_occurrences(occ, "date", "value").where(
-        (d > F.lit(start)) & (d <= F.lit(end)) & F.col("value").isNotNull())
+    rows = first_rows_since(occ, start, "date", "value").where(
+        (d <= F.lit(end)) & F.col("value").isNotNull())
     counts = rows.groupBy("value").agg(
         F.count(F.when(d > F.lit(hour_ago), 1)).alias("recent"),
         F.count(F.when(d <= F.lit(hour_ago), 1)).alias("base"))
