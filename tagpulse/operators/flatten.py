@@ -53,12 +53,14 @@ def messages(posts: DataFrame) -> DataFrame:
 
 def explode_hashtags(posts: DataFrame, names: DataFrame) -> DataFrame:
     """Occurrences of every post (no text filter), one post per post_id."""
-    return occurrences(unique_posts(posts, "created_at", "lang", "hashtag_entities"), names)
+    tagged = posts.where(hashtags.has_tags(F.col("hashtag_entities")))
+    return occurrences(unique_posts(tagged, "created_at", "lang", "hashtag_entities"), names)
 
 
 def explode_hashtag_messages(posts: DataFrame) -> DataFrame:
     """Search-page rows (post_id, pos, hashtag, message) for every post."""
-    return messages(unique_posts(posts, "text", "hashtag_entities"))
+    tagged = posts.where(hashtags.has_tags(F.col("hashtag_entities")))
+    return messages(unique_posts(tagged, "text", "hashtag_entities"))
 
 
 def hashtag_texts(posts: DataFrame) -> DataFrame:

@@ -77,7 +77,7 @@ def predict(posts: DataFrame, model: DataFrame, codes: DataFrame) -> DataFrame:
 
 def labelled_posts(posts: DataFrame, names: DataFrame) -> DataFrame:
     """Posts with a known code from the code table, one per post_id."""
-    one = unique_posts(posts, "lang", "text").where(~needs_guess(F.col("lang")))
+    one = unique_posts(posts.where(~needs_guess(F.col("lang"))), "lang", "text")
     coded = one.withColumn("code", base_code(F.col("lang")))
     known = names.select(F.col("code").alias("k"))
     return coded.join(known, coded["code"] == known["k"], "left_semi").select(
@@ -88,6 +88,6 @@ def guess_missing_language(posts: DataFrame, names: DataFrame) -> DataFrame:
     """post_id, lang as stored, guessed_lang and its probability, for posts
     whose code is null, empty or 'und' and whose text is present."""
     model, codes = train(labelled_posts(posts, names))
-    todo = unique_posts(posts, "lang", "text").where(needs_guess(F.col("lang")))
+    todo = unique_posts(posts.where(needs_guess(F.col("lang"))), "lang", "text")
     guesses = predict(todo.select("post_id", "text"), model, codes)
     return todo.select("post_id", "lang").join(guesses, "post_id")

@@ -27,7 +27,8 @@ def countries_without_trend_location(posts: DataFrame, locations: DataFrame) ->
     lower-cased.  The locations side is a small dimension, so the anti-join
     is planned as a broadcast when its size estimate allows.
     """
-    post_keys = unique_posts(posts, "place").select(
+    placed = posts.where(F.col("place.country").isNotNull())
+    post_keys = unique_posts(placed, "place").select(
         "post_id", text.country_key(F.col("place.country")).alias("country_key")).where(
         F.col("country_key").isNotNull() & (F.col("country_key") != ""))
     loc_keys = locations.select(text.country_key(F.col("country")).alias("country_key")).where(

@@ -56,7 +56,7 @@ def top_posters(posts: DataFrame, k: int = 10) -> DataFrame:
 
 def tag_uses(posts: DataFrame) -> DataFrame:
     """(post_id, user_id, value) per non-null entity text of accepted posts."""
-    one = accepted_posts(unique_posts(posts, "text", "hashtag_entities", "user_id"))
+    one = unique_posts(accepted_posts(posts), "hashtag_entities", "user_id")
     return one.select("post_id", "user_id",
                       F.explode("hashtag_entities.text").alias("value")).where(
         F.col("value").isNotNull())
@@ -80,8 +80,8 @@ def distinct_posters_per_hashtag(posts: DataFrame) -> DataFrame:
 
 def top_hashtags_by_country(posts: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` most frequent hashtags among accepted posts of each country."""
-    one = accepted_posts(unique_posts(posts, "text", "hashtag_entities", "place"))
-    placed = one.where(usable_country(F.col("place.country")))
+    placed = unique_posts(accepted_posts(posts).where(usable_country(F.col("place.country"))),
+                          "hashtag_entities", "place")
     uses = placed.select(F.col("place.country").alias("country"),
                          F.explode("hashtag_entities.text").alias("value")).where(
         F.col("value").isNotNull())
@@ -93,7 +93,7 @@ def top_hashtags_by_country(posts: DataFrame, k: int = 10) -> DataFrame:
 
 def geo_grid_counts(posts: DataFrame) -> DataFrame:
     """Posts per one-degree cell of valid coordinates ((0, 0) included)."""
-    one = unique_posts(posts, "geo").where(valid_geo(F.col("geo")))
+    one = unique_posts(posts.where(valid_geo(F.col("geo"))), "geo")
     return one.groupBy(
         F.floor("geo.latitude").cast("int").alias("lat_cell"),
         F.floor("geo.longitude").cast("int").alias("lon_cell")).agg(
@@ -102,7 +102,7 @@ def geo_grid_counts(posts: DataFrame) -> DataFrame:
 
 def invalid_geo(posts: DataFrame) -> DataFrame:
     """Posts with coordinates present but unusable."""
-    one = unique_posts(posts, "geo").where(bad_geo(F.col("geo")))
+    one = unique_posts(posts.where(bad_geo(F.col("geo"))), "geo")
     return one.select("post_id", F.col("geo.latitude").alias("latitude"),
                       F.col("geo.longitude").alias("longitude"))
 
@@ -118,7 +118,7 @@ def language_post_counts(posts: DataFrame, names: DataFrame) -> DataFrame:
 
 def country_post_counts(posts: DataFrame) -> DataFrame:
     """Posts per usable country string (exact), and how many have coordinates."""
-    one = unique_posts(posts, "place", "geo").where(usable_country(F.col("place.country")))
+    one = unique_posts(posts.where(usable_country(F.col("place.country"))), "place", "geo")
     return one.groupBy(F.col("place.country").alias("country")).agg(
         F.count(F.lit(1)).alias("posts"), _flag(F.col("geo").isNotNull()).alias("geo_posts"))
 
@@ -136,9 +136,10 @@ def post_volume_by_hour(posts: DataFrame) -> DataFrame:
 
 def late_posts(posts: DataFrame, threshold: timedelta = LATE_AFTER) -> DataFrame:
     """Posts that landed more than ``threshold`` after creation."""
-    one = unique_posts(posts, "created_at", "received_at")
     lag = lag_seconds()
-    return one.where(lag > F.lit(threshold.total_seconds())).select(
+    one = unique_posts(posts.where(lag > F.lit(threshold.total_seconds())),
+                       "created_at", "received_at")
+    return one.select(
         "post_id", "created_at", "received_at", lag.alias("lag_seconds"))
 
 

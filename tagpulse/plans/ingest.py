@@ -26,9 +26,13 @@ BACKFILL_DAY = date(2024, 1, 30)
 
 
 def accepted_unique_posts(posts: DataFrame) -> DataFrame:
-    """Posts that pass the ingest gate, one per post_id."""
-    cols = ["created_at", "text", "lang", "hashtag_entities", "place"]
-    return accepted_posts(tables.unique_posts(posts, *cols))
+    """Posts that pass the ingest gate, one per post_id.
+
+    Copies of a post are identical, so the gate runs before the dedup
+    shuffle, and the text (needed only by the gate) is not shuffled.
+    """
+    cols = ["created_at", "lang", "hashtag_entities", "place"]
+    return tables.unique_posts(accepted_posts(posts), *cols)
 
 
 def ingest_posts(posts: DataFrame, names: DataFrame, out: str) -> None:

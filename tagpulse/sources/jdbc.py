@@ -32,8 +32,8 @@ def append(df: DataFrame, url: str, table: str, properties: dict[str, str] | Non
 def append_ingest(posts: DataFrame, names: DataFrame, url: str,
                   properties: dict[str, str] | None = None) -> None:
     """Gate and flatten posts, then append both stored tables."""
-    accepted = accepted_posts(unique_posts(
-        posts, "created_at", "text", "lang", "hashtag_entities", "place"))
+    accepted = unique_posts(accepted_posts(posts), "created_at", "lang", "hashtag_entities",
+                            "place")
     append(flatten.post_records(accepted, names), url, POST_TABLE, properties)
     append(flatten.occurrences(accepted, names), url, OCCURRENCE_TABLE, properties)
 

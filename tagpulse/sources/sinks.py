@@ -37,8 +37,9 @@ def write_occurrences(occ: DataFrame, path: str, batch_id: int | None = None) ->
         (_balanced(dated, "date", "post_id", "pos").write.mode("overwrite")
          .option("partitionOverwriteMode", "static").partitionBy("day").parquet(path))
         return
-    (dated.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy("day", "batch_id").parquet(path))
+    (_balanced(dated, "date", "post_id", "pos").withColumn("batch_id", F.lit(batch_id))
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("day", "batch_id").parquet(path))
 
 
 def write_day(occ: DataFrame, store: str, day) -> None:
