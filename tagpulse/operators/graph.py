@@ -96,18 +96,24 @@ def clusters(occ: DataFrame) -> DataFrame:
 def pagerank(e: DataFrame, damping: float = DAMPING, tol: float = TOLERANCE) -> DataFrame:
     """PageRank of the weighted undirected graph; scores sum to 1.
 
-    Every node has at least one edge, so no rank mass dangles.
+    Every node has at least one edge, so no rank mass dangles.  The walk
+    starts from the weighted-degree distribution (the stationary vector
+    without teleport), which is close to the answer and saves rounds.
+    Intermediate rank tables are cached between checkpoints and released
+    once a checkpoint holds their successor.
     """
     d = _directed(e)
     out_w = d.groupBy("src").agg(F.sum("weight").alias("W"))
     trans = d.join(out_w, "src").select("src", "dst", (F.col("weight") / F.col("W")).alias("p"))
     trans = trans.persist()
-    nodes = out_w.select(F.col("src").alias("node")).persist()
+    nodes = out_w.select(F.col("src").alias("node"), "W").persist()
     n = nodes.count()
     if n == 0:
         return nodes.select(F.col("node").alias("value"), F.lit(0.0).alias("score"))
-    ranks = _cut(nodes.withColumn("score", F.lit(1.0 / n)), 0)
+    total_w = nodes.agg(F.sum("W")).first()[0]
+    ranks = _cut(nodes.select("node", (F.col("W") / F.lit(total_w)).alias("score")), 0)
     teleport = (1.0 - damping) / n
+    cached: list[DataFrame] = []
     for i in range(1, MAX_ROUNDS + 1):
         contrib = trans.join(ranks.withColumnRenamed("node", "src"), "src").groupBy("dst").agg(
             F.sum(F.col("p") * F.col("score")).alias("s"))
@@ -115,16 +121,22 @@ def pagerank(e: DataFrame, damping: float = DAMPING, tol: float = TOLERANCE) ->
             "node", (F.lit(teleport) + F.lit(damping) * F.coalesce(F.col("s"), F.lit(0.0)))
             .alias("score"))
         new = _cut(new, i)
-        if i % CHECKPOINT_EVERY == 0:
-            delta = new.join(ranks.withColumnRenamed("score", "old"), "node").agg(
-                F.sum(F.abs(F.col("score") - F.col("old")))).first()[0]
-            ranks = new
-            if delta is None or delta < tol:
-                break
-        else:
+        if i % CHECKPOINT_EVERY != 0:
+            cached.append(new)
             ranks = new
+            continue
+        delta = new.join(ranks.withColumnRenamed("score", "old"), "node").agg(
+            F.sum(F.abs(F.col("score") - F.col("old")))).first()[0]
+        for df in cached:
+            df.unpersist()
+        cached = []
+        ranks = new
+        if delta is None or delta < tol:
+            break
     else:
         raise RuntimeError("PageRank did not converge")
+    trans.unpersist()
+    nodes.unpersist()
     return ranks.select(F.col("node").alias("value"), "score")
 
 
