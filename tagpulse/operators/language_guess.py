@@ -14,6 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tagpulse.session import checkpoint_root
 from tagpulse.sources.tables import unique_posts
 
 NGRAM = 3
@@ -28,12 +29,17 @@ def needs_guess(lang: Column) -> Column:
     return lang.isNull() | F.lower(F.trim(lang)).isin(*UNDETERMINED)
 
 
+# Every overlapping run of NGRAM characters: a zero-width lookahead matches at
+# each position and captures the characters that follow.
+OVERLAPPING_NGRAMS = f"(?s)(?=(.{{{NGRAM}}}))"
+
+
 def trigrams(df: DataFrame, text_col: str = "text") -> DataFrame:
     """(post_id, gram, n): character trigrams of the whole lower-cased text,
-    padded with a space at both ends, counted per post."""
+    padded with a space at both ends, counted per post.  One regex pass per
+    text produces all overlapping trigrams inside the JVM."""
     t = F.concat(F.lit(" "), F.lower(F.col(text_col)), F.lit(" "))
-    grams = F.transform(F.sequence(F.lit(1), F.greatest(F.length(t) - (NGRAM - 1), F.lit(1))),
-                        lambda i: F.substring(t, i, NGRAM))
+    grams = F.regexp_extract_all(t, F.lit(OVERLAPPING_NGRAMS), F.lit(1))
     exploded = df.where(F.col(text_col).isNotNull() & (F.length(F.col(text_col)) > 0)).select(
         "post_id", F.explode(grams).alias("gram"))
     return exploded.groupBy("post_id", "gram").agg(F.count(F.lit(1)).alias("n"))
@@ -43,7 +49,10 @@ def train(labelled: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Model tables from (post_id, code, text): per-code gram log-probabilities
     (Laplace-smoothed) and per-code prior and unseen-gram log-probability."""
     grams = trigrams(labelled).join(labelled.select("post_id", "code"), "post_id")
-    counts = grams.groupBy("code", "gram").agg(F.sum("n").alias("c"))
+    # (code, gram) counts are small next to the text; materialise them once
+    # for the vocabulary size, the totals and the model.
+    checkpoint_root(labelled.sparkSession)
+    counts = grams.groupBy("code", "gram").agg(F.sum("n").alias("c")).checkpoint(eager=True)
     vocab = counts.select("gram").distinct().count()
     totals = counts.groupBy("code").agg(F.sum("c").alias("total"))
     docs = labelled.groupBy("code").agg(F.count(F.lit(1)).alias("docs"))
