@@ -15,7 +15,9 @@ import uuid
 from pyspark.sql import SparkSession
 
 # Settings every tagpulse session wants: UTC clock, adaptive execution with
-# skew-join splitting and partition coalescing, Arrow for pandas exchange.
+# skew-join splitting and partition coalescing, Arrow for pandas exchange, and
+# streaming state in RocksDB (off-heap, spills to disk) since the ingest
+# stream remembers every post_id it has seen.
 BASE_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
@@ -23,6 +25,8 @@ BASE_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.ui.enabled": "false",
 }
 

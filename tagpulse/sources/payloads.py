@@ -11,7 +11,7 @@ on a stream of records.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -63,12 +63,15 @@ def classify(records: DataFrame) -> DataFrame:
 def with_repeats(classified: DataFrame) -> DataFrame:
     """Mark statuses whose id appeared in an earlier record as ``repeat``.
 
-    The window groups deliveries of one status id, a handful of rows.
+    The first delivery of each status id is a partial aggregate over status
+    records only, so records without an id never share one group.
     """
-    first = F.min("record_id").over(Window.partitionBy(F.col("status.id")))
-    is_repeat = (F.col("kind") == "status") & (F.col("record_id") > first)
-    return classified.withColumn(
-        "kind", F.when(is_repeat, F.lit("repeat")).otherwise(F.col("kind")))
+    statuses = classified.where(F.col("kind") == "status").withColumn("sid", F.col("status.id"))
+    first = statuses.groupBy("sid").agg(F.min("record_id").alias("first_record"))
+    marked = statuses.join(first, "sid").withColumn(
+        "kind", F.when(F.col("record_id") > F.col("first_record"), F.lit("repeat"))
+        .otherwise(F.col("kind"))).select(*classified.columns)
+    return classified.where(F.col("kind") != "status").unionByName(marked)
 
 
 def feed_message_kinds(payloads: DataFrame) -> DataFrame:

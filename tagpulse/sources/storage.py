@@ -27,6 +27,16 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def partition_values(spark: SparkSession, root: str, column: str) -> list[int]:
+    """Integer values of the ``column=N`` partition folders directly under ``root``."""
+    fs, p = _path(spark, root)
+    if not fs.exists(p):
+        return []
+    prefix = f"{column}="
+    return sorted(int(s.getPath().getName()[len(prefix):]) for s in fs.listStatus(p)
+                  if s.isDirectory() and s.getPath().getName().startswith(prefix))
+
+
 def committed_versions(spark: SparkSession, root: str) -> list[int]:
     """Version numbers under ``root`` whose write has committed."""
     fs, p = _path(spark, root)

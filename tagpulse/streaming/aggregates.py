@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from tagpulse.functions import hashtags, languages, text
 from tagpulse.functions.ranking import top_k
 from tagpulse.operators.filters import accepted_posts
+from tagpulse.sources import storage
 
 WINDOW = "10 minutes"
 
@@ -90,10 +91,9 @@ def run_complete(agg: DataFrame, out: str,
 
 
 def read_snapshot(spark: SparkSession, out: str) -> DataFrame:
-    """The newest published snapshot (a small result; its batch id is one scalar)."""
-    snaps = spark.read.parquet(f"{out}/snapshot")
-    newest = snaps.agg(F.max("batch_id")).first()[0]
-    return snaps.where(F.col("batch_id") == F.lit(newest)).drop("batch_id")
+    """The newest published snapshot."""
+    newest = storage.partition_values(spark, f"{out}/snapshot", "batch_id")[-1]
+    return spark.read.parquet(f"{out}/snapshot/batch_id={newest}")
 
 
 def run_update(agg: DataFrame, out: str, available_now: bool = True) -> None:

@@ -37,16 +37,21 @@ class FeedWriter:
         self.as_of = as_of
         self.lookback = lookback
         self.size = size
+        self.published: int | None = None
 
     def previous(self, spark: SparkSession, batch_id: int) -> DataFrame | None:
-        """The newest snapshot published before ``batch_id`` (at most ``size`` rows)."""
-        if not storage.exists(spark, self.path):
+        """The newest snapshot published before ``batch_id`` (at most ``size`` rows).
+
+        The writer remembers what it published; after a restart the snapshot
+        folders are listed once.
+        """
+        if self.published is None or self.published >= batch_id:
+            earlier = [b for b in storage.partition_values(spark, self.path, "batch_id")
+                       if b < batch_id]
+            self.published = earlier[-1] if earlier else None
+        if self.published is None:
             return None
-        snaps = spark.read.parquet(self.path).where(F.col("batch_id") < batch_id)
-        newest = snaps.agg(F.max("batch_id")).first()[0]
-        if newest is None:
-            return None
-        return snaps.where(F.col("batch_id") == newest).select(
+        return spark.read.parquet(f"{self.path}/batch_id={self.published}").select(
             "post_id", "pos", "value", "date", "language")
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
@@ -65,6 +70,7 @@ class FeedWriter:
                                                "language string, date timestamp")
         (snapshot.withColumn("batch_id", F.lit(batch_id)).coalesce(1).write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(self.path))
+        self.published = batch_id
 
 
 def run_feed(stream: DataFrame, names: DataFrame, out: str, as_of: datetime | None,
@@ -80,12 +86,11 @@ def run_feed(stream: DataFrame, names: DataFrame, out: str, as_of: datetime | No
 def read_feed(spark: SparkSession, out: str) -> DataFrame:
     """The current feed: the newest published snapshot."""
     path = f"{out.rstrip('/')}/feed"
-    if not storage.exists(spark, path):
+    published = storage.partition_values(spark, path, "batch_id")
+    if not published:
         return spark.createDataFrame([], "rank int, post_id bigint, pos int, value string, "
                                          "language string, date timestamp")
-    snaps = spark.read.parquet(path)
-    newest = snaps.agg(F.max("batch_id")).first()[0]
-    return snaps.where(F.col("batch_id") == newest).select(*FEED_COLUMNS)
+    return spark.read.parquet(f"{path}/batch_id={published[-1]}").select(*FEED_COLUMNS)
 
 
 # DuckDB statement stating the feed after all posts (clock 2024-01-31 00:00:00
