@@ -376,3 +376,28 @@ UNION ALL
 SELECT post_id, 'country', NULL, place.country, CAST(length(place.country) AS INTEGER)
 FROM p WHERE length(place.country) > 25
 """
+
+
+# A '#' followed by letters, digits, marks or underscores (any script) forms a
+# hashtag word in the text.
+TEXT_TAG = r"(?U)#([\w\p{M}]+)"
+
+
+def hashtag_text_mismatches(posts: DataFrame) -> DataFrame:
+    """Posts whose '#word' tokens in the text and hashtag entities disagree.
+
+    Both sides are compared case-folded as sets.  text_only lists words
+    tagged in the text without an entity; entity_only lists entities with
+    no '#word' in the text (such as tags cut from a truncated text).  Posts
+    without text or without either kind of tag are left out.
+    """
+    one = unique_posts(posts.where(F.col("text").isNotNull()), "text", "hashtag_entities")
+    in_text = F.array_distinct(F.transform(
+        F.regexp_extract_all(F.col("text"), F.lit(TEXT_TAG), F.lit(1)), lambda t: F.lower(t)))
+    in_entities = F.array_distinct(F.filter(F.transform(
+        F.coalesce(F.col("hashtag_entities"), F.array().cast("array<struct<text:string>>")),
+        lambda e: F.lower(e["text"])), lambda t: t.isNotNull()))
+    pairs = one.select("post_id", in_text.alias("t"), in_entities.alias("e"))
+    diff = pairs.select("post_id", F.array_sort(F.array_except("t", "e")).alias("text_only"),
+                        F.array_sort(F.array_except("e", "t")).alias("entity_only"))
+    return diff.where((F.size("text_only") > 0) | (F.size("entity_only") > 0))

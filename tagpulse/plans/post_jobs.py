@@ -162,3 +162,7 @@ def guess_missing_language(spark: SparkSession, root: str) -> DataFrame:
     from tagpulse.operators import language_guess
 
     return language_guess.guess_missing_language(_posts(spark, root), _names(spark, root))
+
+
+def hashtag_text_mismatches(spark: SparkSession, root: str) -> DataFrame:
+    return post_ops.hashtag_text_mismatches(_posts(spark, root))

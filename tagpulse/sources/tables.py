@@ -18,7 +18,13 @@ def table_path(root: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Read one table of ``root`` with its declared schema."""
+    """Read one table of ``root`` with its declared schema.
+
+    Days and hours in tagpulse reports are UTC, so reading through tagpulse
+    pins the session clock to UTC.
+    """
+    if spark.conf.get("spark.sql.session.timeZone", None) != "UTC":
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
     return spark.read.schema(schemas.TABLES[name]).parquet(table_path(root, name))
 
 

@@ -112,3 +112,16 @@ def test_trend_locations_by_country(spark):
                                  schemas.TREND_LOCATIONS)
     got = {r.country: r["count"] for r in locations.trend_locations_by_country(locs).collect()}
     assert got == {"France": 2, " France": 1, "Japan": 1, " ": 1}
+
+
+def test_hashtag_text_mismatches(spark):
+    # Made-up posts: tags in the text that differ from the entities.
+    rows = [(1, "2024-01-01 00:00:00", "#Spark rocks #data", "en", [{"text": "spark"}, {"text": "data"}], None, None),
+            (2, "2024-01-01 00:00:00", "#Spark and #café", "en", [{"text": "spark"}], None, None),
+            (3, "2024-01-01 00:00:00", "no tags here", "en", [{"text": "hidden"}], None, None),
+            (4, "2024-01-01 00:00:00", None, "en", [{"text": "x"}], None, None)]
+    from tagpulse.operators.posts import hashtag_text_mismatches
+
+    got = {r.post_id: (r.text_only, r.entity_only)
+           for r in hashtag_text_mismatches(posts_df(spark, rows)).collect()}
+    assert got == {2: (["café"], []), 3: ([], ["hidden"])}
