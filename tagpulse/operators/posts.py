@@ -188,12 +188,11 @@ def ingest_lag_by_day(posts: DataFrame) -> DataFrame:
 def posts_quality_summary(posts: DataFrame, as_of: datetime) -> DataFrame:
     """One row per defect metric of the landed posts.
 
-    One shuffle groups copies by post_id; a single global aggregate then
-    counts every metric, and the row is unpivoted into (metric, value).
+    Copies of a post are identical, so each defect is flagged on the landed
+    rows and only post_id and the flags are shuffled to group the copies; a
+    single global aggregate then counts every metric, and the row is
+    unpivoted into (metric, value).
     """
-    cols = ["text", "lang", "hashtag_entities", "place", "geo", "created_at", "received_at"]
-    per_post = posts.groupBy("post_id").agg(
-        F.count(F.lit(1)).alias("copies"), *[F.first(c).alias(c) for c in cols])
     ents = F.col("hashtag_entities")
     place = F.col("place")
     metrics: dict[str, Column] = {
@@ -210,9 +209,12 @@ def posts_quality_summary(posts: DataFrame, as_of: datetime) -> DataFrame:
         "future": F.col("created_at") > F.lit(as_of),
         "late": F.col("received_at") > F.col("created_at") + F.expr("INTERVAL 1 HOUR"),
     }
+    flagged = posts.select("post_id", *[c.alias(name) for name, c in metrics.items()])
+    per_post = flagged.groupBy("post_id").agg(
+        F.count(F.lit(1)).alias("copies"), *[F.max(name).alias(name) for name in metrics])
     totals = per_post.agg(
         F.sum("copies").cast("long").alias("rows"), F.count(F.lit(1)).alias("post_ids"),
-        *[_flag(c).alias(name) for name, c in metrics.items()])
+        *[_flag(F.col(name)).alias(name) for name in metrics])
     names = ["rows", "post_ids", *metrics]
     stacked = totals.select(F.explode(F.array(*[
         F.struct(F.lit(n).alias("metric"), F.coalesce(F.col(n), F.lit(0)).cast("long").alias("value"))
