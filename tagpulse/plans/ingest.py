@@ -14,7 +14,6 @@ from datetime import date, datetime, timedelta, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tagpulse import schemas
 from tagpulse.operators import flatten, trends
 from tagpulse.operators.filters import accepted_posts
 from tagpulse.plans.clock import REPORT_AS_OF

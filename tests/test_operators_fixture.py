@@ -5,7 +5,6 @@ from __future__ import annotations
 from datetime import timedelta
 
 import pytest
-from pyspark.sql import functions as F
 
 from fixtures import AS_OF, names_df, posts_df, ts
 from tagpulse import schemas
