@@ -309,33 +309,44 @@ def request_cutoffs(requests: DataFrame) -> DataFrame:
 def request_reports(occ: DataFrame, requests: DataFrame, k: int = 10) -> DataFrame:
     """The period report of every request, each at its own clock.
 
-    Occurrences are first counted per (section, value, hour).  A request
-    counts every full hour after its cutoff through an equi-join on the hour
-    (its covered hours are listed explicitly), and the hour holding the
-    cutoff from the occurrences themselves, joined on that one hour and
-    filtered to rows after the cutoff.  No request is compared with every
-    occurrence.
+    Occurrences are counted per (section, value, day) and per (section,
+    value, hour).  A request with cutoff c covers, through equi-joins,
+    every full day after c's day, every full hour after c's hour within c's
+    day (at most 23), and the rows of c's own hour that are newer than c.
+    A 300-day request therefore lists about 300 + 23 buckets, and no
+    request is compared with every occurrence.
     """
     spark = occ.sparkSession
-    cuts = request_cutoffs(requests).withColumn("cut_hour", F.date_trunc("hour", "cutoff"))
+    one_day, one_hour = F.expr("INTERVAL 1 DAY"), F.expr("INTERVAL 1 HOUR")
+    cuts = request_cutoffs(requests).select(
+        "request_id", "cutoff", F.date_trunc("hour", "cutoff").alias("cut_hour"),
+        F.date_trunc("day", "cutoff").alias("cut_day"))
     rows = unique_occurrences(occ, "date", "value", "language")
-    sec = _sectioned(rows).withColumn("hour", F.date_trunc("hour", "date"))
-    hourly = sec.groupBy("section", "value", "hour").agg(
-        F.count("value").alias("c"), F.count(F.lit(1)).alias("n"))
-    last_hour = hourly.agg(F.max("hour")).first()[0]
-    if last_hour is None:
+    sec = _sectioned(rows).select(
+        "section", "value", "date", F.date_trunc("hour", "date").alias("hour"),
+        F.date_trunc("day", "date").alias("day"))
+    counts = [F.count("value").alias("c"), F.count(F.lit(1)).alias("n")]
+    daily = sec.groupBy("section", "value", "day").agg(*counts)
+    hourly = sec.groupBy("section", "value", "hour").agg(*counts)
+    last_day = daily.agg(F.max("day")).first()[0]
+    if last_day is None:
         return spark.createDataFrame(
             [], "request_id bigint, section string, rank int, value string, count bigint, "
                 "share double")
-    covered = cuts.select("request_id", F.explode(F.sequence(
-        F.col("cut_hour") + F.expr("INTERVAL 1 HOUR"),
-        F.greatest(F.lit(last_hour), F.col("cut_hour") + F.expr("INTERVAL 1 HOUR")),
-        F.expr("INTERVAL 1 HOUR"))).alias("hour")).where(F.col("hour") <= F.lit(last_hour))
-    full = covered.join(hourly, "hour").select("request_id", "section", "value", "c", "n")
+    days = cuts.select("request_id", F.explode(F.sequence(
+        F.col("cut_day") + one_day, F.greatest(F.lit(last_day), F.col("cut_day") + one_day),
+        one_day)).alias("day")).where(F.col("day") <= F.lit(last_day))
+    rest_of_day = F.greatest(F.col("cut_day") + F.expr("INTERVAL 23 HOURS"),
+                             F.col("cut_hour") + one_hour)
+    hours = cuts.select("request_id", "cut_day", F.explode(F.sequence(
+        F.col("cut_hour") + one_hour, rest_of_day, one_hour)).alias("hour")).where(
+        F.col("hour") < F.col("cut_day") + one_day).drop("cut_day")
+    by_day = days.join(daily, "day").select("request_id", "section", "value", "c", "n")
+    by_hour = hours.join(hourly, "hour").select("request_id", "section", "value", "c", "n")
     edge = sec.join(cuts, sec["hour"] == cuts["cut_hour"]).where(
-        F.col("date") > F.col("cutoff")).groupBy("request_id", "section", "value").agg(
-        F.count("value").alias("c"), F.count(F.lit(1)).alias("n"))
-    totals = full.unionByName(edge).groupBy("request_id", "section", "value").agg(
+        F.col("date") > F.col("cutoff")).groupBy("request_id", "section", "value").agg(*counts)
+    totals = by_day.unionByName(by_hour).unionByName(edge).groupBy(
+        "request_id", "section", "value").agg(
         F.sum("c").alias("count"), F.sum("n").alias("n")).where(F.col("n") > 0)
     ranked = top_k_per_group(totals, ["request_id", "section"], _by_count(), k)
     return with_share(ranked, ["request_id", "section"]).select(

@@ -82,11 +82,14 @@ def merge_posts(store: DataFrame, posts: DataFrame, names: DataFrame) -> DataFra
     """The store plus occurrences of accepted posts whose post_id it lacks.
 
     A post already in the store adds nothing, even with different tags, so
-    merging the same posts again changes nothing.  The anti-join shuffles
-    both sides on post_id; no side is assumed small.
+    merging the same posts again changes nothing.  The store's post_ids are
+    first semi-joined with the landed ones: when a landed batch is small,
+    adaptive execution broadcasts its ids and the store is only scanned and
+    probed, never shuffled; otherwise both sides shuffle on post_id.
     """
     accepted = accepted_unique_posts(posts)
-    known = store.select("post_id").distinct()
+    landed_ids = accepted.select("post_id")
+    known = store.select("post_id").join(landed_ids, "post_id", "left_semi").distinct()
     fresh = accepted.join(known, "post_id", "left_anti")
     return store.select(*OCC_COLUMNS).unionByName(flatten.occurrences(fresh, names))
 
