@@ -105,7 +105,7 @@ def merge_into_versioned_store(spark: SparkSession, store_root: str, posts: Data
 
 def merge_landed_posts(spark: SparkSession, root: str) -> DataFrame:
     """Seed a versioned store from the deduplicated hash_tag table, merge the
-    landed posts into it twice (the second merge is a no-op), and return it."""
+    landed posts into it, and return the merged store."""
     store_root = f"{work_dir(spark, 'merge')}/{sinks.OCCURRENCE_TABLE}"
     seed = tables.scan_hashtags(tables.read_hash_tag(spark, root)).select(*OCC_COLUMNS)
     storage.write_new_version(seed.withColumn("day", F.to_date("date")), store_root, ["day"],
@@ -113,7 +113,6 @@ def merge_landed_posts(spark: SparkSession, root: str) -> DataFrame:
     posts = tables.read_posts(spark, root)
     names = tables.read_language_names(spark, root)
     merge_into_versioned_store(spark, store_root, posts, names)
-    merge_into_versioned_store(spark, store_root, posts, names)
     return storage.read_current(spark, store_root).select(*OCC_COLUMNS)
 
 

@@ -1,0 +1,40 @@
+"""Versioned store: merges are idempotent and readers see whole versions only."""
+
+from __future__ import annotations
+
+import os
+import tempfile
+
+from pyspark.sql import functions as F
+
+from fixtures import names_df, posts_df
+from tagpulse.operators import flatten
+from tagpulse.plans.ingest import OCC_COLUMNS, accepted_unique_posts, merge_into_versioned_store
+from tagpulse.sources import storage
+
+
+def rows(df):
+    return sorted(tuple(r) for r in df.select(*OCC_COLUMNS).collect())
+
+
+def test_merge_twice_changes_nothing(spark):
+    root = os.path.join(tempfile.mkdtemp(prefix="tagpulse-store-"), "hash_tag")
+    posts, names = posts_df(spark, copies=(2,)), names_df(spark)
+    seed = flatten.occurrences(accepted_unique_posts(posts.where("post_id <= 3")), names)
+    storage.write_new_version(seed.withColumn("day", F.to_date("date")), root, ["day"])
+    merge_into_versioned_store(spark, root, posts, names)
+    once = rows(storage.read_current(spark, root))
+    merge_into_versioned_store(spark, root, posts, names)
+    twice = rows(storage.read_current(spark, root))
+    assert once == twice
+    assert once == rows(flatten.occurrences(accepted_unique_posts(posts), names))
+    assert storage.committed_versions(spark, root) == [1, 2, 3]
+
+
+def test_uncommitted_version_is_invisible(spark):
+    root = os.path.join(tempfile.mkdtemp(prefix="tagpulse-store-"), "t")
+    storage.write_new_version(spark.range(3), root)
+    os.makedirs(storage.version_path(root, 2))  # a write that never committed
+    assert storage.current_version_path(spark, root) == storage.version_path(root, 1)
+    assert storage.read_current(spark, root).count() == 3
+    assert storage.next_version_path(spark, root) == storage.version_path(root, 3)
