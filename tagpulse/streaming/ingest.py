@@ -37,16 +37,19 @@ class IngestWriter:
         self.printer = printer
 
     def preview(self, records: DataFrame, batch_id: int) -> None:
-        """Print the first records of the batch and keep them in the preview table."""
-        head = records.orderBy("create_date", "post_id").limit(self.preview_rows)
-        head = head.withColumn("batch_id", F.lit(batch_id))
-        (head.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("batch_id").parquet(f"{self.out}/{PREVIEW_TABLE}"))
+        """Print the first records of the batch and keep them in the preview table.
+
+        The head is a bounded top-k (``preview_rows`` rows), taken once.
+        """
+        rows = records.orderBy("create_date", "post_id").limit(self.preview_rows).collect()
         if self.printer is not None:
-            rows = head.drop("batch_id").collect()
             lines = [f"-- batch {batch_id}: first {len(rows)} post records"]
             lines += [str(r.asDict()) for r in rows]
             self.printer("\n".join(lines))
+        spark = records.sparkSession
+        head = spark.createDataFrame(rows, records.schema).withColumn("batch_id", F.lit(batch_id))
+        (head.coalesce(1).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("batch_id").parquet(f"{self.out}/{PREVIEW_TABLE}"))
 
     def write_post_records(self, records: DataFrame, batch_id: int) -> None:
         sinks.write_post_records(records, f"{self.out}/{sinks.POST_TABLE}", batch_id)
