@@ -95,6 +95,23 @@ def run_ingest_stream(spark: SparkSession, root: str, out: str, available_now: b
     query.awaitTermination()
 
 
+def ingest_for(spark: SparkSession, root: str, out: str, seconds: float,
+               stop: bool = True) -> StreamingQuery:
+    """Start ingest on a processing-time trigger and wait up to ``seconds``.
+
+    With ``stop=False`` the query keeps running after the wait, and the caller
+    gets the live query; a later query on the same ``out`` resumes from its
+    checkpoint.
+    """
+    names = tables.read_language_names(spark, root)
+    query = start_ingest(read_post_stream(spark, root), names, out,
+                         IngestWriter(names, out, printer=None))
+    query.awaitTermination(seconds)
+    if stop:
+        query.stop()
+    return query
+
+
 def read_post_records(spark: SparkSession, out: str) -> DataFrame:
     return spark.read.parquet(f"{out.rstrip('/')}/{sinks.POST_TABLE}").select(
         "post_id", "create_date", "hash_tags", "language", "country")

@@ -37,3 +37,14 @@ def test_stream_equals_batch_with_copies(spark):
     assert sorted(tuple(r) for r in read_occurrences(spark, out).collect()) == expected_occ
     assert read_previews(spark, out).count() == len(expected_records)
     assert len(lines) == 3
+
+
+def test_ingest_for_a_while_then_resume(spark, sf001):
+    from tagpulse.streaming.ingest import ingest_for, run_ingest_stream
+
+    out = os.path.join(tempfile.mkdtemp(prefix="tagpulse-ingest-for-"), "out")
+    query = ingest_for(spark, sf001, out, seconds=5)
+    assert not query.isActive
+    run_ingest_stream(spark, sf001, out, printer=None)
+    records = read_post_records(spark, out)
+    assert records.count() == records.select("post_id").distinct().count()
