@@ -18,7 +18,8 @@ from tagpulse.operators import flatten, trends
 from tagpulse.operators.filters import accepted_posts
 from tagpulse.plans.clock import REPORT_AS_OF
 from tagpulse.session import work_dir
-from tagpulse.sources import sinks, storage, tables
+from tagpulse.sources import payloads, sinks, storage, tables
+from tagpulse.streaming.ingest import run_ingest_stream
 
 OCC_COLUMNS = ["post_id", "pos", "value", "date", "language"]
 BACKFILL_DAY = date(2024, 1, 30)
@@ -137,8 +138,6 @@ def ingest_then_report(spark: SparkSession, root: str, as_of: datetime = REPORT_
                        period: str = "hour") -> DataFrame:
     """Run a bounded ingest stream over all landed posts, then report the last
     hour of the store it wrote (hashtags and languages, rank and share)."""
-    from tagpulse.streaming.ingest import run_ingest_stream
-
     out = work_dir(spark, "ingest_then_report")
     run_ingest_stream(spark, root, out, available_now=True)
     occ = spark.read.parquet(f"{out}/{sinks.OCCURRENCE_TABLE}").select(*OCC_COLUMNS)
@@ -148,8 +147,6 @@ def ingest_then_report(spark: SparkSession, root: str, as_of: datetime = REPORT_
 def ingest_raw_payloads(spark: SparkSession, root: str) -> DataFrame:
     """Decode the raw feed records into posts; quarantined records are written
     to ``quarantine`` under the job folder and registered as a view."""
-    from tagpulse.sources import payloads
-
     records = tables.read_post_payloads(spark, root)
     out = work_dir(spark, "raw_payloads")
     payloads.quarantine(records).write.parquet(f"{out}/quarantine")
@@ -158,8 +155,6 @@ def ingest_raw_payloads(spark: SparkSession, root: str) -> DataFrame:
 
 
 def feed_message_kinds(spark: SparkSession, root: str) -> DataFrame:
-    from tagpulse.sources import payloads
-
     return payloads.feed_message_kinds(tables.read_post_payloads(spark, root))
 
 

@@ -6,7 +6,7 @@ from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tagpulse.operators import filters, trends
+from tagpulse.operators import filters, graph, sketches, trends
 from tagpulse.plans.clock import REPORT_AS_OF
 from tagpulse.sources import tables
 
@@ -26,44 +26,54 @@ def filter_period(spark: SparkSession, root: str, period: str = "day",
 
 def top_hashtags(spark: SparkSession, root: str, period: str = "day",
                  as_of: datetime = REPORT_AS_OF) -> DataFrame:
+    """The 10 most frequent hashtags after ``as_of - period``."""
     return trends.top_hashtags(tables.read_hash_tag(spark, root), period, as_of)
 
 
 def top_languages(spark: SparkSession, root: str, period: str = "all_time",
                   as_of: datetime = REPORT_AS_OF) -> DataFrame:
+    """The 10 languages with most hashtag occurrences after ``as_of - period``."""
     return trends.top_languages(tables.read_hash_tag(spark, root), period, as_of)
 
 
 def recent_hashtags(spark: SparkSession, root: str, as_of: datetime = REPORT_AS_OF,
                     lookback: timedelta = timedelta(days=1)) -> DataFrame:
+    """The 50 newest occurrences within ``lookback`` of ``as_of``."""
     return trends.recent_hashtags(tables.read_hash_tag(spark, root), as_of, lookback)
 
 
 def period_report(spark: SparkSession, root: str, as_of: datetime = REPORT_AS_OF) -> DataFrame:
+    """Top 10 hashtags and languages for the hour, day and 300-day periods."""
     return trends.period_report(tables.read_hash_tag(spark, root), as_of)
 
 
 def daily_top_hashtags(spark: SparkSession, root: str) -> DataFrame:
+    """The 10 most frequent hashtags of each UTC day."""
     return trends.daily_top_hashtags(tables.read_hash_tag(spark, root))
 
 
 def top_hashtags_by_language(spark: SparkSession, root: str) -> DataFrame:
+    """The 10 most frequent hashtags within each stored language."""
     return trends.top_hashtags_by_language(tables.read_hash_tag(spark, root))
 
 
 def hashtag_counts_by_hour(spark: SparkSession, root: str) -> DataFrame:
+    """Occurrences of every hashtag per UTC hour, for trend charts."""
     return trends.hashtag_counts_by_hour(tables.read_hash_tag(spark, root))
 
 
 def rising_hashtags(spark: SparkSession, root: str, as_of: datetime = REPORT_AS_OF) -> DataFrame:
+    """Hashtags whose last-hour volume most exceeds their rate the day before."""
     return trends.rising_hashtags(tables.read_hash_tag(spark, root), as_of)
 
 
 def language_share_by_day(spark: SparkSession, root: str) -> DataFrame:
+    """Each language's share of the day's hashtag occurrences."""
     return trends.language_share_by_day(tables.read_hash_tag(spark, root))
 
 
 def hashtag_lifespan(spark: SparkSession, root: str) -> DataFrame:
+    """First and last use of each hashtag, with its volume and active days."""
     return trends.hashtag_lifespan(tables.read_hash_tag(spark, root))
 
 
@@ -74,30 +84,25 @@ def batch_period_reports(spark: SparkSession, root: str) -> DataFrame:
 
 
 def approx_distinct_hashtags_per_day(spark: SparkSession, root: str) -> DataFrame:
-    from tagpulse.operators import sketches
-
+    """Estimated distinct hashtags per UTC day (HyperLogLog)."""
     return sketches.approx_distinct_hashtags_per_day(tables.read_hash_tag(spark, root))
 
 
 def approx_top_hashtags(spark: SparkSession, root: str) -> DataFrame:
-    from tagpulse.operators import sketches
-
+    """Estimated top 10 hashtags of the store (mergeable summaries)."""
     return sketches.approx_top_hashtags(tables.read_hash_tag(spark, root))
 
 
 def hashtag_cooccurrence(spark: SparkSession, root: str) -> DataFrame:
-    from tagpulse.operators import graph
-
+    """Posts per pair of different hashtags used together."""
     return graph.cooccurrence(tables.read_hash_tag(spark, root))
 
 
 def hashtag_clusters(spark: SparkSession, root: str) -> DataFrame:
-    from tagpulse.operators import graph
-
+    """Hashtags grouped into components of repeated co-occurrence."""
     return graph.clusters(tables.read_hash_tag(spark, root))
 
 
 def hashtag_rank(spark: SparkSession, root: str) -> DataFrame:
-    from tagpulse.operators import graph
-
+    """PageRank of hashtags in the repeated co-occurrence graph."""
     return graph.hashtag_rank(tables.read_hash_tag(spark, root))
