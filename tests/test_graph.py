@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import numpy as np
+import pytest
 
 from oracle import duck
+from tagpulse.operators import graph
 from tagpulse.operators.graph import HASHTAG_COOCCURRENCE_SQL
 from tagpulse.plans import store_jobs
 
@@ -41,7 +43,10 @@ def test_clusters_match_union_find(spark, sf001):
     assert got == expected
 
 
-def test_pagerank_matches_power_iteration(spark, sf001):
+@pytest.mark.parametrize("exact_nodes", [1000, 5])
+def test_pagerank_matches_power_iteration(spark, sf001, monkeypatch, exact_nodes):
+    # With a limit of 5 nodes the large component runs the distributed iteration.
+    monkeypatch.setattr(graph, "EXACT_NODES", exact_nodes)
     edges = edge_list(sf001)
     nodes = sorted({a for a, _, _ in edges} | {b for _, b, _ in edges})
     index = {v: i for i, v in enumerate(nodes)}
