@@ -114,3 +114,15 @@ def quarantine(payloads: DataFrame) -> DataFrame:
     kinds = classify(payloads).join(payloads.select("record_id", "payload"), "record_id")
     return kinds.where(F.col("kind").isin(*QUARANTINED)).select(
         "record_id", "received_at", F.col("kind").alias("reason"), "payload")
+
+
+def decode_status_stream(records: DataFrame) -> DataFrame:
+    """``decode_statuses`` for a stream of raw records.
+
+    Classification is stateless; repeated deliveries are dropped with
+    checkpointed state keyed by the status id, so the first delivery of a
+    status in arrival order is kept.
+    """
+    statuses = classify(records).where(F.col("kind") == "status")
+    posts = statuses.select(*_post_columns(F.col("status")), "received_at")
+    return posts.dropDuplicates(["post_id"])

@@ -63,3 +63,21 @@ def test_kinds_and_statuses(spark, sf001, odd):
             assert row.user_id == (obj.get("user") or {}).get("id")
         quarantined = spark.table("payload_quarantine").count()
         assert quarantined == kinds["bad_utf8"] + kinds["bad_json"] + kinds["other"]
+
+
+def test_stream_decoding_matches_batch(spark, sf001):
+    import tempfile
+
+    from tagpulse import schemas
+    from tagpulse.sources.payloads import decode_status_stream
+
+    folder = tempfile.mkdtemp(prefix="tagpulse-payload-stream-")
+    stream = spark.readStream.schema(schemas.POST_PAYLOADS).option(
+        "pathGlobFilter", "post_payloads.parquet").parquet(sf001)
+    query = (decode_status_stream(stream).writeStream.format("parquet")
+             .option("path", f"{folder}/out").option("checkpointLocation", f"{folder}/ckpt")
+             .trigger(availableNow=True).start())
+    query.awaitTermination()
+    streamed = sorted(r.post_id for r in spark.read.parquet(f"{folder}/out").collect())
+    batch = sorted(r.post_id for r in ingest.ingest_raw_payloads(spark, sf001).collect())
+    assert streamed == batch
