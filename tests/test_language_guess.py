@@ -24,6 +24,7 @@ def test_held_out_accuracy(spark, sf001):
 
 
 def test_guesses_cover_missing_codes(spark):
+    # Made-up posts in two languages, and three without a usable code.
     rows = [(1, "en", "the cat sat on the mat"), (2, "en", "the dog sat on the log"),
             (3, "fr", "le chat est sur le tapis"), (4, "fr", "le chien est sur le lit"),
             (5, None, "the cat sat on the log"), (6, "und", "le chat est sur le lit"),

@@ -106,6 +106,7 @@ def test_search(spark):
 
 
 def test_trend_locations_by_country(spark):
+    # Made-up location names with blank and padded countries.
     names = ["France", "France", " France", "Japan", "", " ", "\t", None, " "]
     locs = spark.createDataFrame([(i, "x", c, "FR", "Town", 1) for i, c in enumerate(names)],
                                  schemas.TREND_LOCATIONS)

@@ -9,6 +9,7 @@ from fixtures import ts
 from tagpulse import schemas
 from tagpulse.operators.trends import request_reports
 
+# Made-up store rows and report requests around hour and day boundaries.
 OCC = [
     (1, 1, 0, "a", "2024-01-30 23:00:00", "English"),
     (2, 1, 1, "b", "2024-01-30 23:00:00", "English"),

@@ -9,6 +9,7 @@ from tagpulse.sources.tables import first_rows_since, scan_hashtags, unique_occu
 
 
 def store(spark):
+    # Made-up store rows, including replays that disagree with their first row.
     rows = [
         (1, 1, 0, "old_first", ts("2024-01-01 00:00:00"), "English"),
         (5, 1, 0, "old_first", ts("2024-01-31 11:59:00"), "English"),   # replay moved into the window
