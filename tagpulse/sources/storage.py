@@ -37,6 +37,15 @@ def partition_values(spark: SparkSession, root: str, column: str) -> list[int]:
                   if s.isDirectory() and s.getPath().getName().startswith(prefix))
 
 
+def read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """Read a Parquet folder a job wrote with its known ``schema``; a folder
+    that is missing or holds no data files (a stream that saw no input) reads
+    as an empty frame."""
+    if not exists(spark, path):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(path)
+
+
 def committed_versions(spark: SparkSession, root: str) -> list[int]:
     """Version numbers under ``root`` whose write has committed."""
     fs, p = _path(spark, root)

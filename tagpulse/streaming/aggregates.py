@@ -90,10 +90,12 @@ def run_complete(agg: DataFrame, out: str,
     query.start().awaitTermination()
 
 
-def read_snapshot(spark: SparkSession, out: str) -> DataFrame:
-    """The newest published snapshot."""
-    newest = storage.partition_values(spark, f"{out}/snapshot", "batch_id")[-1]
-    return spark.read.parquet(f"{out}/snapshot/batch_id={newest}")
+def read_snapshot(spark: SparkSession, out: str, schema: str) -> DataFrame:
+    """The newest published snapshot (empty, with ``schema``, before the first)."""
+    published = storage.partition_values(spark, f"{out}/snapshot", "batch_id")
+    if not published:
+        return spark.createDataFrame([], schema)
+    return spark.read.parquet(f"{out}/snapshot/batch_id={published[-1]}")
 
 
 def run_update(agg: DataFrame, out: str, available_now: bool = True) -> None:
@@ -107,9 +109,10 @@ def run_update(agg: DataFrame, out: str, available_now: bool = True) -> None:
     query.start().awaitTermination()
 
 
-def read_latest(spark: SparkSession, out: str, keys: list[str]) -> DataFrame:
-    """Newest row per key of an update-mode change table."""
-    changes = spark.read.parquet(f"{out}/changes")
+def read_latest(spark: SparkSession, out: str, keys: list[str], schema: str) -> DataFrame:
+    """Newest row per key of an update-mode change table (empty, with
+    ``schema``, before the first change)."""
+    changes = storage.read_or_empty(spark, f"{out}/changes", f"{schema}, batch_id int")
     others = [c for c in changes.columns if c not in keys and c != "batch_id"]
     newest = changes.groupBy(*keys).agg(
         F.max_by(F.struct(*others), F.col("batch_id")).alias("_row"))

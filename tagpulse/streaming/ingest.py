@@ -19,7 +19,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tagpulse.operators import flatten
 from tagpulse.operators.filters import accepted_posts
-from tagpulse.sources import sinks, tables
+from tagpulse.sources import sinks, storage, tables
 from tagpulse.streaming.sources import read_post_stream
 
 PREVIEW_TABLE = "preview"
@@ -112,16 +112,24 @@ def ingest_for(spark: SparkSession, root: str, out: str, seconds: float,
     return query
 
 
+RECORDS_DDL = "post_id bigint, create_date timestamp, hash_tags string, language string, " \
+              "country string"
+OCCURRENCES_DDL = "post_id bigint, pos int, value string, date timestamp, language string"
+
+
 def read_post_records(spark: SparkSession, out: str) -> DataFrame:
-    return spark.read.parquet(f"{out.rstrip('/')}/{sinks.POST_TABLE}").select(
+    path = f"{out.rstrip('/')}/{sinks.POST_TABLE}"
+    return storage.read_or_empty(spark, path, RECORDS_DDL).select(
         "post_id", "create_date", "hash_tags", "language", "country")
 
 
 def read_occurrences(spark: SparkSession, out: str) -> DataFrame:
-    return spark.read.parquet(f"{out.rstrip('/')}/{sinks.OCCURRENCE_TABLE}").select(
+    path = f"{out.rstrip('/')}/{sinks.OCCURRENCE_TABLE}"
+    return storage.read_or_empty(spark, path, OCCURRENCES_DDL).select(
         "post_id", "pos", "value", "date", "language")
 
 
 def read_previews(spark: SparkSession, out: str) -> DataFrame:
-    return spark.read.parquet(f"{out.rstrip('/')}/{PREVIEW_TABLE}").select(
+    path = f"{out.rstrip('/')}/{PREVIEW_TABLE}"
+    return storage.read_or_empty(spark, path, "batch_id int, " + RECORDS_DDL).select(
         "batch_id", "post_id", "create_date", "hash_tags", "language", "country")
