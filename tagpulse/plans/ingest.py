@@ -22,6 +22,10 @@ from tagpulse.sources import payloads, sinks, storage, tables
 from tagpulse.streaming.ingest import run_ingest_stream
 
 OCC_COLUMNS = ["post_id", "pos", "value", "date", "language"]
+# Day-partitioned occurrence stores, with and without the surrogate id.
+STORE_DDL = "post_id bigint, pos int, value string, date timestamp, language string, day date"
+ID_STORE_DDL = ("id bigint, post_id bigint, pos int, value string, date timestamp, "
+                "language string, day date")
 BACKFILL_DAY = date(2024, 1, 30)
 
 
@@ -46,7 +50,8 @@ def ingest_posts(posts: DataFrame, names: DataFrame, out: str) -> None:
 
 
 def read_occurrences(spark: SparkSession, out: str) -> DataFrame:
-    return spark.read.parquet(f"{out}/{sinks.OCCURRENCE_TABLE}").select(*OCC_COLUMNS)
+    path = f"{out}/{sinks.OCCURRENCE_TABLE}"
+    return storage.read_or_empty(spark, path, STORE_DDL).select(*OCC_COLUMNS)
 
 
 def batch_ingest(spark: SparkSession, root: str) -> DataFrame:
@@ -76,7 +81,8 @@ def backfill_day_job(spark: SparkSession, root: str, day: date = BACKFILL_DAY) -
     names = tables.read_language_names(spark, root)
     backfill_day(posts, names, store, day)
     backfill_day(posts, names, store, day)
-    return spark.read.parquet(f"{store}/day={day.isoformat()}").select(*OCC_COLUMNS)
+    return storage.read_or_empty(spark, f"{store}/day={day.isoformat()}", STORE_DDL).select(
+        *OCC_COLUMNS)
 
 
 def merge_posts(store: DataFrame, posts: DataFrame, names: DataFrame) -> DataFrame:
@@ -98,7 +104,7 @@ def merge_posts(store: DataFrame, posts: DataFrame, names: DataFrame) -> DataFra
 def merge_into_versioned_store(spark: SparkSession, store_root: str, posts: DataFrame,
                                names: DataFrame) -> str:
     """Merge posts into the current version and commit the result as a new version."""
-    current = storage.read_current(spark, store_root)
+    current = storage.read_current(spark, store_root, STORE_DDL)
     merged = merge_posts(current, posts, names)
     return storage.write_new_version(merged.withColumn("day", F.to_date("date")), store_root,
                                      ["day"], order=["date", "post_id", "pos"])
@@ -114,17 +120,18 @@ def merge_landed_posts(spark: SparkSession, root: str) -> DataFrame:
     posts = tables.read_posts(spark, root)
     names = tables.read_language_names(spark, root)
     merge_into_versioned_store(spark, store_root, posts, names)
-    return storage.read_current(spark, store_root).select(*OCC_COLUMNS)
+    return storage.read_current(spark, store_root, STORE_DDL).select(*OCC_COLUMNS)
 
 
-def compact_store(spark: SparkSession, store_root: str, rows_per_file: int = 1_000_000) -> str:
+def compact_store(spark: SparkSession, store_root: str, rows_per_file: int = 1_000_000,
+                  schema: str = ID_STORE_DDL) -> str:
     """Rewrite the current version of a day-partitioned store into few files per day.
 
     Files per day follow the day's row count, and rows are spread over them by
     a hash of the row id, so a day holding a third of all rows is written by
     many tasks.  The result is committed as a new version.
     """
-    current = storage.read_current(spark, store_root)
+    current = storage.read_current(spark, store_root, schema)
     per_day = current.groupBy("day").agg(
         F.ceil(F.count(F.lit(1)) / F.lit(rows_per_file)).cast("int").alias("_files"))
     # One row per day: bounded by the store's time span, not its volume.
@@ -140,7 +147,7 @@ def ingest_then_report(spark: SparkSession, root: str, as_of: datetime = REPORT_
     hour of the store it wrote (hashtags and languages, rank and share)."""
     out = work_dir(spark, "ingest_then_report")
     run_ingest_stream(spark, root, out, available_now=True)
-    occ = spark.read.parquet(f"{out}/{sinks.OCCURRENCE_TABLE}").select(*OCC_COLUMNS)
+    occ = read_occurrences(spark, out)
     return trends.single_period_report(occ, period, as_of)
 
 

@@ -78,7 +78,8 @@ def next_version_path(spark: SparkSession, root: str) -> str:
     return version_path(root, max(taken, default=0) + 1)
 
 
-def read_current(spark: SparkSession, root: str, schema: StructType | None = None) -> DataFrame:
+def read_current(spark: SparkSession, root: str,
+                 schema: StructType | str | None = None) -> DataFrame:
     """The latest committed version of a versioned table."""
     path = current_version_path(spark, root)
     if path is None:
