@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from tagpulse import periods
 from tagpulse.functions import hashtags, text
+from tagpulse.sources.tables import newer_than
 
 
 def filter_utf8(posts: DataFrame, mode: str = "valid") -> DataFrame:
@@ -67,10 +68,10 @@ def filter_language(posts: DataFrame, code: str = "en") -> DataFrame:
     return posts.where(F.col("lang") == F.lit(code))
 
 
-def filter_period(occurrences: DataFrame, period: str | timedelta, as_of: datetime,
-                  time_col: str = "date") -> DataFrame:
-    """Rows strictly newer than ``as_of - period``; no upper bound."""
-    return occurrences.where(F.col(time_col) > F.lit(periods.cutoff(as_of, period)))
+def filter_period(occurrences: DataFrame, period: str | timedelta, as_of: datetime) -> DataFrame:
+    """Rows strictly newer than ``as_of - period``; no upper bound.  On a
+    day-partitioned store the day folders before the cutoff are pruned."""
+    return occurrences.where(newer_than(occurrences, periods.cutoff(as_of, period)))
 
 
 def accepted_posts(posts: DataFrame) -> DataFrame:

@@ -49,9 +49,14 @@ def ingest_posts(posts: DataFrame, names: DataFrame, out: str) -> None:
     sinks.write_occurrences(flatten.occurrences(accepted, names), f"{out}/{sinks.OCCURRENCE_TABLE}")
 
 
+def read_store(spark: SparkSession, out: str) -> DataFrame:
+    """The day-partitioned occurrence store under ``out``, with its ``day``
+    partition column (so time filters can prune whole days)."""
+    return storage.read_or_empty(spark, f"{out}/{sinks.OCCURRENCE_TABLE}", STORE_DDL)
+
+
 def read_occurrences(spark: SparkSession, out: str) -> DataFrame:
-    path = f"{out}/{sinks.OCCURRENCE_TABLE}"
-    return storage.read_or_empty(spark, path, STORE_DDL).select(*OCC_COLUMNS)
+    return read_store(spark, out).select(*OCC_COLUMNS)
 
 
 def batch_ingest(spark: SparkSession, root: str) -> DataFrame:
@@ -147,7 +152,7 @@ def ingest_then_report(spark: SparkSession, root: str, as_of: datetime = REPORT_
     hour of the store it wrote (hashtags and languages, rank and share)."""
     out = work_dir(spark, "ingest_then_report")
     run_ingest_stream(spark, root, out, available_now=True)
-    occ = read_occurrences(spark, out)
+    occ = read_store(spark, out)
     return trends.single_period_report(occ, period, as_of)
 
 

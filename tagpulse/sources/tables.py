@@ -7,7 +7,9 @@ into the Parquet scan.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from datetime import timezone
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tagpulse import schemas
@@ -83,6 +85,16 @@ def unique_occurrences(occ: DataFrame, *columns: str) -> DataFrame:
         "post_id", "pos", *[F.col(f"_first.{c}").alias(c) for c in cols])
 
 
+def newer_than(occ: DataFrame, cutoff) -> Column:
+    """``date > cutoff``, plus ``day >= date(cutoff)`` on day-partitioned
+    stores so that whole day folders are pruned (Spark does not derive the
+    partition filter from the ``date`` predicate)."""
+    cond = F.col("date") > F.lit(cutoff)
+    if "day" in occ.columns:
+        cond = cond & (F.col("day") >= F.lit(cutoff.astimezone(timezone.utc).date()))
+    return cond
+
+
 def first_rows_since(occ: DataFrame, cutoff, *columns: str) -> DataFrame:
     """Occurrences whose first row (smallest id) is newer than ``cutoff``.
 
@@ -93,12 +105,12 @@ def first_rows_since(occ: DataFrame, cutoff, *columns: str) -> DataFrame:
     id, date) of the older rows and probes them against the candidate keys,
     so the bulk of the store is never shuffled with its payload columns.
     """
-    after = F.col("date") > F.lit(cutoff)
+    after = newer_than(occ, cutoff)
     if "id" not in occ.columns:
         return unique_occurrences(occ.where(after), *columns)
     cols = list(dict.fromkeys(("id",) + tuple(c for c in columns if c != "id")))
     candidates = unique_occurrences(occ.where(after), *cols)
-    older = occ.where(~after).select("post_id", "pos", F.col("id").alias("older_id"))
+    older = occ.where(~(F.col("date") > F.lit(cutoff))).select("post_id", "pos", F.col("id").alias("older_id"))
     keys = candidates.select("post_id", "pos", "id")
     superseded = older.join(keys, ["post_id", "pos"]).where(
         F.col("older_id") < F.col("id")).select("post_id", "pos").distinct()

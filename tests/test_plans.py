@@ -47,3 +47,20 @@ def test_no_python_in_reports(spark, sf001):
 def test_per_group_top_k_limits_before_the_shuffle(spark, sf001):
     plan = physical(store_jobs.top_hashtags_by_language(spark, sf001))
     assert "WindowGroupLimit" in plan and "Partial" in plan
+
+
+def test_day_partitions_are_pruned(spark):
+    import tempfile
+
+    from fixtures import AS_OF, names_df, posts_df
+    from tagpulse.operators import filters, trends
+    from tagpulse.plans.ingest import ingest_posts, read_store
+
+    out = tempfile.mkdtemp(prefix="tagpulse-prune-")
+    ingest_posts(posts_df(spark), names_df(spark), out)
+    store = read_store(spark, out)
+    for df in (filters.filter_period(store, "hour", AS_OF), trends.top_hashtags(store, "hour", AS_OF)):
+        text = formatted(df)
+        assert "PartitionFilters: [isnotnull(day" in text and "(day#" in text
+    assert sorted(r.value for r in trends.top_hashtags(store, "day", AS_OF).collect()) == sorted(
+        ["data", "spark", "Spark", "edge", "future", "nolang", "データ"])
