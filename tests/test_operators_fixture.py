@@ -125,3 +125,11 @@ def test_hashtag_text_mismatches(spark):
     got = {r.post_id: (r.text_only, r.entity_only)
            for r in hashtag_text_mismatches(posts_df(spark, rows)).collect()}
     assert got == {2: (["café"], []), 3: ([], ["hidden"])}
+
+
+def test_charset_guess_rule(spark):
+    # Made-up texts: prose in plain ASCII, accented prose, digits only, empty and null.
+    rows = spark.createDataFrame(
+        [(1, "plain ascii prose"), (2, "café crème"), (3, "12345 !!"), (4, ""), (5, None),
+         (6, "日本語のテキスト"), (7, "emoji only 🔥")], "post_id long, text string")
+    assert ids(filters.filter_charset_guess(rows)) == [2, 3, 6, 7]
