@@ -73,8 +73,12 @@ def with_share(ranked: DataFrame, group_cols: list[str]) -> DataFrame:
         .cast("double"))
 
 
+def _period_label(period: str | timedelta) -> str:
+    return period if isinstance(period, str) else f"{int(period.total_seconds())}s"
+
+
 def period_report(occ: DataFrame, as_of: datetime,
-                  period_names: tuple[str, ...] = ("hour", "day", "all_time"),
+                  period_names: tuple[str | timedelta, ...] = ("hour", "day", "all_time"),
                   k: int = 10) -> DataFrame:
     """Top ``k`` hashtags and languages for each period, with rank and share.
 
@@ -83,7 +87,7 @@ def period_report(occ: DataFrame, as_of: datetime,
     groups are then unpivoted and ranked per (period, section).  The share is
     of the total count of the rows shown.
     """
-    cut = {p: periods.cutoff(as_of, p) for p in period_names}
+    cut = {_period_label(p): periods.cutoff(as_of, p) for p in period_names}
     widest = min(cut.values())
     rows = first_rows_since(occ, widest, "date", "value", "language")
     sec = _sectioned(rows)
@@ -106,17 +110,9 @@ def period_report(occ: DataFrame, as_of: datetime,
 
 def single_period_report(occ: DataFrame, period: str | timedelta, as_of: datetime,
                          k: int = 10) -> DataFrame:
-    """The report of one period: section, rank, value, count, share."""
-    name = period if isinstance(period, str) else "custom"
-    if isinstance(period, timedelta):
-        cutoff = periods.utc(as_of) - period
-        rows = first_rows_since(occ, cutoff, "date", "value", "language")
-        grouped = _sectioned(rows).groupBy("section", "value").agg(
-            F.count("value").alias("count"))
-        ranked = top_k_per_group(grouped, ["section"], _by_count(), k)
-        return with_share(ranked, ["section"]).select(
-            "section", F.col("rank").cast("int"), "value", "count", "share")
-    return period_report(occ, as_of, (name,), k).drop("period")
+    """The report of one period (a name or any timedelta): section, rank,
+    value, count, share."""
+    return period_report(occ, as_of, (period,), k).drop("period")
 
 
 def daily_top_hashtags(occ: DataFrame, k: int = 10) -> DataFrame:

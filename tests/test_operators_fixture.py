@@ -133,3 +133,12 @@ def test_charset_guess_rule(spark):
         [(1, "plain ascii prose"), (2, "café crème"), (3, "12345 !!"), (4, ""), (5, None),
          (6, "日本語のテキスト"), (7, "emoji only 🔥")], "post_id long, text string")
     assert ids(filters.filter_charset_guess(rows)) == [2, 3, 6, 7]
+
+
+def test_single_period_report_accepts_a_timedelta(spark):
+    from datetime import timedelta as td
+
+    occ = _occ(spark)
+    named = sorted(tuple(r) for r in trends.single_period_report(occ, "hour", AS_OF).collect())
+    custom = sorted(tuple(r) for r in trends.single_period_report(occ, td(hours=1), AS_OF).collect())
+    assert named == custom and named
