@@ -48,3 +48,27 @@ def test_ingest_for_a_while_then_resume(spark, sf001):
     run_ingest_stream(spark, sf001, out, printer=None)
     records = read_post_records(spark, out)
     assert records.count() == records.select("post_id").distinct().count()
+
+
+def test_windowed_counts_with_late_posts_over_batches(spark):
+    from tagpulse.streaming import aggregates
+
+    folder = tempfile.mkdtemp(prefix="tagpulse-windows-")
+    landing, out = os.path.join(folder, "landing"), os.path.join(folder, "out")
+    posts = posts_df(spark, copies=(1,))
+    # Batch 0 holds the newest posts; later batches bring older (late) ones.
+    order = [[1, 2, 10], [3, 9, 11, 1], [4, 5, 6]]
+    for i, ids_ in enumerate(order):
+        posts.where(F.col("post_id").isin(*ids_)).dropDuplicates(["post_id"]).coalesce(1) \
+            .write.parquet(os.path.join(landing, f"part{i}"))
+    stream = read_post_stream(spark, landing, file_glob="*.parquet", max_files_per_trigger=1,
+                              recursive=True)
+    aggregates.run_update(aggregates.windowed_counts(stream), out)
+    got = sorted(tuple(r) for r in aggregates.read_latest(
+        spark, out, ["window_start", "value"],
+        "window_start timestamp, window_end timestamp, value string, count bigint").collect())
+    uses = accepted_unique_posts(posts).select(
+        "created_at", F.explode("hashtag_entities.text").alias("value")).where("value IS NOT NULL")
+    expected = sorted(tuple(r) for r in uses.groupBy(F.window("created_at", "10 minutes"), "value")
+                      .count().select("window.start", "window.end", "value", "count").collect())
+    assert got == expected
