@@ -72,3 +72,27 @@ def test_windowed_counts_with_late_posts_over_batches(spark):
     expected = sorted(tuple(r) for r in uses.groupBy(F.window("created_at", "10 minutes"), "value")
                       .count().select("window.start", "window.end", "value", "count").collect())
     assert got == expected
+
+
+def test_feed_never_empties_once_filled(spark):
+    from datetime import timedelta
+
+    from fixtures import AS_OF
+    from tagpulse.streaming import feed
+
+    folder = tempfile.mkdtemp(prefix="tagpulse-feed-")
+    landing, out = os.path.join(folder, "landing"), os.path.join(folder, "out")
+    posts = posts_df(spark)
+    # Batch 0: only posts older than the lookback (nothing to publish yet);
+    # batch 1: recent posts; batch 2: old posts again (the feed stays as it is).
+    for i, ids_ in enumerate([[5, 6], [2, 3, 4], [5]]):
+        posts.where(F.col("post_id").isin(*ids_)).coalesce(1).write.parquet(
+            os.path.join(landing, f"part{i}"))
+    stream = read_post_stream(spark, landing, file_glob="*.parquet", max_files_per_trigger=1,
+                              recursive=True)
+    feed.run_feed(stream, names_df(spark), out, AS_OF, timedelta(hours=2), size=3)
+    snapshots = sorted(int(p.split("=")[1]) for p in os.listdir(os.path.join(out, "feed"))
+                       if p.startswith("batch_id="))
+    assert snapshots == [1, 2]
+    got = [(r.rank, r.post_id, r.pos) for r in feed.read_feed(spark, out).orderBy("rank").collect()]
+    assert got == [(1, 2, 0), (2, 3, 0), (3, 3, 1)]
