@@ -83,7 +83,6 @@ def mix_documents(spark, root: str) -> DataFrame:
 def mixed(spark, docs: DataFrame, root: str) -> DataFrame:
     """The documents of the mix, each as often as it is taken."""
     rows = keyed(docs, "documents")
-    copies = mix(rows, key=ROW_KEY).where("copies > 0").select(ROW_KEY, "copies")
-    return rows.join(copies, ROW_KEY).withColumn(
-        "copies", F.explode(F.sequence(F.lit(1), F.col("copies")))).select(
-        *(rows[c] for c in docs.columns))
+    copies = mix(rows, key=ROW_KEY).where("copies > 0").select(
+        ROW_KEY, F.explode(F.array_repeat("copies", F.col("copies").cast("int"))).alias("__copies"))
+    return rows.join(copies, ROW_KEY).select(*docs.columns)
