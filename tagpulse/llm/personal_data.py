@@ -28,6 +28,7 @@ SPAN = "struct<kind:string,start:int,end:int,score:double>"
 
 class Kind(NamedTuple):
     name: str
+    hint: str  # a cheap pattern that any text with a match also matches
     pattern: str
     valid: Callable[[Column], Column]
     score: float
@@ -46,7 +47,7 @@ def _parts_fit(value: Column) -> Column:
 
 def _is_card(value: Column) -> Column:
     digits = _digits(value)
-    return F.length(digits).between(13, 19) & F.luhn_check(digits)
+    return F.length(digits).between(13, 19) & F.call_function("luhn_check", digits)
 
 
 def _mod_97(value: Column) -> Column:
@@ -63,17 +64,20 @@ def _mod_97(value: Column) -> Column:
 
 
 KINDS = [
-    Kind("email", r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++"
+    Kind("email", "@", r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++"
          r"(?:\.[A-Za-z0-9-]++)++", lambda v: F.lit(True), 0.9, "mail|contact|write to"),
-    Kind("ip", r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}", _parts_fit, 0.6, r"\bip\b|address|host|server"),
-    Kind("card", r"(?:\G|(?<![0-9]))[0-9](?:[\x20-]?[0-9])++", _is_card, 0.8,
+    Kind("ip", r"[0-9]\.[0-9]", r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}", _parts_fit, 0.6,
+         r"\bip\b|address|host|server"),
+    Kind("card", r"[0-9][\x20-]?[0-9]", r"(?:\G|(?<![0-9]))[0-9](?:[\x20-]?[0-9])++", _is_card, 0.8,
          "card|visa|credit|payment"),
-    Kind("phone", r"\+[0-9][\x20().0-9-]+[0-9]", lambda v: F.length(_digits(v)).between(9, 15), 0.6,
-         "phone|call|tel|mobile|fax"),
-    Kind("iban", r"\b[A-Z]{2}[0-9]{2}(?:\x20?[A-Z0-9]{4}){2,7}(?:\x20?[A-Z0-9]{1,3})?\b", _mod_97,
-         0.9, "iban|account|bank"),
-    Kind("national_id", r"\b[0-9]{3}-[0-9]{2}-[0-9]{4}\b", lambda v: ~F.rlike(
-        v, F.lit("^(?:000|666|9)|-00-|-0000$")), 0.3, r"\bssn\b|social security|tax id"),
+    Kind("phone", r"\+[0-9]", r"\+[0-9][\x20().0-9-]+[0-9]",
+         lambda v: F.length(_digits(v)).between(9, 15), 0.6, "phone|call|tel|mobile|fax"),
+    Kind("iban", "[A-Z]{2}[0-9]{2}",
+         r"\b[A-Z]{2}[0-9]{2}(?:\x20?[A-Z0-9]{4}){2,7}(?:\x20?[A-Z0-9]{1,3})?\b", _mod_97, 0.9,
+         "iban|account|bank"),
+    Kind("national_id", "[0-9]-[0-9]", r"\b[0-9]{3}-[0-9]{2}-[0-9]{4}\b",
+         lambda v: ~F.rlike(v, F.lit("^(?:000|666|9)|-00-|-0000$")), 0.2,
+         r"\bssn\b|social security|tax id"),
 ]
 #: Reported whatever their score.
 ALWAYS = ["email", "ip", "card", "phone"]
@@ -86,11 +90,8 @@ def _located(text: Column, kind: Kind, matches: Column) -> Column:
         end = start + F.length(pair["match"])
         near = F.lower(F.substring(text, F.greatest(start - CONTEXT_CHARS, F.lit(0)) + 1,
                                    F.least(start, F.lit(CONTEXT_CHARS))))
-        score = F.lit(kind.score) + F.when(F.rlike(near, F.lit(kind.context)),
-                                           CONTEXT_GAIN * (1 - kind.score)).otherwise(0.0)
-        if kind.name not in ALWAYS:
-            score = F.lit(kind.score) + F.when(F.rlike(near, F.lit(kind.context)),
-                                               CONTEXT_GAIN).otherwise(0.0)
+        score = F.lit(kind.score) + F.when(
+            F.rlike(near, F.lit(kind.context)), CONTEXT_GAIN * (1 - kind.score)).otherwise(0.0)
         span = F.struct(F.lit(kind.name).alias("kind"), start.alias("start"), end.alias("end"),
                         F.round(score, 2).alias("score"))
         good = kind.valid(pair["match"])
@@ -115,8 +116,9 @@ def with_personal_data(docs: DataFrame, text: str = "text", spans: str = "spans"
     """
     names = {k.name: f"__matches_{k.name}" for k in KINDS}
     value = F.coalesce(F.col(text), F.lit(""))
-    found = docs.withColumns({names[k.name]: F.regexp_extract_all(value, F.lit(k.pattern), 0)
-                              for k in KINDS})
+    found = docs.withColumns({names[k.name]: F.when(
+        F.rlike(value, F.lit(k.hint)), F.regexp_extract_all(value, F.lit(k.pattern), 0)
+    ).otherwise(F.array().cast("array<string>")) for k in KINDS})
     return found.withColumn("__spans", F.concat(
         *(_located(value, k, F.col(names[k.name])) for k in KINDS))).select(
         *(docs[c] for c in docs.columns if c != spans), F.col("__spans").alias(spans))

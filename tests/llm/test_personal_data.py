@@ -37,20 +37,25 @@ def found(spark, texts):
 def test_spans_match_plain_expressions(spark):
     rng = random.Random(6)
     texts = ["".join(rng.choices(PARTS, k=rng.randrange(12))) for _ in range(3000)]
-    texts += [None, "", "9" * 100_000, "a" * 100_000, "1 " * 50_000, "a." * 50_000 + "@",
-              "+1 " + " " * 50_000, "x@" + "y." * 50_000]
+    texts += [None, "", "9" * 2000, "a" * 2000, "1 " * 2000, "a." * 2000 + "@", "x@" + "y." * 2000]
     for i, spans in found(spark, texts).items():
         expected = [(kind, m.start(), m.end()) for kind in ALWAYS
                     for m in re.finditer(PATTERNS[kind], texts[i] or "") if holds(kind, m[0])]
         assert [(s.kind, s.start, s.end) for s in spans if s.kind in ALWAYS] == expected
 
 
+def test_long_runs_take_linear_time(spark):
+    texts = ["9" * 200_000, "a" * 200_000 + "@", "1 " * 100_000, "+1 " + " " * 200_000, "1." * 100_000]
+    assert set(map(len, found(spark, texts).values())) == {0}
+    assert found(spark, ["x@" + "y." * 100_000 + "z"])[0][0].end == 200_003
+
+
 def test_checksums_and_context(spark):
     texts = ["IBAN GB82 WEST 1234 5698 7654 32", "IBAN GB82 WEST 1234 5698 7654 33",
              "DE89370400440532013000", "my ssn is 123-45-6789", "part no 123-45-6789",
              "ssn 000-45-6789", "card 4111111111111111", "4111111111111111"]
     got = {i: [(s.kind, s.score) for s in spans] for i, spans in found(spark, texts).items()}
-    assert got[0] == got[2] + [] or [k for k, _ in got[0]] == ["iban"]
+    assert [k for k, _ in got[0]] == ["iban"]
     assert got[1] == [] and got[4] == [] and got[5] == []
     assert [k for k, _ in got[2]] == ["iban"]
     assert [k for k, _ in got[3]] == ["national_id"]
@@ -59,12 +64,12 @@ def test_checksums_and_context(spark):
 
 def test_masking(spark):
     rows = [(1, "to ann@x.org or +49 (30) 1234567!", 5), (2, None, None), (3, "", 0), (3, "clean", 9),
-            (4, "😀 4111 1111 1111 1111 192.168.0.1", 1)]
+            (4, "😀 4111 1111 1111 1111, 192.168.0.1", 1)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, n_chars long").withColumn(
         "spans", F.lit("x"))
     out = masked(spark, docs, "")
     assert out.columns == docs.columns
     assert sorted((r.doc_id, r.text or "", r.n_chars) for r in out.collect()) == [
         (1, "to <email> or <phone>!", 22), (2, "", None), (3, "", 0), (3, "clean", 5),
-        (4, "😀 4111 1111 1111 1111 192.168.0.1", 34)] or out.where("doc_id = 4").first().text
+        (4, "😀 <card>, <ip>", 14)]
     assert masked(spark, docs.limit(0), "").count() == 0
