@@ -6,13 +6,17 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tagpulse.llm.mixture import mixed
 from tagpulse.llm.personal_data import masked
+from tagpulse.llm.quality import good_documents
+from tagpulse.llm.segmentation import segmented
 from tagpulse.llm.simhash import one_per_group
 from tagpulse.llm.tables import documents, stored
 
 STAGES = [
+    ("quality rules", good_documents),
     ("near duplicates", one_per_group),
     ("personal data", masked),
     ("source mixture", mixed),
+    ("segmentation", segmented),
 ]
 
 
