@@ -152,11 +152,12 @@ def _later(hashes: np.ndarray, keys: np.ndarray, starts: np.ndarray) -> tuple[np
     return order, again
 
 
-def _by_key(keys: np.ndarray, starts: np.ndarray) -> list[tuple[int, bytes]]:
-    order = np.argsort(keys, kind="stable")
-    found, begins = np.unique(keys[order], return_index=True)
-    return [(k, s.astype("<u4").tobytes()) for k, s in zip(
-        found.tolist(), np.split(starts[order], begins[1:]))] if len(keys) else []
+def _by_home(keys: np.ndarray, starts: np.ndarray, bits: int) -> list[tuple[int, bytes, bytes]]:
+    """Windows packed by a hash of their key."""
+    home = keys.astype("u8") * STEP
+    order = np.argsort(home)
+    return [(n, keys[order[s]].astype("<i8").tobytes(), starts[order[s]].astype("<u4").tobytes())
+            for n, s in _by_range(home[order], bits)] if len(keys) else []
 
 
 def repeated_windows(docs: DataFrame, bits: int, marks: np.ndarray) -> DataFrame:
@@ -165,7 +166,7 @@ def repeated_windows(docs: DataFrame, bits: int, marks: np.ndarray) -> DataFrame
     Each block settles its own repeats; the first of each then meet those of other blocks.
     """
     held = docs.sparkSession.sparkContext.broadcast(marks)
-    schema = "part int, key long, hashes binary, keys binary, starts binary"
+    schema = "part int, home int, hashes binary, keys binary, starts binary"
 
     def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -179,23 +180,33 @@ def repeated_windows(docs: DataFrame, bits: int, marks: np.ndarray) -> DataFrame
             keys = batch.column(0).to_numpy(zero_copy_only=False).astype("i8")[text]
             order, again = _later(windows, keys, starts)
             late, first = order[again], order[~again]
-            rows = [(None, k, None, None, s) for k, s in _by_key(keys[late], starts[late])]
+            rows = [(None, n, None, k, s) for n, k, s in _by_home(keys[late], starts[late], bits)]
             rows += [(n, None, *(x[first[s]].astype(t).tobytes() for x, t in (
                 (windows, "<u8"), (keys, "<i8"), (starts, "<u4"))))
                 for n, s in _by_range(windows[first], bits)]
             yield _rows(schema, rows)
 
+    def unpacked(group: pd.DataFrame) -> list[np.ndarray]:
+        return [np.frombuffer(b"".join(group[c]), t) for c, t in (("keys", "<i8"), ("starts", "<u4"))]
+
     def settle(group: pd.DataFrame) -> pd.DataFrame:
-        hashes, keys, starts = (np.frombuffer(b"".join(group[c]), t) for c, t in (
-            ("hashes", "<u8"), ("keys", "<i8"), ("starts", "<u4")))
-        order, again = _later(hashes, keys, starts)
+        keys, starts = unpacked(group)
+        order, again = _later(np.frombuffer(b"".join(group["hashes"]), "<u8"), keys, starts)
         late = order[again]
-        return pd.DataFrame(_by_key(keys[late], starts[late]), columns=["key", "starts"])
+        return pd.DataFrame(_by_home(keys[late], starts[late], bits), columns=["home", "keys", "starts"])
+
+    def by_key(group: pd.DataFrame) -> pd.DataFrame:
+        keys, starts = unpacked(group)
+        order = np.argsort(keys, kind="stable")
+        found, begins = np.unique(keys[order], return_index=True)
+        return pd.DataFrame({"key": found, "starts": [
+            s.tobytes() for s in np.split(starts[order], begins[1:])]})
 
     found = stored(docs.mapInArrow(gather, schema), "windows")
     across = found.where("part is not null").groupBy("part").applyInPandas(
-        settle, "key long, starts binary")
-    return found.where("part is null").select("key", "starts").unionByName(across)
+        settle, "home int, keys binary, starts binary")
+    within = found.where("part is null").select("home", "keys", "starts")
+    return within.unionByName(across).groupBy("home").applyInPandas(by_key, "key long, starts binary")
 
 
 def without_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -210,8 +221,7 @@ def without_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
                        F.col(text).alias("text"))
     size = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     bits = min(16, (size // RANGE_BYTES).bit_length())
-    late = repeated_windows(rows, bits, shared_names(rows, bits)).groupBy("key").agg(
-        F.collect_list("starts").alias("starts"))
+    late = repeated_windows(rows, bits, shared_names(rows, bits))
 
     @F.pandas_udf("binary")
     def pack(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
@@ -227,10 +237,9 @@ def without_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
             for data, found in zip(packed, starts):
                 words = open_.decompress(data).split()
                 edges = np.zeros(len(words) + 1, "i8")
-                for part in found if found is not None else ():
-                    place = np.frombuffer(part, "<u4")
-                    np.add.at(edges, place, 1)
-                    np.add.at(edges, place + WINDOW, -1)
+                place = np.frombuffer(found or b"", "<u4")
+                np.add.at(edges, place, 1)
+                np.add.at(edges, place + WINDOW, -1)
                 keep = np.cumsum(edges[:-1]) == 0
                 kept = b" ".join(w for w, k in zip(words, keep.tolist()) if k)
                 out.append((len(words), len(words) - int(keep.sum()), kept.decode()))
