@@ -30,7 +30,9 @@ from tagpulse.llm.tables import documents
 
 MODEL = "piece_bpe_32k.model"
 SAMPLES = 2
-BLOCK_CHARS = 6_000_000
+BLOCK_CHARS = 4_000_000
+#: Samples leave a task in batches of about so many ids.
+BATCH_IDS = 1_000_000
 #: Leading spaces belong to the word after them; no piece but a single byte holds a line break.
 WORDS = re.compile(r" *[^ \n]+| +|\n")
 BASE = np.uint64(0x9E3779B97F4A7C15)
@@ -217,7 +219,7 @@ def sample_paths(lattice: Lattice, starts: np.ndarray, k: int, rng: np.random.Ge
 
 def _ids(lattice: Lattice, path: np.ndarray, vocabulary: Vocabulary) -> np.ndarray:
     """Piece ids along a path; a character without a piece becomes its bytes' ids."""
-    ids = lattice.piece[path]
+    ids = lattice.piece[path].astype("i4")
     odd = np.flatnonzero(ids < 0)
     if not len(odd):
         return ids
@@ -229,6 +231,11 @@ def _ids(lattice: Lattice, path: np.ndarray, vocabulary: Vocabulary) -> np.ndarr
     return out
 
 
+def spell(ids: np.ndarray, pieces: list[bytes]) -> str:
+    """The text that piece ids stand for, without the space that was put before it."""
+    return b"".join(map(pieces.__getitem__, ids.tolist()))[1:].decode("utf-8", "replace")
+
+
 def segment(texts: list[str], seeds: list[int], k: int, vocabulary: Vocabulary) -> Iterator[list[dict]]:
     """For each text its samples; the text is read with a space before it, as the model does."""
     start = 0
@@ -239,31 +246,39 @@ def segment(texts: list[str], seeds: list[int], k: int, vocabulary: Vocabulary)
             stop += 1
         split = [WORDS.findall(" " + t) if t else [] for t in texts[start:stop]]
         lattice = build_lattice(dict.fromkeys(chain(*split)), vocabulary) if any(split) else None
-        for words, seed in zip(split, seeds[start:stop]):
-            if not words:
-                yield [{"ids": [], "log_probability": 0.0, "log_inclusion": 0.0}]
-                continue
-            starts = np.fromiter(map(lattice.words.__getitem__, words), "i4", len(words))
-            yield [{"ids": _ids(lattice, path, vocabulary), "log_probability": chance,
-                    "log_inclusion": inclusion} for path, chance, inclusion in sample_paths(
-                        lattice, starts, k, np.random.default_rng(seed % 2 ** 64))]
+        for words, seed, text in zip(split, seeds[start:stop], texts[start:stop]):
+            found = [(np.zeros(0, "i4"), 0.0, 0.0)]
+            if words:
+                starts = np.fromiter(map(lattice.words.__getitem__, words), "i4", len(words))
+                found = [(_ids(lattice, path, vocabulary), *chances) for path, *chances in sample_paths(
+                    lattice, starts, k, np.random.default_rng(seed % 2 ** 64))]
+            yield [{"ids": ids, "log_probability": chance, "log_inclusion": inclusion,
+                    "decodes": spell(ids, vocabulary.texts) == text} for ids, chance, inclusion in found]
         start = stop
 
 
 def encode(spark: SparkSession, text: Column, key: Column, model_path: str,
            k: int = SAMPLES) -> Column:
-    """Up to ``k`` distinct segmentations per text: ids, log_probability and log_inclusion.
+    """Up to ``k`` distinct segmentations per text: ids, log_probability, log_inclusion, decodes.
 
+    ``decodes`` tells whether the ids spell the text again.
     The same key and text always give the same samples.  A text with fewer
     segmentations gets them all; a null or empty one has a single empty one.
     """
     vocabulary = spark.sparkContext.broadcast(load_vocabulary(model_path))
 
-    @F.pandas_udf("array<struct<ids:array<int>,log_probability:double,log_inclusion:double>>")
+    @F.pandas_udf("array<struct<ids:array<int>,log_probability:double,log_inclusion:double,"
+                  "decodes:boolean>>")
     def run(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.Series]:
         for texts, seeds in batches:
-            yield pd.Series(list(segment(texts.fillna("").tolist(), seeds.tolist(), k,
-                                         vocabulary.value)), dtype=object)
+            held, size = [], 0
+            for found in segment(texts.fillna("").tolist(), seeds.tolist(), k, vocabulary.value):
+                held.append(found)
+                size += sum(len(sample["ids"]) for sample in found)
+                if size >= BATCH_IDS:
+                    yield pd.Series(held, dtype=object)
+                    held, size = [], 0
+            yield pd.Series(held, dtype=object)
 
     return run(text, F.xxhash64(key))
 
@@ -275,25 +290,22 @@ def decode(spark: SparkSession, ids: Column, model_path: str) -> Column:
     @F.pandas_udf("string")
     def run(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for batch in batches:
-            yield pd.Series([b"".join(map(pieces.value.__getitem__, x))[1:].decode("utf-8", "replace")
-                             for x in batch], dtype=object)
+            yield pd.Series([spell(x, pieces.value) for x in batch], dtype=object)
 
     return run(ids)
 
 
 def segmented(spark, docs: DataFrame, root: str, model_path: str | None = None) -> DataFrame:
-    """One row per document and sample, with the decoded text's agreement.
+    """One row per document and sample.
 
     The model file defaults to one in the folder that TOKENIZER_DIR names.
     """
     path = model_path or os.path.join(os.environ["TOKENIZER_DIR"], MODEL)
-    rows = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    found = rows.select("doc_id", "text", F.posexplode(encode(
-        spark, F.col("text"), F.col("doc_id"), path)).alias("sample", "found"))
-    return found.select("doc_id", "sample", "found.*", (
-        decode(spark, F.col("found.ids"), path) == F.col("text")).alias("decodes"))
+    return docs.select("doc_id", F.posexplode(encode(
+        spark, F.col("text"), F.col("doc_id"), path)).alias("sample", "found")).select(
+        "doc_id", "sample", "found.*")
 
 
 def segment_documents(spark, root: str) -> DataFrame:
     """Sampled segmentations of every document."""
-    return segmented(spark, documents(spark, root), root)
+    return segmented(spark, documents(spark, root, "doc_id", "text"), root)

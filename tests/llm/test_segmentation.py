@@ -9,7 +9,8 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tagpulse.llm.segmentation import MODEL, WORDS, build_lattice, load_vocabulary, sample_paths, segmented
+from tagpulse.llm.segmentation import (MODEL, WORDS, build_lattice, decode, load_vocabulary,
+                                       sample_paths, segmented)
 
 
 @pytest.fixture(scope="module")
@@ -75,8 +76,12 @@ def test_round_trip_on_odd_texts(spark):
     rows = [*enumerate(texts), (3, "  a  b "), (None, "no key")]
     docs = spark.createDataFrame(rows, "doc_id long, text string").withColumns(
         {"ids": F.lit("x"), "sample": F.lit(1), "found": F.lit(None).cast("int")})
-    got = segmented(spark, docs, "").collect()
+    found = segmented(spark, docs, "")
+    got = found.collect()
     assert all(r.decodes for r in got)
+    model = os.path.join(os.environ["TOKENIZER_DIR"], MODEL)
+    texts_again = found.select("doc_id", decode(spark, F.col("ids"), model).alias("text")).distinct()
+    assert {r.text for r in texts_again.collect()} == {text or "" for _, text in rows}
     assert Counter(r.sample for r in got)[0] == len(rows)
     assert sorted(map(str, segmented(spark, docs, "").collect())) == sorted(map(str, got))
     assert segmented(spark, docs.limit(0), "").count() == 0
