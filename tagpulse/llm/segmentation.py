@@ -22,6 +22,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import sentencepiece
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -236,7 +237,8 @@ def spell(ids: np.ndarray, pieces: list[bytes]) -> str:
     return b"".join(map(pieces.__getitem__, ids.tolist()))[1:].decode("utf-8", "replace")
 
 
-def segment(texts: list[str], seeds: list[int], k: int, vocabulary: Vocabulary) -> Iterator[list[dict]]:
+def segment(texts: list[str], seeds: list[int], k: int, vocabulary: Vocabulary
+            ) -> Iterator[list[tuple[np.ndarray, float, float, bool]]]:
     """For each text its samples; the text is read with a space before it, as the model does."""
     start = 0
     while start < len(texts):
@@ -252,35 +254,51 @@ def segment(texts: list[str], seeds: list[int], k: int, vocabulary: Vocabulary)
                 starts = np.fromiter(map(lattice.words.__getitem__, words), "i4", len(words))
                 found = [(_ids(lattice, path, vocabulary), *chances) for path, *chances in sample_paths(
                     lattice, starts, k, np.random.default_rng(seed % 2 ** 64))]
-            yield [{"ids": ids, "log_probability": chance, "log_inclusion": inclusion,
-                    "decodes": spell(ids, vocabulary.texts) == text} for ids, chance, inclusion in found]
+            yield [(ids, *chances, spell(ids, vocabulary.texts) == text) for ids, *chances in found]
         start = stop
 
 
-def encode(spark: SparkSession, text: Column, key: Column, model_path: str,
-           k: int = SAMPLES) -> Column:
-    """Up to ``k`` distinct segmentations per text: ids, log_probability, log_inclusion, decodes.
+def _table(rows: pa.Array, found: list[list[tuple]]) -> pa.RecordBatch:
+    """One row per sample; ``rows`` has the keys of the texts."""
+    at = np.repeat(np.arange(len(found)), [len(f) for f in found])
+    sample = np.concatenate([np.arange(len(f)) for f in found])
+    ids, chance, inclusion, decodes = zip(*chain(*found))
+    ends = np.cumsum([0, *map(len, ids)])
+    return pa.RecordBatch.from_arrays([
+        rows.take(pa.array(at)), pa.array(sample, pa.int32()),
+        pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate(ids), pa.int32())),
+        pa.array(chance), pa.array(inclusion), pa.array(decodes)],
+        names=["key", "sample", "ids", "log_probability", "log_inclusion", "decodes"])
 
-    ``decodes`` tells whether the ids spell the text again.
-    The same key and text always give the same samples.  A text with fewer
-    segmentations gets them all; a null or empty one has a single empty one.
+
+def encode(docs: DataFrame, model_path: str, key: str = "doc_id", text: str = "text",
+           k: int = SAMPLES) -> DataFrame:
+    """Up to ``k`` distinct segmentations per row, numbered from 0 in the order drawn.
+
+    Returns (key, sample, ids, log_probability, log_inclusion, decodes); the
+    last tells whether the ids spell the text again.  The same key and text
+    always give the same samples.  A text with fewer segmentations gets them
+    all; a null or empty one has a single empty one.
     """
-    vocabulary = spark.sparkContext.broadcast(load_vocabulary(model_path))
-
-    @F.pandas_udf("array<struct<ids:array<int>,log_probability:double,log_inclusion:double,"
-                  "decodes:boolean>>")
-    def run(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.Series]:
-        for texts, seeds in batches:
-            held, size = [], 0
-            for found in segment(texts.fillna("").tolist(), seeds.tolist(), k, vocabulary.value):
+    vocabulary = docs.sparkSession.sparkContext.broadcast(load_vocabulary(model_path))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            keys, seeds, texts = batch.columns
+            held, size, done = [], 0, 0
+            for found in segment([t or "" for t in texts.to_pylist()], seeds.to_pylist(), k,
+                                 vocabulary.value):
                 held.append(found)
-                size += sum(len(sample["ids"]) for sample in found)
-                if size >= BATCH_IDS:
-                    yield pd.Series(held, dtype=object)
-                    held, size = [], 0
-            yield pd.Series(held, dtype=object)
+                size += sum(len(ids) for ids, *_ in found)
+                if size >= BATCH_IDS or done + len(held) == len(keys):
+                    yield _table(keys.slice(done, len(held)), held)
+                    held, size, done = [], 0, done + len(held)
 
-    return run(text, F.xxhash64(key))
+    kind = docs.schema[key].dataType.simpleString()
+    return docs.select(F.col(key).alias("key"), F.xxhash64(key).alias("seed"), F.col(text).alias("text")
+                       ).mapInArrow(run, f"key {kind}, sample int, ids array<int>, log_probability double,"
+                                         "log_inclusion double, decodes boolean"
+                                    ).withColumnRenamed("key", key)
 
 
 def decode(spark: SparkSession, ids: Column, model_path: str) -> Column:
@@ -300,10 +318,7 @@ def segmented(spark, docs: DataFrame, root: str, model_path: str | None = None)
 
     The model file defaults to one in the folder that TOKENIZER_DIR names.
     """
-    path = model_path or os.path.join(os.environ["TOKENIZER_DIR"], MODEL)
-    return docs.select("doc_id", F.posexplode(encode(
-        spark, F.col("text"), F.col("doc_id"), path)).alias("sample", "found")).select(
-        "doc_id", "sample", "found.*")
+    return encode(docs, model_path or os.path.join(os.environ["TOKENIZER_DIR"], MODEL))
 
 
 def segment_documents(spark, root: str) -> DataFrame:
