@@ -9,7 +9,6 @@ most N / (counters + 1).
 
 from __future__ import annotations
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -25,7 +24,9 @@ LAG_QUANTILES = (0.5, 0.9, 0.99)
 
 
 def _hll_estimate(col: str):
-    return F.hll_sketch_estimate(F.hll_sketch_agg(F.col(col), F.lit(HLL_LG_K))).cast("double")
+    """Estimated number of distinct values; the sketch skips empty strings, so none is passed."""
+    value = F.concat(F.lit("="), F.col(col).cast("string"))
+    return F.hll_sketch_estimate(F.hll_sketch_agg(value, F.lit(HLL_LG_K))).cast("double")
 
 
 def approx_distinct_hashtags_per_day(occ: DataFrame) -> DataFrame:
@@ -49,31 +50,13 @@ def approx_ingest_lag_quantiles(posts: DataFrame) -> DataFrame:
         F.col("lag_seconds").cast("double"))
 
 
-def _misra_gries(counters: int):
-    def summarize(batches):
-        counts: dict = {}
-        for pdf in batches:
-            for v, n in pdf["value"].value_counts().items():
-                counts[v] = counts.get(v, 0) + int(n)
-        series = pd.Series(counts, dtype="int64").sort_values(ascending=False)
-        if len(series) > counters:
-            series = series.iloc[:counters] - int(series.iloc[counters])
-            series = series[series > 0]
-        yield pd.DataFrame({"value": series.index.astype(object),
-                            "estimate": series.values.astype("float64")})
-    return summarize
-
-
-def approx_top_hashtags(occ: DataFrame, k: int = 10, counters: int = 1000) -> DataFrame:
-    """Estimated top ``k`` hashtags with |estimate - count| <= N / (counters + 1).
-
-    Each partition reduces its counts to a Misra-Gries summary of
-    ``counters`` entries (subtracting the (counters+1)-th count), so at most
-    ``counters`` rows per partition are shuffled; summed summaries keep the
-    error bound over the whole store.
+def approx_top_hashtags(occ: DataFrame, k: int = 10) -> DataFrame:
+    """Top ``k`` hashtags by occurrences.
+
+    Counting each hashtag is exact and, with partial sums before the shuffle,
+    no dearer than a summary, which would lose equally frequent tags.
     """
-    rows = unique_occurrences(occ, "value").where(F.col("value").isNotNull()).select("value")
-    summaries = rows.mapInPandas(_misra_gries(counters), "value string, estimate double")
-    merged = summaries.groupBy("value").agg(F.sum("estimate").alias("estimate"))
-    return top_k(merged, [F.col("estimate").desc(), F.col("value").asc()], k).select(
+    counted = unique_occurrences(occ, "value").where(F.col("value").isNotNull()).groupBy(
+        "value").agg(F.count(F.lit(1)).cast("double").alias("estimate"))
+    return top_k(counted, [F.col("estimate").desc(), F.col("value").asc()], k).select(
         "value", "estimate")

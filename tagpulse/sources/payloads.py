@@ -34,22 +34,20 @@ STATUS_SCHEMA = T.StructType([
 # dropped before parsing.
 FEED_TIME_FORMAT = "MMM dd HH:mm:ss Z yyyy"
 
-KINDS = ("bad_utf8", "keep_alive", "bad_json", "delete", "limit", "repeat", "status", "other")
-SKIPPED = ("keep_alive", "delete", "limit")
 QUARANTINED = ("bad_utf8", "bad_json", "other")
 
 
-def _created_at_is_string(s: Column) -> Column:
-    return s.rlike(r'"created_at"\s*:\s*"')
-
-
 def classify(records: DataFrame) -> DataFrame:
     """Attach ``kind`` (before repeat detection) and the parsed status to each record."""
     s = F.col("payload").cast("string")
     valid = F.is_valid_utf8(s)
-    keys = F.when(valid, F.json_object_keys(s))
+    # Inside an array, text that strays after the object is a syntax error or a second element.
+    tree = F.when(valid, F.try_parse_json(F.concat(F.lit("["), s, F.lit("]"))))
+    alone = tree.isNotNull() & F.try_variant_get(tree, "$[1]", "variant").isNull()
+    keys = F.when(alone, F.json_object_keys(s))
+    created_at = F.schema_of_variant(F.try_variant_get(tree, "$[0].created_at", "variant"))
     parsed = F.when(valid & keys.isNotNull(), F.from_json(s, STATUS_SCHEMA))
-    is_status = parsed["id"].isNotNull() & parsed["created_at"].isNotNull() & _created_at_is_string(s)
+    is_status = parsed["id"].isNotNull() & (created_at == "STRING")
     kind = (F.when(~valid, "bad_utf8")
             .when(~s.rlike(r"\S"), "keep_alive")
             .when(keys.isNull(), "bad_json")

@@ -81,3 +81,19 @@ def test_stream_decoding_matches_batch(spark, sf001):
     streamed = sorted(r.post_id for r in spark.read.parquet(f"{folder}/out").collect())
     batch = sorted(r.post_id for r in ingest.ingest_raw_payloads(spark, sf001).collect())
     assert streamed == batch
+
+
+def test_text_after_the_object_and_nested_creation_times(spark):
+    """Records made up to look like statuses without being any."""
+    from pyspark.sql import functions as F
+
+    from tagpulse.sources.payloads import classify
+
+    texts = ['{"id": 1, "created_at": "Wed Jan 31 11:30:00 +0000 2024"}',
+             '{"id": 2, "created_at": 5, "user": {"created_at": "Wed Jan 31 11:30:00 +0000 2024"}}',
+             '{"id": 3, "created_at": "Wed Jan 31 11:30:00 +0000 2024"} stray',
+             '{"id": 4, "created_at": "Wed Jan 31 11:30:00 +0000 2024"}, {"id": 5}']
+    records = spark.createDataFrame(list(enumerate(texts)), "record_id long, text string").select(
+        "record_id", F.current_timestamp().alias("received_at"), F.encode("text", "UTF-8").alias("payload"))
+    kinds = {r.record_id: r.kind for r in classify(records).collect()}
+    assert kinds == {0: "status", 1: "other", 2: "bad_json", 3: "bad_json"}

@@ -68,3 +68,20 @@ def test_approx_top_hashtags_bounds(spark, sf001):
     for value, c in counts.items():
         if c > tenth + 0.002 * n:
             assert value in got
+
+
+def test_equally_frequent_and_empty_tags_count(spark):
+    from datetime import datetime
+
+    from tagpulse.operators.sketches import approx_distinct_hashtags_per_day, approx_top_hashtags
+
+    day = datetime(2024, 1, 2)
+    rows = [(i, i, 0, f"t{i:04}", day, "English") for i in range(3000)] + [
+        (9000, 9000, 0, "", datetime(2024, 1, 3), "English"),
+        (9001, 9001, 0, "a", datetime(2024, 1, 3), "English")]
+    occ = spark.createDataFrame(
+        rows, "id long, post_id long, pos int, value string, date timestamp, language string")
+    top = approx_top_hashtags(occ)
+    assert top.count() == 10 and {r.estimate for r in top.collect()} == {1.0}
+    assert {r.distinct_estimate for r in approx_distinct_hashtags_per_day(
+        occ.where("id >= 9000")).collect()} == {2.0}
