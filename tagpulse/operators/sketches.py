@@ -2,9 +2,8 @@
 
 Distinct counts use HyperLogLog sketches (``hll_sketch_agg``), which stay
 exact-in-practice for small groups and hold at most 2^lg_k registers for
-large ones.  Delay quantiles use Spark's quantile sketch.  The heavy-hitter
-report merges per-partition Misra-Gries summaries, whose total error is at
-most N / (counters + 1).
+large ones.  Delay quantiles use Spark's quantile sketch.  The most frequent
+hashtags are counted exactly.
 """
 
 from __future__ import annotations
