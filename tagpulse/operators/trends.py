@@ -2,9 +2,7 @@
 
 Every function takes stored occurrences (``hash_tag`` or what ingest wrote)
 and removes replayed rows first: a row repeating an earlier (post_id, pos)
-counts once, and only the earliest row of a key decides which period it
-falls in (``first_rows_since`` applies that rule with the cutoff pushed into
-the scan).  Counts use ``count(column)``, so a null group exists but counts
+counts once.  Reports of a trailing period read only the rows of that period.  Counts use ``count(column)``, so a null group exists but counts
 0.  Ties break on the value in code-point order with nulls last.  Per-group
 top-k runs through ``top_k_per_group`` (partial limit before the shuffle), and
 global top-k through ``orderBy().limit()``; neither gathers a group in one task.
@@ -302,52 +300,76 @@ def request_cutoffs(requests: DataFrame) -> DataFrame:
     return requests.where(opt.isNotNull()).select("request_id", cut.alias("cutoff"))
 
 
+def _minutes(occ: DataFrame, cutoffs: DataFrame) -> DataFrame:
+    """Per minute of either table, its sorted ``cutoffs`` and how many are ``earlier``.
+
+    Sums run within each day; only the days' totals are summed in one task.
+    """
+    minute = F.date_trunc("minute", "cutoff").alias("minute")
+    held = cutoffs.groupBy(minute).agg(F.sort_array(F.collect_set("cutoff")).alias("cutoffs"))
+    seen = occ.select(F.date_trunc("minute", "date").alias("minute")).distinct()
+    rows = seen.join(held, "minute", "full").select(
+        "minute", F.to_date("minute").alias("day"),
+        F.coalesce("cutoffs", F.array().cast("array<timestamp>")).alias("cutoffs"))
+
+    def before(window) -> Column:
+        return window.rowsBetween(Window.unboundedPreceding, -1)
+
+    days = rows.groupBy("day").agg(F.sum(F.size("cutoffs")).alias("n")).select("day", F.coalesce(
+        F.sum("n").over(before(Window.orderBy("day"))), F.lit(0)).alias("in_days"))
+    in_day = F.coalesce(F.sum(F.size("cutoffs")).over(
+        before(Window.partitionBy("day").orderBy("minute"))), F.lit(0))
+    return rows.withColumn("in_day", in_day).join(days, "day").select(
+        "minute", "cutoffs", (F.col("in_day") + F.col("in_days")).alias("earlier"))
+
+
+def _blocks(low: Column, high: Column) -> Column:
+    """The aligned power-of-two blocks (level, block) that make up the range [low, high)."""
+    def at(level: Column) -> Column:
+        first = -F.call_function("shiftright", -low, level)  # rounded up
+        end = F.call_function("shiftright", high, level)
+        return F.filter(F.array(
+            F.when((first < end) & (first % 2 == 1), F.struct(level.alias("level"), first.alias("block"))),
+            F.when((first < end) & (end % 2 == 1), F.struct(level.alias("level"), (end - 1).alias("block")))),
+            lambda b: b.isNotNull())
+
+    return F.flatten(F.transform(F.sequence(F.lit(0), F.ceil(F.log2(high - low)).cast("int")), at))
+
+
 def request_reports(occ: DataFrame, requests: DataFrame, k: int = 10) -> DataFrame:
     """The period report of every request, each at its own clock.
 
-    Occurrences are counted per (section, value, day) and per (section,
-    value, hour).  A request with cutoff c covers, through equi-joins,
-    every full day after c's day, every full hour after c's hour within c's
-    day (at most 23), and the rows of c's own hour that are newer than c.
-    A 300-day request therefore lists about 300 + 23 buckets, and no
-    request is compared with every occurrence.
+    The distinct cutoffs are numbered by time.  A value's count changes only
+    where it occurs between two cutoffs, so it is stored once for each range of
+    cutoffs with the same count.  Ranges are split into aligned power-of-two
+    blocks, and each block keeps its ``k`` best values.  A cutoff then ranks the
+    values of the few blocks that contain it.  No request meets all values.
     """
-    spark = occ.sparkSession
-    one_day, one_hour = F.expr("INTERVAL 1 DAY"), F.expr("INTERVAL 1 HOUR")
-    cuts = request_cutoffs(requests).select(
-        "request_id", "cutoff", F.date_trunc("hour", "cutoff").alias("cut_hour"),
-        F.date_trunc("day", "cutoff").alias("cut_day"))
+    cuts = request_cutoffs(requests).where("cutoff is not null").distinct()
     rows = unique_occurrences(occ, "date", "value", "language")
-    sec = _sectioned(rows).select(
-        "section", "value", "date", F.date_trunc("hour", "date").alias("hour"),
-        F.date_trunc("day", "date").alias("day"))
-    counts = [F.count("value").alias("c"), F.count(F.lit(1)).alias("n")]
-    daily = sec.groupBy("section", "value", "day").agg(*counts)
-    hourly = sec.groupBy("section", "value", "hour").agg(*counts)
-    last_day = daily.agg(F.max("day")).first()[0]
-    if last_day is None:
-        return spark.createDataFrame(
-            [], "request_id bigint, section string, rank int, value string, count bigint, "
-                "share double")
-    days = cuts.select("request_id", F.explode(F.sequence(
-        F.col("cut_day") + one_day, F.greatest(F.lit(last_day), F.col("cut_day") + one_day),
-        one_day)).alias("day")).where(F.col("day") <= F.lit(last_day))
-    rest_of_day = F.greatest(F.col("cut_day") + F.expr("INTERVAL 23 HOURS"),
-                             F.col("cut_hour") + one_hour)
-    hours = cuts.select("request_id", "cut_day", F.explode(F.sequence(
-        F.col("cut_hour") + one_hour, rest_of_day, one_hour)).alias("hour")).where(
-        F.col("hour") < F.col("cut_day") + one_day).drop("cut_day")
-    by_day = days.join(daily, "day").select("request_id", "section", "value", "c", "n")
-    by_hour = hours.join(hourly, "hour").select("request_id", "section", "value", "c", "n")
-    edge = sec.join(cuts, sec["hour"] == cuts["cut_hour"]).where(
-        F.col("date") > F.col("cutoff")).groupBy("request_id", "section", "value").agg(*counts)
-    totals = by_day.unionByName(by_hour).unionByName(edge).groupBy(
-        "request_id", "section", "value").agg(
-        F.sum("c").alias("count"), F.sum("n").alias("n")).where(F.col("n") > 0)
-    ranked = top_k_per_group(totals, ["request_id", "section"], _by_count(), k)
-    return with_share(ranked, ["request_id", "section"]).select(
-        "request_id", "section", F.col("rank").cast("int"), "value",
-        F.col("count").cast("long"), "share")
+    minutes = _minutes(occ, cuts)
+    # The number of cutoffs before an occurrence is the end of the range that counts it.
+    placed = rows.withColumn("minute", F.date_trunc("minute", "date")).join(minutes, "minute")
+    upto = F.col("earlier") + F.size(F.filter("cutoffs", lambda c: c < F.col("date")))
+    counted = placed.select(F.explode(F.array(*(
+        F.struct(F.lit(s).alias("section"), F.col(c).alias("value")) for s, c in SECTIONS.items()
+    ))).alias("s"), upto.alias("high")).where("high > 0").groupBy("s.section", "s.value", "high").agg(
+        F.count("s.value").alias("n"))
+    later = Window.partitionBy("section", "value").orderBy(F.col("high").desc())
+    ranges = counted.select("section", "value", "high", F.lead("high", 1, 0).over(later).alias("low"),
+                            F.sum("n").over(later).alias("count"))
+    blocks = ranges.select("section", "value", "count", F.inline(_blocks(F.col("low"), F.col("high"))))
+    best = top_k_per_group(blocks, ["section", "level", "block"], _by_count(), k).drop("rank")
+
+    numbered = minutes.select("earlier", F.posexplode("cutoffs").alias("at", "cutoff")).select(
+        "cutoff", (F.col("earlier") + F.col("at")).alias("number"))
+    levels = F.sequence(F.lit(0), F.lit(cuts.count().bit_length()))
+    within = numbered.select("cutoff", "number", F.explode(levels).alias("level")).withColumn(
+        "block", F.call_function("shiftright", F.col("number"), F.col("level")))
+    found = within.join(best, ["level", "block"])
+    ranked = top_k_per_group(found, ["cutoff", "section"], _by_count(), k)
+    return cuts.join(with_share(ranked, ["cutoff", "section"]), "cutoff").select(
+        "request_id", "section", F.col("rank").cast("int"), "value", "count", "share")
 
 
 BATCH_PERIOD_REPORTS_SQL = _UNIQUE_OCC + """

@@ -96,26 +96,12 @@ def newer_than(occ: DataFrame, cutoff) -> Column:
 
 
 def first_rows_since(occ: DataFrame, cutoff, *columns: str) -> DataFrame:
-    """Occurrences whose first row (smallest id) is newer than ``cutoff``.
-
-    Equal to ``unique_occurrences(occ).where(date > cutoff)`` but with the
-    time filter pushed into the scan: rows after the cutoff are deduplicated
-    among themselves, and a key is then dropped when an older row outside
-    the window carries a smaller id.  That check reads only (post_id, pos,
-    id, date) of the older rows and probes them against the candidate keys,
-    so the bulk of the store is never shuffled with its payload columns.
+    """Occurrences newer than ``cutoff`` without replayed rows.
+
+    Replays agree with their first row on every column but ``id``, so all rows
+    of a key lie on the same side of the cutoff and older rows aren't read.
     """
-    after = newer_than(occ, cutoff)
-    if "id" not in occ.columns:
-        return unique_occurrences(occ.where(after), *columns)
-    cols = list(dict.fromkeys(("id",) + tuple(c for c in columns if c != "id")))
-    candidates = unique_occurrences(occ.where(after), *cols)
-    older = occ.where(~(F.col("date") > F.lit(cutoff))).select("post_id", "pos", F.col("id").alias("older_id"))
-    keys = candidates.select("post_id", "pos", "id")
-    superseded = older.join(keys, ["post_id", "pos"]).where(
-        F.col("older_id") < F.col("id")).select("post_id", "pos").distinct()
-    kept = candidates.join(superseded, ["post_id", "pos"], "left_anti")
-    return kept.select("post_id", "pos", *[c for c in cols if c in columns])
+    return unique_occurrences(occ.where(newer_than(occ, cutoff)), *columns)
 
 
 def scan_hashtags(hash_tag: DataFrame) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import random
 from collections import Counter
 from datetime import timedelta
 
@@ -58,11 +59,26 @@ def brute(requests, occ):
     return out
 
 
-def test_edge_cutoffs(spark):
-    occ = spark.createDataFrame([(i, p, q, v, ts(d), lang) for i, p, q, v, d, lang in OCC],
+def reports(spark, store, requests):
+    occ = spark.createDataFrame([(i, p, q, v, ts(d), lang) for i, p, q, v, d, lang in store],
                                 schemas.HASH_TAG)
-    req = spark.createDataFrame([(r, ts(a), o) for r, a, o in REQUESTS], schemas.REPORT_REQUESTS)
-    got = {(r.request_id, r.section, r.rank, r.value, r["count"],
+    req = spark.createDataFrame([(r, ts(a), o) for r, a, o in requests], schemas.REPORT_REQUESTS)
+    return {(r.request_id, r.section, r.rank, r.value, r["count"],
             None if r.share is None else round(r.share, 12))
            for r in request_reports(occ, req).collect()}
-    assert got == brute(REQUESTS, OCC)
+
+
+def test_edge_cutoffs(spark):
+    assert reports(spark, OCC, REQUESTS) == brute(REQUESTS, OCC)
+
+
+def test_many_values_and_cutoffs(spark):
+    rng = random.Random(5)
+
+    def moment():
+        return f"2024-01-{rng.randint(1, 4):02} {rng.randint(0, 3):02}:{rng.randint(0, 2):02}:{rng.randint(0, 59):02}"
+
+    store = [(i, i, 0, f"v{int(rng.expovariate(0.1))}", moment(), rng.choice(["English", "French", None]))
+             for i in range(600)]
+    requests = [(i, moment(), rng.choice([0, 1, 5])) for i in range(83)]
+    assert reports(spark, store, requests) == brute(requests, store)

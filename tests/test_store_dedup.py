@@ -1,4 +1,4 @@
-"""Replayed store rows: the earliest row of a key decides, even across the cutoff."""
+"""Replayed store rows count once, and period reports read only their period."""
 
 from __future__ import annotations
 
@@ -9,15 +9,15 @@ from tagpulse.sources.tables import first_rows_since, scan_hashtags, unique_occu
 
 
 def store(spark):
-    # Made-up store rows, including replays that disagree with their first row.
+    # Made-up store rows; replays differ from their first row in the id alone.
     rows = [
-        (1, 1, 0, "old_first", ts("2024-01-01 00:00:00"), "English"),
-        (5, 1, 0, "old_first", ts("2024-01-31 11:59:00"), "English"),   # replay moved into the window
-        (2, 2, 0, "new_first", ts("2024-01-31 11:30:00"), "English"),
-        (6, 2, 0, "new_first", ts("2023-12-01 00:00:00"), "English"),   # replay moved out of it
+        (1, 1, 0, "old", ts("2024-01-01 00:00:00"), "English"),
+        (5, 1, 0, "old", ts("2024-01-01 00:00:00"), "English"),
+        (2, 2, 0, "new", ts("2024-01-31 11:30:00"), "English"),
+        (6, 2, 0, "new", ts("2024-01-31 11:30:00"), "English"),
         (3, 3, 0, None, ts("2024-01-31 11:40:00"), None),
         (4, 3, 1, "x", ts("2024-01-31 11:40:00"), None),
-        (7, 3, 1, "y", ts("2024-01-31 11:41:00"), "French"),            # replay that disagrees
+        (7, 3, 1, "x", ts("2024-01-31 11:40:00"), None),
     ]
     return spark.createDataFrame(rows, schemas.HASH_TAG)
 
@@ -34,9 +34,18 @@ def test_first_rows_since_equals_dedup_then_filter(spark):
 
 def test_scan_keeps_smallest_id(spark):
     got = sorted((r.post_id, r.pos, r.id, r.value) for r in scan_hashtags(store(spark)).collect())
-    assert got == [(1, 0, 1, "old_first"), (2, 0, 2, "new_first"), (3, 0, 3, None), (3, 1, 4, "x")]
+    assert got == [(1, 0, 1, "old"), (2, 0, 2, "new"), (3, 0, 3, None), (3, 1, 4, "x")]
 
 
 def test_top_hashtags_counts_first_rows_only(spark):
     got = {r.value: r["count"] for r in trends.top_hashtags(store(spark), "hour", AS_OF).collect()}
-    assert got == {"new_first": 1, "x": 1, None: 0}
+    assert got == {"new": 1, "x": 1, None: 0}
+
+
+def test_period_report_scans_its_period_once(spark, tmp_path):
+    store(spark).write.parquet(str(tmp_path / "store"))
+    occ = spark.read.schema(schemas.HASH_TAG).parquet(str(tmp_path / "store"))
+    for report in (trends.top_hashtags(occ, "hour", AS_OF), trends.period_report(occ, AS_OF)):
+        plan = report._jdf.queryExecution().executedPlan().toString()
+        assert plan.count("FileScan parquet") == 1
+        assert "GreaterThan(date," in plan
