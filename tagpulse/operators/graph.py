@@ -3,17 +3,14 @@
 Pairs come from a self-join of (post_id, tag) on post_id, so only tags of the
 same post meet; a post carries a handful of tags.  Two tags share an edge
 when at least two posts carry both.  Clusters are connected components found
-by min-label propagation with pointer jumping.  PageRank solves small
-components exactly (one bounded linear system per task) and runs a power
-iteration over large ones.  Both iterate with joins and aggregations, cut lineage with
-reliable checkpoints, and stop on convergence rather than after a fixed
-number of rounds.
+by min-label propagation with pointer jumping, PageRank by an accelerated
+iteration.  Both iterate with joins and aggregations, cut lineage with reliable
+checkpoints, and stop on convergence rather than after a fixed number of
+rounds.
 """
 
 from __future__ import annotations
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -96,93 +93,39 @@ def clusters(occ: DataFrame) -> DataFrame:
         "value", F.col("label").alias("cluster"), "size")
 
 
-# Components up to this many nodes are solved exactly inside one task (a dense
-# linear system of at most this order); larger ones iterate across the cluster.
-EXACT_NODES = 1000
-
-
-def _solve_component(n_total: int, damping: float):
-    """Exact PageRank of one component: solve (I - d P^T) s = (1 - d) / n."""
-    def solve(pdf: pd.DataFrame) -> pd.DataFrame:
-        nodes = np.unique(pdf["src"].to_numpy(dtype=object))
-        index = {v: i for i, v in enumerate(nodes)}
-        m = len(nodes)
-        w = np.zeros((m, m))
-        np.add.at(w, (pdf["src"].map(index).to_numpy(), pdf["dst"].map(index).to_numpy()),
-                  pdf["weight"].to_numpy(dtype=float))
-        p = w / w.sum(axis=1, keepdims=True)
-        s = np.linalg.solve(np.eye(m) - damping * p.T, np.full(m, (1.0 - damping) / n_total))
-        return pd.DataFrame({"value": nodes, "score": s})
-    return solve
-
-
-def _power_iteration(d: DataFrame, start: DataFrame, n_total: int, damping: float,
-                     tol: float) -> DataFrame:
-    """Distributed PageRank rounds over the directed edges ``d`` from ``start``."""
-    out_w = d.groupBy("src").agg(F.sum("weight").alias("W"))
-    trans = d.join(out_w, "src").select("src", "dst", (F.col("weight") / F.col("W")).alias("p"))
-    trans = trans.persist()
-    nodes = start.select("node").persist()
-    ranks = _cut(start, 0)
-    teleport = (1.0 - damping) / n_total
-    cached: list[DataFrame] = []
-    for i in range(1, MAX_ROUNDS + 1):
-        contrib = trans.join(ranks.withColumnRenamed("node", "src"), "src").groupBy("dst").agg(
-            F.sum(F.col("p") * F.col("score")).alias("s"))
-        new = nodes.join(contrib.withColumnRenamed("dst", "node"), "node", "left").select(
-            "node", (F.lit(teleport) + F.lit(damping) * F.coalesce(F.col("s"), F.lit(0.0)))
-            .alias("score"))
-        new = _cut(new, i)
-        if i % CHECKPOINT_EVERY != 0:
-            cached.append(new)
-            ranks = new
-            continue
-        delta = new.join(ranks.withColumnRenamed("score", "old"), "node").agg(
-            F.sum(F.abs(F.col("score") - F.col("old")))).first()[0]
-        for df in cached:
-            df.unpersist()
-        cached = []
-        ranks = new
-        if delta is None or delta < tol:
-            break
-    else:
-        raise RuntimeError("PageRank did not converge")
-    trans.unpersist()
-    nodes.unpersist()
-    return ranks.select(F.col("node").alias("value"), "score")
-
-
 def pagerank(e: DataFrame, damping: float = DAMPING, tol: float = TOLERANCE) -> DataFrame:
     """PageRank of the weighted undirected graph; scores sum to 1.
 
-    Components are independent: each holds mass m_C / n at the fixed point.
-    Components of at most ``EXACT_NODES`` nodes are solved exactly, one per
-    task; larger ones run distributed power iteration starting from their
-    exact mass spread by weighted degree, the stationary shape without
-    teleport.  Every node has an edge, so no rank mass dangles.
+    An undirected graph's transition matrix has real eigenvalues, so Chebyshev
+    acceleration applies: each round also steps away from the scores of two
+    rounds ago.  With the usual damping the error falls to 0.56 a round instead
+    of 0.85.  Every node has an edge, so no rank mass dangles.
     """
-    d = _directed(e)
-    labels = connected_components(e)
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("m"))
-    node_comp = labels.join(sizes, "label")
-    n_total = node_comp.count()
-    if n_total == 0:
-        return node_comp.select("value", F.lit(0.0).alias("score"))
-    edges = d.join(node_comp.select(F.col("value").alias("src"), "label", "m"), "src")
-    small = edges.where(F.col("m") <= EXACT_NODES).select("label", "src", "dst", "weight")
-    exact = small.groupBy("label").applyInPandas(
-        _solve_component(n_total, damping), "value string, score double")
-    large = edges.where(F.col("m") > EXACT_NODES)
-    degree = large.groupBy("src", "label", "m").agg(F.sum("weight").alias("w"))
-    if degree.limit(1).count() == 0:
-        return exact
-    mass = degree.groupBy("label").agg(F.sum("w").alias("wc"))
-    start = degree.join(mass, "label").select(
-        F.col("src").alias("node"),
-        (F.col("m") / F.lit(float(n_total)) * F.col("w") / F.col("wc")).alias("score"))
-    iterated = _power_iteration(large.select("src", "dst", "weight"), start, n_total,
-                                damping, tol)
-    return exact.unionByName(iterated)
+    d = _directed(_cut(e, 0))
+    total = d.groupBy("src").agg(F.sum("weight").alias("total"))
+    trans = d.join(total, "src").select("src", "dst", (F.col("weight") / F.col("total")).alias("p")).persist()
+    nodes = total.count()
+    if not nodes:
+        return total.select(F.col("src").alias("value"), F.lit(0.0).alias("score"))
+    ranks = total.select(F.col("src").alias("value"), F.lit(1.0 / nodes).alias("score"),
+                         F.lit(0.0).alias("last"))
+    factor, held = 1.0, []
+    for i in range(1, MAX_ROUNDS + 1):
+        flow = trans.join(ranks, trans.src == ranks.value).groupBy("dst").agg(
+            F.sum(F.col("p") * F.col("score")).alias("flow"))
+        step = (1 - damping) / nodes + damping * F.col("flow") - F.col("last")
+        ranks = _cut(flow.join(ranks, flow.dst == ranks.value).select(
+            "value", (factor * step + F.col("last")).alias("score"), F.col("score").alias("last")), i)
+        factor = 1 / (1 - damping ** 2 * factor / (2 if i == 1 else 4))
+        if i % CHECKPOINT_EVERY:
+            held.append(ranks)
+            continue
+        while held:
+            held.pop().unpersist()
+        if ranks.agg(F.sum(F.abs(F.col("score") - F.col("last")))).first()[0] < tol:
+            trans.unpersist()
+            return ranks.select("value", "score")
+    raise RuntimeError("PageRank did not converge")
 
 
 def hashtag_rank(occ: DataFrame) -> DataFrame:
