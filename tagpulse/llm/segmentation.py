@@ -16,8 +16,9 @@ from __future__ import annotations
 
 import os
 import re
+from collections import defaultdict
 from collections.abc import Iterable, Iterator
-from itertools import chain
+from itertools import chain, count
 from typing import NamedTuple
 
 import numpy as np
@@ -48,7 +49,7 @@ class Vocabulary(NamedTuple):
 
 
 class Lattice(NamedTuple):
-    """Edges by the place they leave; each word's places are numbered from its start in ``words``."""
+    """Edges by the place they leave; ``words`` has the place at which each word starts."""
     words: dict[str, int]
     piece: np.ndarray  # -1 where a character is spelt in bytes
     source: np.ndarray
@@ -94,62 +95,75 @@ def _hashes(piece: str) -> Iterator[int]:
 
 
 def build_lattice(words: Iterable[str], vocabulary: Vocabulary) -> Lattice:
-    """The joint lattice of distinct words; common words had better come first."""
+    """The joint lattice of distinct words.
+
+    Places are numbered by the characters left to the end of their word, so
+    those that an edge can reach come before the one it leaves.
+    """
     order = list(words)
     sizes = np.array([len(w) for w in order])
-    chars = np.frombuffer("".join(order).encode("utf-32-le"), "u4")
-    left = (np.repeat(np.cumsum(sizes), sizes) - np.arange(len(chars))).astype("i4")  # to the word's end
-    spelt = np.select([chars < 0x80, chars < 0x800, chars < 0x10000], [1, 2, 3], 4)
-    at, code = np.arange(len(chars), dtype="i4"), np.zeros(len(chars), "u8")
-    sources, lengths, pieces, weights = [], [], [], []
-    plain = np.ones(len(chars), bool)
+    text = np.frombuffer("".join(order).encode("utf-32-le"), "u4")
+    left = (np.repeat(np.cumsum(sizes), sizes) - np.arange(len(text))).astype("i4")
+    home = np.argsort(left.astype("u2") if sizes.max() < 1 << 16 else left, kind="stable").astype("i4")
+    at, place = home, np.empty(len(text), "i4")
+    place[at] = own = np.arange(len(text), dtype="i4")
+    left, chars, code = left[at], text[at], np.zeros(len(text), "u8")
+    sources, targets, pieces = [], [], []
+    plain = np.ones(len(text), bool)
     for n, (known, ids) in sorted(vocabulary.hashes.items()):
-        keep = left[at] >= n
-        at, code = at[keep], code[keep]
-        code = code * BASE + chars[at + n - 1] + np.uint64(1)
+        keep = left[own] >= n
+        at, own, code = at[keep], own[keep], code[keep]
+        code = code * BASE + text[at + n - 1] + np.uint64(1)
         spot = np.minimum(np.searchsorted(known, code), len(known) - 1)
-        keep = known[spot] == code
-        at, code, found = at[keep], code[keep], ids[spot[keep]]
-        hit = found >= 0
-        sources.append(at[hit])
-        lengths.append(np.full(hit.sum(), n, "i4"))
+        keep = np.flatnonzero(known[spot] == code)
+        at, own, code, found = at[keep], own[keep], code[keep], ids[spot[keep]]
+        hit = np.flatnonzero(found >= 0)
+        sources.append(own[hit])
+        targets.append(np.where(left[own[hit]] == n, np.int32(-1), place[(at[hit] + n) % len(place)]))
         pieces.append(found[hit])
-        weights.append(vocabulary.weights[pieces[-1]])
         if n == 1:
             plain[sources[0]] = False
     sources.append(rest := np.flatnonzero(plain).astype("i4"))
-    lengths.append(np.ones(len(rest), "i4"))
+    targets.append(np.where(left[rest] == 1, np.int32(-1), place[(home[rest] + 1) % len(place)]))
     pieces.append(np.full(len(rest), -1, "i4"))
-    weights.append(spelt[rest] * vocabulary.weights.min())
-    source, length, piece, weight = map(np.concatenate, (sources, lengths, pieces, weights))
-    by_left = np.lexsort((source, left[source]))
-    source, length, piece, weight = (x[by_left] for x in (source, length, piece, weight))
-    ends = left[source] == length
-    target = np.where(ends, np.int32(-1), source + length)
-    total = np.zeros(len(chars) + 1)  # log weight of all ways to the word's end; 0 at the end itself
-    steps = np.flatnonzero(np.diff(left[source], prepend=0))
-    for a, b in zip(steps, [*steps[1:], len(source)]):
-        own = source[a:b]
-        begins = np.flatnonzero(np.diff(own, prepend=-1))
-        total[own[begins]] = np.logaddexp.reduceat(weight[a:b] + total[target[a:b]], begins)
-    chance = weight + total[target] - total[source]
+    source = np.concatenate(sources)
     by_source = np.argsort(source, kind="stable")
-    source, target, piece, chance = (x[by_source] for x in (source, target, piece, chance))
-    begins = np.flatnonzero(np.diff(source, prepend=-1))
+    source, target, piece = (x[by_source] for x in (source, np.concatenate(targets), np.concatenate(pieces)))
+    spelt = np.select([chars[rest] < 0x80, chars[rest] < 0x800, chars[rest] < 0x10000], [1, 2, 3], 4)
+    weight = vocabulary.weights[piece]
+    weight[piece < 0] = spelt * vocabulary.weights.min()
+    total = np.zeros(len(text) + 1)  # log weight of all ways to the word's end; 0 at the end itself
+    begins = np.flatnonzero(np.diff(source, prepend=-1))  # each place has an edge
+    levels = np.flatnonzero(np.diff(left, prepend=0))
+    for a, b in zip(levels.tolist(), [*levels[1:].tolist(), len(left)]):
+        first, end = begins[a], begins[b] if b < len(begins) else len(source)
+        total[a:b] = np.logaddexp.reduceat(weight[first:end] + total[target[first:end]], begins[a:b] - first)
+    chance = weight + total[target] - total[source]
     odds = np.exp(chance)
     sums = np.cumsum(odds) - odds
-    under = sums - np.repeat(sums[begins], np.diff([*begins, len(source)]))
-    under[begins] = 0
+    under = sums - sums[begins][source]
     last = np.append(begins[1:], len(source)).astype("i4") - 1
-    return Lattice(dict(zip(order, (np.cumsum(sizes) - sizes).tolist())), piece, source, target, chance,
-                   under.astype("f4"), last, chars)
+    starts = place[np.cumsum(sizes) - sizes].tolist()
+    return Lattice(dict(zip(order, starts)), piece, source, target, chance, under.astype("f4"), last, chars)
+
+
+def _mixed(keys: np.ndarray) -> np.ndarray:
+    """Well-spread 64-bit hashes of 64-bit keys."""
+    keys = (keys ^ keys >> np.uint64(32)) * BASE
+    keys = (keys ^ keys >> np.uint64(29)) * BASE
+    return keys ^ keys >> np.uint64(32)
+
 
+def _uniform(keys: np.ndarray) -> np.ndarray:
+    """Random numbers between 0 and 1, each fixed by its key."""
+    return ((_mixed(keys) >> np.uint64(11)) + 0.5) * 2.0 ** -53
 
-def _walk(lattice: Lattice, places: np.ndarray, rng: np.random.Generator) -> np.ndarray:
-    """A random path from each place to the end of its word, as edges in the order of the text."""
-    owners, edges, owner = [], [], np.arange(len(places))
+
+def _walk(lattice: Lattice, places: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """A random path from each place to the end of its word: edges in order, and their number by place."""
+    owners, edges, owner = [], [], np.arange(len(places), dtype="i4")
     while len(owner):
-        edge, drawn = lattice.last[places], rng.random(len(places), "f4")
+        edge, drawn = lattice.last[places], _uniform(keys).astype("f4")
         high = np.flatnonzero(lattice.under[edge] > drawn)
         while len(high):
             edge[high] -= 1
@@ -157,15 +171,17 @@ def _walk(lattice: Lattice, places: np.ndarray, rng: np.random.Generator) -> np.
         owners.append(owner)
         edges.append(edge)
         places = lattice.target[edge]
-        owner, places = owner[places >= 0], places[places >= 0]
+        on = np.flatnonzero(places >= 0)
+        owner, places, keys = owner[on], places[on], keys[on] + BASE
     if not edges:
-        return np.zeros(0, "i8")
-    return np.concatenate(edges)[np.argsort(np.concatenate(owners), kind="stable")]
+        return np.zeros(0, "i4"), np.zeros(0, "i8")
+    owner = np.concatenate(owners)
+    return np.concatenate(edges)[np.argsort(owner, kind="stable")], np.bincount(owner)
 
 
-def _below(location: np.ndarray, bound: float, rng: np.random.Generator) -> np.ndarray:
-    """Gumbel variables at ``location``, given that none is over ``bound``."""
-    return -np.logaddexp(-bound, np.log(rng.standard_exponential(np.shape(location))) - location)
+def _below(location: np.ndarray, bound: np.ndarray, drawn: np.ndarray) -> np.ndarray:
+    """Gumbel variables at ``location``, given that none is over ``bound``, from uniform ones."""
+    return -np.logaddexp(-bound, np.log(-np.log(drawn)) - location)
 
 
 def _rest(chances: np.ndarray) -> np.ndarray:
@@ -174,53 +190,95 @@ def _rest(chances: np.ndarray) -> np.ndarray:
         return np.log(np.maximum(-np.expm1(np.minimum(chances, 0)), 0))
 
 
-def sample_paths(lattice: Lattice, starts: np.ndarray, k: int, rng: np.random.Generator
-                 ) -> list[tuple[np.ndarray, float, float]]:
-    """Up to ``k`` distinct paths with their log probabilities and log inclusion probabilities."""
-    paths: list[tuple[np.ndarray, np.ndarray]] = []
-    values: list[np.ndarray] = []
-    taken: dict[tuple[int, int], list[int]] = {}
-    path, fixed, best = _walk(lattice, starts, rng), 0, float(rng.gumbel())
-    while True:
-        chances = lattice.chance[path]
-        before = np.cumsum(chances) - chances
-        branch = _below(before + _rest(chances), best, rng)
-        branch[:fixed] = -np.inf
-        paths.append((path, before))
-        values.append(branch)
-        tops = [v.max(initial=-np.inf) for v in values]
-        best = max(tops)
-        if len(paths) == k or best == -np.inf:
-            break
-        i = tops.index(best)
-        t = int(values[i].argmax())
-        path, before = paths[i]
-        used = taken.setdefault((i, t), [int(path[t])])
+class _Search:
+    """The samples drawn from one text so far, and the best value that each leaves behind at every edge."""
+
+    def __init__(self, starts: np.ndarray, best: float):
+        self.starts, self.best = starts, best
+        self.paths: list[np.ndarray] = []
+        self.before: list[np.ndarray] = []
+        self.values: list[np.ndarray] = []
+        self.tops: list[float] = []
+        self.taken: dict[tuple[int, int], list[int]] = {}
+        self.head, self.ahead = np.zeros(0, "i4"), starts
+
+    def add(self, path: np.ndarray, before: np.ndarray, values: np.ndarray) -> None:
+        values[:len(self.head)] = -np.inf
+        self.paths.append(path)
+        self.before.append(before)
+        self.values.append(values)
+        self.tops.append(float(values.max()))
+        self.best = max(self.tops)
+
+    def branch(self, lattice: Lattice, choice: float, drawn: float) -> None:
+        """Leave a known path at the best branch: sets the new path's head and the places ahead."""
+        i = self.tops.index(self.best)
+        path, before, values = self.paths[i], self.before[i], self.values[i]
+        t = int(values.argmax())
+        used = self.taken.setdefault((i, t), [int(path[t])])
         place = lattice.source[path[t]]
         first = lattice.last[place - 1] + 1 if place else 0
-        others = np.setdiff1d(np.arange(first, lattice.last[place] + 1), used)
-        odds = np.exp(lattice.chance[others])
-        edge = int(rng.choice(others, p=odds / odds.sum()))
+        others = [e for e in range(first, lattice.last[place] + 1) if e not in used]
+        odds = np.cumsum(np.exp(lattice.chance[others]))
+        at = min(int(np.searchsorted(odds, choice * odds[-1], "right")), len(others) - 1)
+        edge = others.pop(at)
         used.append(edge)
-        left = odds.sum() - np.exp(lattice.chance[edge]) if len(others) > 1 else 0
-        values[i][t] = _below(before[t] + np.log(left), best, rng) if left > 0 else -np.inf
-        words_begun = int((lattice.target[path[:t]] < 0).sum())
-        onward = lattice.target[edge]
-        ahead = starts[words_begun + 1:]
-        path = np.concatenate([path[:t], [edge], _walk(
-            lattice, ahead if onward < 0 else np.concatenate([[onward], ahead]), rng)])
-        fixed = t + 1
-    out = []
-    for path, before in paths:
-        chance = float(lattice.chance[path].sum())
-        over = chance - best
-        out.append((path, chance, over if over < -30 else float(np.log(-np.expm1(-np.exp(min(over, 50)))))))
-    return out
+        left = float(np.exp(lattice.chance[others]).sum())
+        values[t] = _below(before[t] + np.log(left), self.best, drawn) if left > 0 else -np.inf
+        self.tops[i] = float(values.max())
+        self.head = np.append(path[:t], np.int32(edge))
+        self.ahead = self.starts[np.count_nonzero(lattice.target[self.head] < 0):]
+        if lattice.target[edge] >= 0:
+            self.ahead = np.append(lattice.target[edge], self.ahead[1:])
+
+    def samples(self, lattice: Lattice) -> Iterator[tuple[np.ndarray, float, float]]:
+        for path, before in zip(self.paths, self.before):
+            chance = float(before[-1] + lattice.chance[path[-1]])
+            over = chance - self.best
+            yield path, chance, over if over < -30 else float(np.log(-np.expm1(-np.exp(min(over, 50)))))
+
+
+def sample_paths(lattice: Lattice, texts: list[np.ndarray], k: int, seeds: np.ndarray
+                 ) -> list[list[tuple[np.ndarray, float, float]]]:
+    """For each text up to ``k`` distinct paths with their log probabilities and log inclusion probabilities.
+
+    Texts are given by the places at which their words start; each has at
+    least one.  A text's samples depend on its seed alone.
+    """
+    seeds = _mixed(seeds)
+    searches = [_Search(t, b) for t, b in zip(texts, (-np.log(-np.log(_uniform(seeds)))).tolist())]
+    live = np.arange(len(texts))
+    for turn in range(k):
+        keys = _mixed(seeds[live] + np.uint64(turn + 1))
+        if turn:
+            draws = zip(live, _uniform(keys + np.uint64(1)).tolist(), _uniform(keys + np.uint64(2)).tolist())
+            for i, choice, drawn in draws:
+                searches[i].branch(lattice, choice, drawn)
+        some = [searches[i] for i in live]
+        words = np.array([len(s.ahead) for s in some])
+        number = np.arange(words.sum()) - np.repeat(np.cumsum(words) - words, words)
+        tails, sizes = _walk(lattice, np.concatenate([s.ahead for s in some]),
+                             _mixed(np.repeat(keys, words) + number.astype("u8") * BASE))
+        ends = np.concatenate([[0], np.cumsum(sizes)])[np.cumsum(words)].tolist()
+        paths = [np.append(s.head, tails[a:b]) for s, a, b in zip(some, [0, *ends], ends)]
+        sizes = np.array([len(p) for p in paths])
+        begins, text = np.cumsum(sizes) - sizes, np.repeat(np.arange(len(paths)), sizes)
+        chances = lattice.chance[np.concatenate(paths)]
+        before = np.cumsum(chances) - chances
+        before -= before[begins][text]
+        drawn = _uniform(~keys[text] + (np.arange(len(text)) - begins[text]).astype("u8") * BASE)
+        values = _below(before + _rest(chances), np.array([s.best for s in some])[text], drawn)
+        for search, path, a, b in zip(some, paths, begins.tolist(), np.cumsum(sizes).tolist()):
+            search.add(path, before[a:b], values[a:b])
+        live = live[[s.best > -np.inf for s in some]]
+        if not len(live):
+            break
+    return [list(s.samples(lattice)) for s in searches]
 
 
 def _ids(lattice: Lattice, path: np.ndarray, vocabulary: Vocabulary) -> np.ndarray:
     """Piece ids along a path; a character without a piece becomes its bytes' ids."""
-    ids = lattice.piece[path].astype("i4")
+    ids = lattice.piece[path]
     odd = np.flatnonzero(ids < 0)
     if not len(odd):
         return ids
@@ -247,14 +305,18 @@ def segment(texts: list[str], seeds: list[int], k: int, vocabulary: Vocabulary
             size += len(texts[stop])
             stop += 1
         split = [WORDS.findall(" " + t) if t else [] for t in texts[start:stop]]
-        lattice = build_lattice(dict.fromkeys(chain(*split)), vocabulary) if any(split) else None
-        for words, seed, text in zip(split, seeds[start:stop], texts[start:stop]):
-            found = [(np.zeros(0, "i4"), 0.0, 0.0)]
-            if words:
-                starts = np.fromiter(map(lattice.words.__getitem__, words), "i4", len(words))
-                found = [(_ids(lattice, path, vocabulary), *chances) for path, *chances in sample_paths(
-                    lattice, starts, k, np.random.default_rng(seed % 2 ** 64))]
-            yield [(ids, *chances, spell(ids, vocabulary.texts) == text) for ids, *chances in found]
+        found = iter(())
+        if filled := [i for i, words in enumerate(split) if words]:
+            numbers = defaultdict(count().__next__)
+            words = [np.fromiter(map(numbers.__getitem__, split[i]), "i4", len(split[i])) for i in filled]
+            lattice = build_lattice(numbers, vocabulary)
+            places = np.fromiter(lattice.words.values(), "i4", len(numbers))
+            found = iter(sample_paths(lattice, [places[w] for w in words], k, np.array(
+                [seeds[start + i] % 2 ** 64 for i in filled], "u8")))
+        for text, held in zip(texts[start:stop], split):
+            samples = [(_ids(lattice, path, vocabulary), *chances) for path, *chances in next(found)
+                       ] if held else [(np.zeros(0, "i4"), 0.0, 0.0)]
+            yield [(ids, *chances, spell(ids, vocabulary.texts) == text) for ids, *chances in samples]
         start = stop
 
 

@@ -43,8 +43,7 @@ def test_samples_follow_the_distribution_without_replacement(vocabulary):
     lattice = build_lattice(set(words), vocabulary)
     starts = np.array([lattice.words[w] for w in words])
     first, pairs, weighed = Counter(), Counter(), Counter()
-    for seed in range(runs):
-        found = sample_paths(lattice, starts, k, np.random.default_rng(seed))
+    for found in sample_paths(lattice, [starts] * runs, k, np.arange(runs, dtype="u8")):
         paths = [tuple(lattice.piece[p].tolist()) for p, _, _ in found]
         assert len(set(paths)) == k
         for path, (_, chance, inclusion) in zip(paths, found):
@@ -64,7 +63,7 @@ def test_samples_follow_the_distribution_without_replacement(vocabulary):
 def test_all_segmentations_of_a_small_text(vocabulary):
     exact = enumerate_paths(" it", vocabulary)
     lattice = build_lattice({" it"}, vocabulary)
-    found = sample_paths(lattice, np.array([0]), 50, np.random.default_rng(1))
+    found, = sample_paths(lattice, [np.array([lattice.words[" it"]])], 50, np.array([1], "u8"))
     assert {tuple(lattice.piece[p].tolist()) for p, _, _ in found} == set(exact)
     assert all(i == pytest.approx(0, abs=1e-9) for _, _, i in found)
 
