@@ -66,7 +66,10 @@ def train(labelled: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def predict(posts: DataFrame, model: DataFrame, codes: DataFrame) -> DataFrame:
-    """Most likely code per post with its posterior among the scored codes."""
+    """Most likely code per post with its posterior among the scored codes.
+
+    A text without a known trigram gets the most common code, with its share.
+    """
     grams = trigrams(posts)
     size = grams.groupBy("post_id").agg(F.sum("n").alias("len"))
     seen = grams.join(model, "gram").groupBy("post_id", "code").agg(
@@ -80,8 +83,10 @@ def predict(posts: DataFrame, model: DataFrame, codes: DataFrame) -> DataFrame:
         "p", F.col("p") / F.sum("p").over(w))
     best = probs.groupBy("post_id").agg(
         F.max_by(F.struct("code", "p"), F.struct("p", "code")).alias("b"))
-    return best.select("post_id", F.col("b.code").alias("guessed_lang"),
-                       F.col("b.p").alias("probability"))
+    common = codes.orderBy(F.col("prior").desc(), "code").select("code", F.exp("prior")).first() or (None, None)
+    return posts.where(F.col("text").isNotNull()).select("post_id").join(best, "post_id", "left").select(
+        "post_id", F.coalesce("b.code", F.lit(common[0]).cast("string")).alias("guessed_lang"),
+        F.coalesce("b.p", F.lit(common[1]).cast("double")).alias("probability"))
 
 
 def labelled_posts(posts: DataFrame, names: DataFrame) -> DataFrame:

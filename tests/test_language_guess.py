@@ -24,11 +24,11 @@ def test_held_out_accuracy(spark, sf001):
 
 
 def test_guesses_cover_missing_codes(spark):
-    # Made-up posts in two languages, and three without a usable code.
+    # Made-up posts in two languages, and others without a usable code.
     rows = [(1, "en", "the cat sat on the mat"), (2, "en", "the dog sat on the log"),
             (3, "fr", "le chat est sur le tapis"), (4, "fr", "le chien est sur le lit"),
             (5, None, "the cat sat on the log"), (6, "und", "le chat est sur le lit"),
-            (7, "", "the dog on the mat"), (8, None, None)]
+            (7, "", "the dog on the mat"), (8, None, None), (9, None, "漢字漢字")]
     posts = spark.createDataFrame(
         [(i, None, t, lang, None, None, None, 1, None) for i, lang, t in rows],
         "post_id long, created_at timestamp, text string, lang string, "
@@ -36,4 +36,4 @@ def test_guesses_cover_missing_codes(spark):
         "geo struct<latitude:double,longitude:double>, user_id long, received_at timestamp")
     names = spark.createDataFrame([("en", "English"), ("fr", "French")], "code string, name string")
     got = {r.post_id: r.guessed_lang for r in lg.guess_missing_language(posts, names).collect()}
-    assert got == {5: "en", 6: "fr", 7: "en"}
+    assert got == {5: "en", 6: "fr", 7: "en", 9: "en"}
