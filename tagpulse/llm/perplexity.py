@@ -3,41 +3,33 @@
 N-grams are the last ``ORDER`` bytes up to a position, packed into an integer
 under the number of the text's language.  Spark counts them over the whole
 corpus and derives each shorter order from the distinct extensions of the next
-longer one.  The finished model is a pair of sorted arrays per order:
-probabilities by n-gram, and the share left for shorter orders by context.
+longer one.  The finished model is a
+table of log probabilities by n-gram and holds every n-gram of the corpus.
 
-N-grams rarer than one in ``MOST_GRAMS`` positions fall back to shorter ones.
-So no array has more than ``MOST_GRAMS`` entries, however large the corpus,
-and the model can be broadcast.
+Documents are scored against one part of the table at a time, and the parts'
+sums are added up for each document.  A part has about ``PART_GRAMS`` n-grams,
+so the model may grow with the corpus without having to fit into memory.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from typing import NamedTuple
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tagpulse.llm.tables import stored
+from tagpulse.llm.tables import ROW_KEY, stored
 
 ORDER = 5
-MOST_GRAMS = 1 << 21
+PART_GRAMS = 1 << 22
 BLOCK_BYTES = 4_000_000
 #: Upper-case letters count as lower-case ones, digits as 0, control characters as spaces.
 FOLDED = bytes(ord("0") if 48 <= c < 58 else 32 if c < 32 else c for c in bytes(range(256)).lower())
 
 
-class Level(NamedTuple):
-    """Sorted keys with their values: n-grams with log probabilities, contexts with log shares."""
-    grams: np.ndarray
-    chances: np.ndarray
-    contexts: np.ndarray
-    shares: np.ndarray
-
-
 def _grams(texts: list[bytes], langs: list[int]) -> tuple[np.ndarray, np.ndarray]:
     """Packed n-grams that end at each byte of the texts, and the number of the text of each."""
     pad = bytes(ORDER - 1)
@@ -95,72 +87,67 @@ def _context(gram: Column, order: int) -> Column:
     return gram.bitwiseAND(F.lit(-1 << 8 * ORDER)).bitwiseOR(bytes_)
 
 
-def _arrays(df: DataFrame, key: str, value: str) -> tuple[np.ndarray, np.ndarray]:
-    """A bounded table as arrays sorted by key."""
-    table = df.select(key, value).toArrow()
-    keys, values = (table.column(i).to_numpy() for i in range(2))
-    order = np.argsort(keys)
-    return keys[order], values[order].astype("f4")
-
-
-def train(docs: DataFrame) -> list[Level]:
-    """The model of rows (text, lang number), from the shortest order to the longest."""
+def train(docs: DataFrame) -> DataFrame:
+    """Log probability ``chance`` of each ``gram``'s last byte, from rows (text, lang number)."""
     counts = docs.mapInArrow(_count, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n"))
-    orders = [stored(counts.withColumn("seen", F.col("n")), "grams")]
+    orders = [stored(counts, "grams")]
     for order in range(ORDER - 1, 0, -1):
         orders.append(stored(orders[-1].groupBy(_suffix(F.col("gram"), order).alias("gram")).agg(
-            F.count(F.lit(1)).alias("n"), F.sum("seen").alias("seen")), "grams"))
-    least = (orders[0].agg(F.sum("n")).first()[0] or 0) / MOST_GRAMS
-    levels, shorter = [], None
+            F.count(F.lit(1)).alias("n")), "grams"))
+    shorter = None
     for order, grams in enumerate(reversed(orders), 1):
         of_count = grams.where("n <= 4").groupBy("n").count().collect()
         cut = discounts(*(dict(map(tuple, of_count)).get(i, 0) for i in range(1, 5)))
         off = F.when(F.col("n") == 1, cut[0]).when(F.col("n") == 2, cut[1]).otherwise(cut[2])
         grams = grams.withColumns({"context": _context(F.col("gram"), order), "off": off})
-        contexts = stored(grams.groupBy("context").agg(
-            F.sum("n").alias("total"), (F.sum("off") / F.sum("n")).alias("share"),
-            F.sum("seen").alias("uses")), "contexts")
+        contexts = grams.groupBy("context").agg(
+            F.sum("n").alias("total"), (F.sum("off") / F.sum("n")).alias("share"))
         found = grams.join(contexts, "context").withColumn("below", _suffix(F.col("gram"), order - 1))
         lower = F.lit(1 / 256)
         if shorter is not None:
             found = found.join(shorter, "below")
             lower = F.col("lower")
         chance = (F.col("n") - F.col("off")) / F.col("total") + F.col("share") * lower
-        found = stored(found.select("gram", "seen", chance.alias("chance")), "chances")
+        found = stored(found.select("gram", chance.alias("chance")), "chances")
         shorter = found.select(F.col("gram").alias("below"), F.col("chance").alias("lower"))
-        levels.append(Level(
-            *_arrays(found.where(F.col("seen") >= least).withColumn("chance", F.log("chance")),
-                     "gram", "chance"),
-            *_arrays(contexts.where(F.col("uses") >= least).withColumn("share", F.log("share")),
-                     "context", "share")))
-    return levels
-
-
-def _look_up(keys: np.ndarray, values: np.ndarray, wanted: np.ndarray):
-    if not len(keys):
-        return np.zeros(len(wanted), bool), np.zeros(len(wanted))
-    at = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
-    return keys[at] == wanted, values[at]
-
-
-def log_chances(levels: list[Level], grams: np.ndarray, order: int = ORDER) -> np.ndarray:
-    """Log probability of each n-gram's last byte after the bytes before it."""
-    if order == 0:
-        return np.full(len(grams), -np.log(256))
-    level, langs, low = levels[order - 1], grams & (-1 << 8 * ORDER), (1 << 8 * order) - 1
-    known, out = _look_up(level.grams, level.chances, grams if order == ORDER else langs | grams & low)
-    out = out.astype("f8")
-    if len(rest := np.flatnonzero(~known)):
-        held, share = _look_up(level.contexts, level.shares,
-                               (langs | (grams & low) >> 8)[rest])
-        out[rest] = np.where(held, share, 0) + log_chances(levels, grams[rest], order - 1)
-    return out
-
-
-def surprise(levels: list[Level], texts: list[str | None], langs: list[int]) -> np.ndarray:
-    """Mean negative log probability per byte, the perplexity's logarithm; 0 for empty texts."""
+    return found.select("gram", F.log("chance").cast("float").alias("chance"))
+
+
+def part_sums(grams: np.ndarray, chances: np.ndarray, texts: list[str | None],
+              langs: list[int]) -> np.ndarray:
+    """Each text's sum of log probabilities over its n-grams among the sorted ``grams``."""
     out = [np.zeros(0)]
-    for grams, text, n in blocks(texts, langs):
-        sums = np.bincount(text, -log_chances(levels, grams), n)
-        out.append(sums / np.maximum(np.bincount(text, minlength=n), 1))
+    for keys, text, n in blocks(texts, langs):
+        at = np.minimum(np.searchsorted(grams, keys), len(grams) - 1)
+        out.append(np.bincount(text, np.where(grams[at] == keys, chances[at], 0), n))
     return np.concatenate(out)
+
+
+def surprise(rows: DataFrame, model: DataFrame) -> DataFrame:
+    """(row key, surprise) of rows (row key, text, lang number) that the model was trained on.
+
+    Surprise is the mean negative log probability per byte, the perplexity's
+    logarithm; 0 for empty texts.
+    """
+    parts = -(-model.count() // PART_GRAMS)
+    sums = [rows.select(ROW_KEY, F.lit(0.0).alias("sum"))] if not parts else []
+    for part in range(parts):
+        table = model.where(F.pmod(F.xxhash64("gram"), F.lit(parts)) == part).toArrow()
+        grams, chances = (table.column(i).to_numpy() for i in range(2))
+        order = np.argsort(grams)
+        if not len(order):
+            continue
+        held = rows.sparkSession.sparkContext.broadcast((grams[order], chances[order]))
+
+        @F.pandas_udf("double")
+        def add(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.Series]:
+            for texts, langs in batches:
+                yield pd.Series(part_sums(*held.value, texts.tolist(), langs.tolist()))
+
+        sums.append(stored(rows.select(ROW_KEY, (-add("text", "lang") / F.greatest(
+            F.octet_length("text"), F.lit(1))).alias("sum")), "surprise"))
+        held.destroy()
+    total = sums[0]
+    for more in sums[1:]:
+        total = total.unionByName(more)
+    return total.groupBy(ROW_KEY).agg(F.coalesce(F.sum("sum"), F.lit(0.0)).alias("surprise"))

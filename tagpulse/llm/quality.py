@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tagpulse.llm.perplexity import surprise, train
-from tagpulse.llm.tables import documents, stored
+from tagpulse.llm.tables import ROW_KEY, documents, stored
 
 SYMBOLS = "#*$%&|<>"
 LEAST_WORDS = 50
@@ -58,27 +58,28 @@ def with_quality(docs: DataFrame, text: str = "text", lang: str = "lang") -> Dat
     number = sum((F.when(F.col(lang) == name, i).otherwise(0) for i, name in enumerate(common, 1)),
                  F.lit(0)) if common else F.lit(0)
     number = F.coalesce(number, F.lit(0)).cast("long")
-    model = docs.sparkSession.sparkContext.broadcast(
-        train(docs.select(F.col(text).alias("text"), number.alias("lang"))))
 
-    @F.pandas_udf("struct<" + ",".join(f"{c}:long" for c in STATS) + ",surprise:double>")
-    def measure(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.DataFrame]:
-        for texts, langs in batches:
-            out = pd.DataFrame([word_statistics(t) for t in texts], columns=STATS, dtype="int64")
-            yield out.assign(surprise=surprise(model.value, texts.tolist(), langs.tolist()))
+    @F.pandas_udf("struct<" + ",".join(f"{c}:long" for c in STATS) + ">")
+    def measure(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        for texts in batches:
+            yield pd.DataFrame([word_statistics(t) for t in texts], columns=STATS, dtype="int64")
 
     found = F.col("__found")
     failed = (found["n_words"] < LEAST_WORDS) | (100 * found["n_repeat_words"] > 50 * found["n_words"])
-    rows = stored(docs.withColumns({"__lang": number, "__found": measure(F.col(text), number)})
+    rows = stored(docs.withColumns({ROW_KEY: F.monotonically_increasing_id(), "__lang": number,
+                                    "__found": measure(F.col(text))})
                   .withColumn("__failed", failed), "quality")
+    texts = rows.select(ROW_KEY, F.col(text).alias("text"), F.col("__lang").alias("lang"))
+    rows = rows.join(surprise(texts, train(texts.select("text", "lang"))).withColumnRenamed(
+        "surprise", "__surprise"), ROW_KEY)
     bands = rows.where("not __failed").groupBy("__lang").agg(F.percentile_approx(
-        "__found.surprise", [0.25, 0.5, 0.75], 10_000).alias("q")).collect()
+        "__surprise", [0.25, 0.5, 0.75], 10_000).alias("q")).collect()
     inside = F.lit(False)
     for number_, (low, middle, high) in bands:
         width = BAND * (high - low) + 1e-6
-        inside = inside | ((F.col("__lang") == number_) & found["surprise"].between(
+        inside = inside | ((F.col("__lang") == number_) & F.col("__surprise").between(
             middle - width, middle + width))
-    verdict = F.struct(*(found[c].alias(c) for c in [*STATS, "surprise"]),
+    verdict = F.struct(*(found[c].alias(c) for c in STATS), F.col("__surprise").alias("surprise"),
                        F.col("__failed").alias("base_failed"),
                        (~F.col("__failed") & inside).alias("kept"))
     return rows.select(*(c for c in docs.columns if c != "quality"), verdict.alias("quality"))

@@ -7,8 +7,10 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tagpulse.llm.perplexity import ORDER, discounts, log_chances, surprise, train
+from tagpulse.llm import perplexity
+from tagpulse.llm.perplexity import ORDER, discounts, surprise, train
 from tagpulse.llm.quality import good_documents, with_quality, word_statistics
+from tagpulse.llm.tables import ROW_KEY
 
 
 def plain_statistics(text):
@@ -55,16 +57,40 @@ def test_model_matches_its_definition(spark):
     texts = ["".join(rng.choices("abcde  ", (9, 5, 3, 2, 1, 4, 4), k=80)) for _ in range(40)]
     docs = spark.createDataFrame([(t, 1) for t in texts] + [("zzzz", 2), (None, 1)],
                                  "text string, lang long")
-    levels = train(docs)
-    for history in (b"abca", b"bbbb", b"qqqq", b"\0\0\0\0", b"qa b"):
-        expected = plain_chance(history, [t.encode() for t in texts])
-        keys = np.array([int.from_bytes(b"\1" + history + bytes([c])) for c in range(256)])
-        got = np.exp(log_chances(levels, keys))
+    got = {r.gram: np.exp(r.chance) for r in train(docs).where(F.shiftright("gram", 8 * ORDER) == 1).collect()}
+    raw = [t.encode() for t in texts]
+    padded = [bytes(ORDER - 1) + t for t in raw]
+    grams = {t[i:i + ORDER] for t in padded for i in range(len(t) - ORDER + 1)}
+    assert got.keys() == {int.from_bytes(b"\1" + g) for g in grams}
+    for history in sorted({g[:-1] for g in grams})[::15]:
+        expected = plain_chance(history, raw)
         assert sum(expected.values()) == pytest.approx(1)
-        # Orders below the longest share one set of discounts among languages.
-        assert got == pytest.approx([expected[c] for c in range(256)], rel=0.05, abs=1e-4)
-        assert got.sum() == pytest.approx(1, abs=1e-3)
-    assert surprise(levels, ["abab", "", None], [1, 1, 1])[1:].tolist() == [0, 0]
+        for g in grams:
+            if g[:-1] == history:
+                # Orders below the longest share one set of discounts among languages.
+                assert got[int.from_bytes(b"\1" + g)] == pytest.approx(expected[g[-1]], rel=0.05, abs=1e-4)
+
+
+def test_surprise_adds_up_over_parts(spark, monkeypatch):
+    texts = ["abab cab", "", None, "é abba", "abab cab", "zz"]
+    rows = spark.createDataFrame([(i, t, 1 + i % 2) for i, t in enumerate(texts)],
+                                 f"{ROW_KEY} long, text string, lang long")
+    model = train(rows.select("text", "lang"))
+    chances = {r.gram: r.chance for r in model.collect()}
+    for size in (1 << 22, 7):
+        monkeypatch.setattr(perplexity, "PART_GRAMS", size)
+        got = {r[ROW_KEY]: r.surprise for r in surprise(rows, model).collect()}
+        for i, text in enumerate(texts):
+            raw = bytes(ORDER - 1) + (text or "").encode()
+            found = [chances[int.from_bytes(bytes([1 + i % 2]) + raw[j:j + ORDER])]
+                     for j in range(len(raw) - ORDER + 1)]
+            assert got[i] == pytest.approx(-sum(found) / max(1, len(found)), abs=1e-6)
+
+
+def test_rare_ngrams_stay_in_a_large_model(spark):
+    docs = spark.createDataFrame([("ab" * 2_200_000, 1), ("quartz", 1)], "text string, lang long")
+    grams = {r.gram for r in train(docs).collect()}
+    assert {int.from_bytes(b"\1" + g) for g in (b"quart", b"uartz")} <= grams
 
 
 def test_verdicts(spark):
