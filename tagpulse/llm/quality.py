@@ -20,7 +20,10 @@ from tagpulse.llm.tables import ROW_KEY, documents, stored
 
 SYMBOLS = "#*$%&|<>"
 LEAST_WORDS = 50
-BAND = 20.0
+#: Widths of a band below and above the median.  Copies of a document make each other less
+#: surprising, so the lower width is large: one of them must stay.  The upper width is fitted on
+#: 3,534 labelled documents: the narrowest, in quarters, to reject at most one in 1,000 good ones.
+BELOW, ABOVE = 20.0, 2.75
 #: Languages with a smaller share of the documents are judged together.
 LEAST_SHARE = 0.001
 STATS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
@@ -76,9 +79,9 @@ def with_quality(docs: DataFrame, text: str = "text", lang: str = "lang") -> Dat
         "__surprise", [0.25, 0.5, 0.75], 10_000).alias("q")).collect()
     inside = F.lit(False)
     for number_, (low, middle, high) in bands:
-        width = BAND * (high - low) + 1e-6
+        width = high - low
         inside = inside | ((F.col("__lang") == number_) & F.col("__surprise").between(
-            middle - width, middle + width))
+            middle - BELOW * width - 1e-6, middle + ABOVE * width + 1e-6))
     verdict = F.struct(*(found[c].alias(c) for c in STATS), F.col("__surprise").alias("surprise"),
                        F.col("__failed").alias("base_failed"),
                        (~F.col("__failed") & inside).alias("kept"))

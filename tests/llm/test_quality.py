@@ -110,3 +110,15 @@ def test_verdicts(spark):
     kept = good_documents(spark, docs, "")
     assert kept.columns == docs.columns and kept.count() == 151
     assert with_quality(docs.limit(0)).count() == 0
+
+
+def test_junk_in_the_script_of_the_corpus_is_rejected(spark):
+    rng = random.Random(11)
+    text = lambda weights: " ".join("".join(rng.choices("abcd", weights, k=rng.randrange(2, 8)))
+                                    for _ in range(120))
+    # Junk made up for the test: the corpus's letters, but all equally frequent.
+    docs = spark.createDataFrame([(i, text((4, 3, 2, 1)), "en") for i in range(400)]
+                                 + [(900, text((1, 1, 1, 1)), "en")], "doc_id long, text string, lang string")
+    got = {r.doc_id: r.quality for r in with_quality(docs).collect()}
+    assert not got[900].kept and not got[900].base_failed
+    assert sum(got[i].kept for i in range(400)) >= 398
