@@ -5,8 +5,8 @@ shingles' hashes have it.  Two fingerprints of eight bytes that differ in at
 most ``distance`` bits agree in at least ``8 - distance`` byte positions.  The
 inverted index therefore lists fingerprints under several byte positions at
 once: the position sets are chosen so that any pair with enough equal bytes
-meets in at least one list.  Pairs from the lists are kept when their tally of
-equal bytes reaches the guaranteed minimum, then verified bit by bit.
+meets in at least one list.  Pairs from the lists thus have the guaranteed
+minimum of equal bytes without a tally, and are verified bit by bit.
 
 Equal fingerprints collapse to one node before anything is joined.
 """
