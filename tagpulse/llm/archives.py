@@ -89,7 +89,9 @@ def arc_records(archives: DataFrame) -> DataFrame:
 
 
 def _identifier(archive: Column, offset: Column) -> Column:
-    return F.concat(F.lit("<urn:arc:"), archive, F.lit(":"), offset, F.lit(">"))
+    """A record's identifier; a dash stands for a missing archive number."""
+    number = F.coalesce(archive.cast("string"), F.lit("-"))
+    return F.concat(F.lit("<urn:arc:"), number, F.lit(":"), offset, F.lit(">"))
 
 
 def _warc_text(revisit: Column) -> Column:
@@ -145,7 +147,7 @@ def parse_warc(content: bytes) -> Iterator[tuple[dict[str, str], bytes]]:
 
 
 def _entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    place = lambda urn: [int(x) for x in urn.strip("<>").split(":")[2:]]
+    place = lambda urn: [None if x == "-" else int(x) for x in urn.strip("<>").split(":")[2:]]
     for batch in batches:
         for packed in batch.column(0):
             rows = []
