@@ -300,7 +300,7 @@ def request_cutoffs(requests: DataFrame) -> DataFrame:
     return requests.where(opt.isNotNull()).select("request_id", cut.alias("cutoff"))
 
 
-def _minutes(occ: DataFrame, cutoffs: DataFrame) -> DataFrame:
+def numbered_minutes(occ: DataFrame, cutoffs: DataFrame) -> DataFrame:
     """Per minute of either table, its sorted ``cutoffs`` and how many are ``earlier``.
 
     Sums run within each day; only the days' totals are summed in one task.
@@ -323,7 +323,7 @@ def _minutes(occ: DataFrame, cutoffs: DataFrame) -> DataFrame:
         "minute", "cutoffs", (F.col("in_day") + F.col("in_days")).alias("earlier"))
 
 
-def _blocks(low: Column, high: Column) -> Column:
+def aligned_blocks(low: Column, high: Column) -> Column:
     """The aligned power-of-two blocks (level, block) that make up the range [low, high)."""
     def at(level: Column) -> Column:
         first = -F.call_function("shiftright", -low, level)  # rounded up
@@ -347,7 +347,7 @@ def request_reports(occ: DataFrame, requests: DataFrame, k: int = 10) -> DataFra
     """
     cuts = request_cutoffs(requests).where("cutoff is not null").distinct()
     rows = unique_occurrences(occ, "date", "value", "language")
-    minutes = _minutes(occ, cuts)
+    minutes = numbered_minutes(occ, cuts)
     # The number of cutoffs before an occurrence is the end of the range that counts it.
     placed = rows.withColumn("minute", F.date_trunc("minute", "date")).join(minutes, "minute")
     upto = F.col("earlier") + F.size(F.filter("cutoffs", lambda c: c < F.col("date")))
@@ -358,7 +358,7 @@ def request_reports(occ: DataFrame, requests: DataFrame, k: int = 10) -> DataFra
     later = Window.partitionBy("section", "value").orderBy(F.col("high").desc())
     ranges = counted.select("section", "value", "high", F.lead("high", 1, 0).over(later).alias("low"),
                             F.sum("n").over(later).alias("count"))
-    blocks = ranges.select("section", "value", "count", F.inline(_blocks(F.col("low"), F.col("high"))))
+    blocks = ranges.select("section", "value", "count", F.inline(aligned_blocks(F.col("low"), F.col("high"))))
     best = top_k_per_group(blocks, ["section", "level", "block"], _by_count(), k).drop("rank")
 
     numbered = minutes.select("earlier", F.posexplode("cutoffs").alias("at", "cutoff")).select(

@@ -171,7 +171,7 @@ def feed_message_kinds(spark: SparkSession, root: str) -> DataFrame:
 
 
 # DuckDB statements stating what the ingest jobs write, over the sample tables.
-_ACCEPTED_NAMED = """
+INGESTED_ROWS_SQL = """
 WITH p AS (SELECT * FROM posts QUALIFY row_number() OVER (PARTITION BY post_id ORDER BY received_at) = 1),
 a AS (SELECT p.*, coalesce(n.name, lower(p.lang)) AS language
       FROM p LEFT JOIN language_names n ON n.code = lower(p.lang)
@@ -181,20 +181,20 @@ occ AS (SELECT post_id, CAST(i - 1 AS INTEGER) AS pos, hashtag_entities[i].text
         FROM a, range(1, len(hashtag_entities) + 1) r(i))
 """
 
-INGESTED_OCCURRENCES_SQL = _ACCEPTED_NAMED + "SELECT * FROM occ"
+INGESTED_OCCURRENCES_SQL = INGESTED_ROWS_SQL + "SELECT * FROM occ"
 
-INGESTED_POST_RECORDS_SQL = _ACCEPTED_NAMED + """
+INGESTED_POST_RECORDS_SQL = INGESTED_ROWS_SQL + """
 SELECT post_id, created_at AS create_date,
        coalesce(array_to_string(list_transform(hashtag_entities, lambda e: e.text), ', '), '') AS hash_tags,
        language, place.country AS country
 FROM a
 """
 
-BACKFILL_DAY_SQL = _ACCEPTED_NAMED + """
+BACKFILL_DAY_SQL = INGESTED_ROWS_SQL + """
 SELECT * FROM occ WHERE CAST(date AS DATE) = DATE '2024-01-30'
 """
 
-MERGE_LANDED_POSTS_SQL = _ACCEPTED_NAMED + """
+MERGE_LANDED_POSTS_SQL = INGESTED_ROWS_SQL + """
 , store AS (SELECT post_id, pos, value, date, language FROM hash_tag
             QUALIFY row_number() OVER (PARTITION BY post_id, pos ORDER BY id) = 1)
 SELECT * FROM store
@@ -206,7 +206,7 @@ COMPACTED_STORE_SQL = """
 SELECT id, post_id, pos, value, date, language, CAST(date AS DATE) AS day FROM hash_tag
 """
 
-INGEST_THEN_REPORT_SQL = _ACCEPTED_NAMED + """
+INGEST_THEN_REPORT_SQL = INGESTED_ROWS_SQL + """
 , g AS (
   SELECT 'hashtag' AS section, value, count(value) AS count FROM occ
   WHERE date > TIMESTAMPTZ '2024-01-31 00:00:00+00' - INTERVAL 1 HOUR GROUP BY value

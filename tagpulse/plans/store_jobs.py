@@ -6,7 +6,7 @@ from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tagpulse.operators import filters, graph, sketches, trends
+from tagpulse.operators import filters, graph, latency, sketches, trends
 from tagpulse.plans.clock import REPORT_AS_OF
 from tagpulse.sources import tables
 
@@ -106,3 +106,10 @@ def hashtag_clusters(spark: SparkSession, root: str) -> DataFrame:
 def hashtag_rank(spark: SparkSession, root: str) -> DataFrame:
     """PageRank of hashtags in the repeated co-occurrence graph."""
     return graph.hashtag_rank(tables.read_hash_tag(spark, root))
+
+
+def report_request_latency(spark: SparkSession, root: str) -> DataFrame:
+    """What each stored report request covered, and how late its newest occurrence was stored."""
+    return latency.request_latency(
+        tables.read_report_requests(spark, root), tables.read_hash_tag(spark, root),
+        tables.read_table(spark, root, "store_batches"))

@@ -78,6 +78,13 @@ REPORT_REQUESTS = T.StructType([
     T.StructField("period_option", T.IntegerType()),
 ])
 
+STORE_BATCHES = T.StructType([
+    T.StructField("batch_id", T.LongType()),
+    T.StructField("committed_at", T.TimestampType()),
+    T.StructField("first_id", T.LongType()),
+    T.StructField("last_id", T.LongType()),
+])
+
 TABLES = {
     "posts": POSTS,
     "hash_tag": HASH_TAG,
@@ -86,4 +93,5 @@ TABLES = {
     "language_names": LANGUAGE_NAMES,
     "search_requests": SEARCH_REQUESTS,
     "report_requests": REPORT_REQUESTS,
+    "store_batches": STORE_BATCHES,
 }

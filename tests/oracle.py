@@ -10,7 +10,7 @@ import duckdb
 import pandas as pd
 
 TABLE_NAMES = ("posts", "hash_tag", "post_payloads", "trend_locations", "language_names",
-               "search_requests", "report_requests")
+               "search_requests", "report_requests", "store_batches")
 
 
 def duck(root: str) -> duckdb.DuckDBPyConnection:
