@@ -1,10 +1,9 @@
 """Batch ingest and maintenance of the occurrence store.
 
 ``batch_ingest`` applies the same gate and flattening as the ingest stream to
-a whole posts table.  ``backfill_day`` rebuilds one day's partition,
-``merge_landed_posts`` upserts new posts on natural keys into a versioned
-store, and ``compact_store`` rewrites a day-partitioned store into few files
-per day as a new version.
+a whole posts table.  ``backfill_day`` recomputes one day, ``merge_posts`` adds
+posts that the store lacks, and ``compact`` rewrites its files.  All of them work
+on any store, whichever job wrote it.
 """
 
 from __future__ import annotations
@@ -18,14 +17,11 @@ from tagpulse.operators import flatten, trends
 from tagpulse.operators.filters import accepted_posts
 from tagpulse.plans.clock import REPORT_AS_OF
 from tagpulse.session import work_dir
-from tagpulse.sources import payloads, sinks, storage, tables
+from tagpulse.sources import payloads, tables
+from tagpulse.sources.store import ALL, StoredTable, occurrence_table, post_table
 from tagpulse.streaming.ingest import run_ingest_stream
 
 OCC_COLUMNS = ["post_id", "pos", "value", "date", "language"]
-# Day-partitioned occurrence stores, with and without the surrogate id.
-STORE_DDL = "post_id bigint, pos int, value string, date timestamp, language string, day date"
-ID_STORE_DDL = ("id bigint, post_id bigint, pos int, value string, date timestamp, "
-                "language string, day date")
 BACKFILL_DAY = date(2024, 1, 30)
 
 
@@ -40,23 +36,14 @@ def accepted_unique_posts(posts: DataFrame) -> DataFrame:
 
 
 def ingest_posts(posts: DataFrame, names: DataFrame, out: str) -> None:
-    """Write per-post records and day-partitioned occurrences under ``out``.
-
-    Both outputs are whole-table overwrites, so a rerun replaces them.
-    """
+    """Write per-post records and occurrences under ``out``, in place of all that it held."""
     accepted = accepted_unique_posts(posts)
-    sinks.write_post_records(flatten.post_records(accepted, names), f"{out}/{sinks.POST_TABLE}")
-    sinks.write_occurrences(flatten.occurrences(accepted, names), f"{out}/{sinks.OCCURRENCE_TABLE}")
-
-
-def read_store(spark: SparkSession, out: str) -> DataFrame:
-    """The day-partitioned occurrence store under ``out``, with its ``day``
-    partition column (so time filters can prune whole days)."""
-    return storage.read_or_empty(spark, f"{out}/{sinks.OCCURRENCE_TABLE}", STORE_DDL)
+    post_table(posts.sparkSession, out).add(flatten.post_records(accepted, names), replaced=ALL)
+    occurrence_table(posts.sparkSession, out).add(flatten.occurrences(accepted, names), replaced=ALL)
 
 
 def read_occurrences(spark: SparkSession, out: str) -> DataFrame:
-    return read_store(spark, out).select(*OCC_COLUMNS)
+    return occurrence_table(spark, out).read().select(*OCC_COLUMNS)
 
 
 def batch_ingest(spark: SparkSession, root: str) -> DataFrame:
@@ -74,76 +61,51 @@ def day_occurrences(posts: DataFrame, names: DataFrame, day: date) -> DataFrame:
     return flatten.occurrences(accepted_unique_posts(on_day), names)
 
 
-def backfill_day(posts: DataFrame, names: DataFrame, store: str, day: date) -> None:
-    """Recompute ``day``'s partition of the store and replace only that partition."""
-    sinks.write_day(day_occurrences(posts, names, day), store, day)
+def backfill_day(posts: DataFrame, names: DataFrame, store: StoredTable, day: date) -> None:
+    """Recompute ``day``'s occurrences and replace only that day in the store."""
+    store.add(day_occurrences(posts, names, day), replaced=[day])
 
 
 def backfill_day_job(spark: SparkSession, root: str, day: date = BACKFILL_DAY) -> DataFrame:
-    """Backfill one day into a fresh store twice (idempotent) and return that partition."""
-    store = f"{work_dir(spark, 'backfill')}/{sinks.OCCURRENCE_TABLE}"
+    """Backfill one day of a fresh store twice (idempotent) and return that day."""
+    store = occurrence_table(spark, work_dir(spark, "backfill"))
     posts = tables.read_posts(spark, root)
     names = tables.read_language_names(spark, root)
     backfill_day(posts, names, store, day)
     backfill_day(posts, names, store, day)
-    return storage.read_or_empty(spark, f"{store}/day={day.isoformat()}", STORE_DDL).select(
-        *OCC_COLUMNS)
+    return store.read().where(F.col("day") == F.lit(day)).select(*OCC_COLUMNS)
 
 
-def merge_posts(store: DataFrame, posts: DataFrame, names: DataFrame) -> DataFrame:
-    """The store plus occurrences of accepted posts whose post_id it lacks.
+def merge_posts(store: StoredTable, posts: DataFrame, names: DataFrame) -> None:
+    """Add the occurrences of accepted posts whose post_id the store lacks.
 
     A post already in the store adds nothing, even with different tags, so
-    merging the same posts again changes nothing.  The store's post_ids are
-    first semi-joined with the landed ones: when a landed batch is small,
-    adaptive execution broadcasts its ids and the store is only scanned and
-    probed, never shuffled; otherwise both sides shuffle on post_id.
+    merging the same posts again changes nothing.  Nothing stored is rewritten.
+    The store's post_ids are first semi-joined with the landed ones: when a
+    landed batch is small, adaptive execution broadcasts its ids and the store
+    is only scanned and probed, never shuffled; otherwise both sides shuffle
+    on post_id.
     """
     accepted = accepted_unique_posts(posts)
-    landed_ids = accepted.select("post_id")
-    known = store.select("post_id").join(landed_ids, "post_id", "left_semi").distinct()
-    fresh = accepted.join(known, "post_id", "left_anti")
-    return store.select(*OCC_COLUMNS).unionByName(flatten.occurrences(fresh, names))
-
-
-def merge_into_versioned_store(spark: SparkSession, store_root: str, posts: DataFrame,
-                               names: DataFrame) -> str:
-    """Merge posts into the current version and commit the result as a new version."""
-    current = storage.read_current(spark, store_root, STORE_DDL)
-    merged = merge_posts(current, posts, names)
-    return storage.write_new_version(merged.withColumn("day", F.to_date("date")), store_root,
-                                     ["day"], order=["date", "post_id", "pos"])
+    known = store.read().select("post_id").join(accepted.select("post_id"), "post_id", "left_semi").distinct()
+    store.add(flatten.occurrences(accepted.join(known, "post_id", "left_anti"), names))
 
 
 def merge_landed_posts(spark: SparkSession, root: str) -> DataFrame:
-    """Seed a versioned store from the deduplicated hash_tag table, merge the
-    landed posts into it, and return the merged store."""
-    store_root = f"{work_dir(spark, 'merge')}/{sinks.OCCURRENCE_TABLE}"
-    seed = tables.scan_hashtags(tables.read_hash_tag(spark, root)).select(*OCC_COLUMNS)
-    storage.write_new_version(seed.withColumn("day", F.to_date("date")), store_root, ["day"],
-                              order=["date", "post_id", "pos"])
-    posts = tables.read_posts(spark, root)
-    names = tables.read_language_names(spark, root)
-    merge_into_versioned_store(spark, store_root, posts, names)
-    return storage.read_current(spark, store_root, STORE_DDL).select(*OCC_COLUMNS)
+    """Store the deduplicated hash_tag table, merge the landed posts into it,
+    and return the merged store."""
+    store = occurrence_table(spark, work_dir(spark, "merge"))
+    store.add(tables.scan_hashtags(tables.read_hash_tag(spark, root)).select(*OCC_COLUMNS))
+    merge_posts(store, tables.read_posts(spark, root), tables.read_language_names(spark, root))
+    return store.read().select(*OCC_COLUMNS)
 
 
-def compact_store(spark: SparkSession, store_root: str, rows_per_file: int = 1_000_000,
-                  schema: str = ID_STORE_DDL) -> str:
-    """Rewrite the current version of a day-partitioned store into few files per day.
+def compact(table: StoredTable) -> None:
+    """Rewrite a stored table into few files per day without changing its rows.
 
-    Files per day follow the day's row count, and rows are spread over them by
-    a hash of the row id, so a day holding a third of all rows is written by
-    many tasks.  The result is committed as a new version.
+    The result takes the place of all earlier batches at once.
     """
-    current = storage.read_current(spark, store_root, schema)
-    per_day = current.groupBy("day").agg(
-        F.ceil(F.count(F.lit(1)) / F.lit(rows_per_file)).cast("int").alias("_files"))
-    # One row per day: bounded by the store's time span, not its volume.
-    spread = current.join(F.broadcast(per_day), "day").withColumn(
-        "_file", F.pmod(F.xxhash64("id"), F.col("_files")))
-    laid_out = spread.repartition("day", "_file").drop("_files", "_file")
-    return storage.write_new_version(laid_out, store_root, ["day"])
+    table.add(table.read().drop("day"), replaced=ALL)
 
 
 def ingest_then_report(spark: SparkSession, root: str, as_of: datetime = REPORT_AS_OF,
@@ -152,7 +114,7 @@ def ingest_then_report(spark: SparkSession, root: str, as_of: datetime = REPORT_
     hour of the store it wrote (hashtags and languages, rank and share)."""
     out = work_dir(spark, "ingest_then_report")
     run_ingest_stream(spark, root, out, available_now=True)
-    occ = read_store(spark, out)
+    occ = occurrence_table(spark, out).read()
     return trends.single_period_report(occ, period, as_of)
 
 

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-# The members of a status message that become post columns.
+# The members of a status message that become post columns, and the post that a notice deletes.
 STATUS_SCHEMA = T.StructType([
     T.StructField("created_at", T.StringType()),
     T.StructField("id", T.LongType()),
@@ -28,6 +28,8 @@ STATUS_SCHEMA = T.StructType([
     T.StructField("place", T.StructType([T.StructField("country", T.StringType())])),
     T.StructField("coordinates", T.StructType([
         T.StructField("coordinates", T.ArrayType(T.DoubleType()))])),
+    T.StructField("delete", T.StructType([
+        T.StructField("status", T.StructType([T.StructField("id", T.LongType())]))])),
 ])
 
 # Feed time stamps look like 'Wed Jan 31 11:30:00 +0000 2024'; the weekday is
@@ -55,7 +57,7 @@ def classify(records: DataFrame) -> DataFrame:
             .when(F.array_contains(keys, "limit"), "limit")
             .when(is_status, "status")
             .otherwise("other"))
-    return records.select("record_id", "received_at", kind.alias("kind"), parsed.alias("status"))
+    return records.select("record_id", "received_at", "payload", kind.alias("kind"), parsed.alias("status"))
 
 
 def with_repeats(classified: DataFrame) -> DataFrame:
@@ -98,10 +100,14 @@ def _post_columns(status: Column) -> list[Column]:
 
 def decode_statuses(payloads: DataFrame) -> DataFrame:
     """One post row per distinct status id, from its earliest delivery."""
-    statuses = classify(payloads).where(F.col("kind") == "status")
+    return first_statuses(classify(payloads), "received_at", "record_id")
+
+
+def first_statuses(classified: DataFrame, *order: str) -> DataFrame:
+    """One post row per distinct status id, from the record that comes first in ``order``."""
+    statuses = classified.where(F.col("kind") == "status")
     first = statuses.groupBy(F.col("status.id").alias("post_id")).agg(
-        F.min_by(F.struct("received_at", "record_id", "status"),
-                 F.struct("received_at", "record_id")).alias("d"))
+        F.min_by(F.struct("received_at", "status"), F.struct(*order)).alias("d"))
     cols = _post_columns(F.col("d.status"))
     return first.select(*cols, F.col("d.received_at").alias("received_at"))
 
@@ -109,8 +115,11 @@ def decode_statuses(payloads: DataFrame) -> DataFrame:
 def quarantine(payloads: DataFrame) -> DataFrame:
     """Records that are neither statuses nor skipped notices, with the reason
     and the raw bytes as delivered."""
-    kinds = classify(payloads).join(payloads.select("record_id", "payload"), "record_id")
-    return kinds.where(F.col("kind").isin(*QUARANTINED)).select(
+    return quarantined(classify(payloads))
+
+
+def quarantined(classified: DataFrame) -> DataFrame:
+    return classified.where(F.col("kind").isin(*QUARANTINED)).select(
         "record_id", "received_at", F.col("kind").alias("reason"), "payload")
 
 

@@ -1,18 +1,8 @@
-"""Folder operations on cluster storage through the Hadoop FileSystem API.
-
-A *versioned table* is a folder of complete copies, ``version-00001``,
-``version-00002`` and so on.  A version counts only once Spark's job commit
-has written its ``_SUCCESS`` marker, so readers always see either the old or
-the new table, never a mix.  Old versions are left in place for readers that
-still hold them.
-"""
+"""Folder and file operations on cluster storage through the Hadoop FileSystem API."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
-
-VERSION_PREFIX = "version-"
 
 
 def _path(spark: SparkSession, path: str):
@@ -46,60 +36,33 @@ def read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
     return spark.read.schema(schema).parquet(path)
 
 
-def committed_versions(spark: SparkSession, root: str) -> list[int]:
-    """Version numbers under ``root`` whose write has committed."""
-    fs, p = _path(spark, root)
+def file_names(spark: SparkSession, folder: str) -> list[str]:
+    """Names of the files in a folder, none if it is missing; hidden ones are left out."""
+    fs, p = _path(spark, folder)
     if not fs.exists(p):
         return []
-    found = []
-    for status in fs.listStatus(p):
-        name = status.getPath().getName()
-        if status.isDirectory() and name.startswith(VERSION_PREFIX):
-            if fs.exists(status.getPath().suffix("/_SUCCESS")):
-                found.append(int(name[len(VERSION_PREFIX):]))
-    return sorted(found)
-
+    names = [status.getPath().getName() for status in fs.listStatus(p)]
+    return [name for name in names if not name.startswith(".")]
 
-def version_path(root: str, version: int) -> str:
-    return f"{root.rstrip('/')}/{VERSION_PREFIX}{version:05d}"
 
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Create a small file at once, with its content."""
+    folder, _, name = path.rpartition("/")
+    fs, hidden = _path(spark, f"{folder}/.{name}.tmp")
+    stream = fs.create(hidden, True)
+    try:
+        stream.write(bytearray(text.encode()))
+    finally:
+        stream.close()
+    if not fs.rename(hidden, _path(spark, path)[1]):
+        raise OSError(f"{path} can't be written")
 
-def current_version_path(spark: SparkSession, root: str) -> str | None:
-    versions = committed_versions(spark, root)
-    return version_path(root, versions[-1]) if versions else None
 
-
-def next_version_path(spark: SparkSession, root: str) -> str:
-    fs, p = _path(spark, root)
-    taken = []
-    if fs.exists(p):
-        taken = [int(s.getPath().getName()[len(VERSION_PREFIX):]) for s in fs.listStatus(p)
-                 if s.getPath().getName().startswith(VERSION_PREFIX)]
-    return version_path(root, max(taken, default=0) + 1)
-
-
-def read_current(spark: SparkSession, root: str,
-                 schema: StructType | str | None = None) -> DataFrame:
-    """The latest committed version of a versioned table."""
-    path = current_version_path(spark, root)
-    if path is None:
-        raise FileNotFoundError(f"no committed version under {root}")
-    reader = spark.read.schema(schema) if schema is not None else spark.read
-    return reader.parquet(path)
-
-
-def write_new_version(df: DataFrame, root: str, partition_by: list[str] | None = None,
-                      order: list[str] | None = None) -> str:
-    """Write ``df`` as the next version of the table at ``root``; return its folder.
-
-    With ``order``, rows are range-partitioned on those columns first, so each
-    task writes a contiguous slice (few files per partition folder).
-    """
-    path = next_version_path(df.sparkSession, root)
-    if order:
-        df = df.repartitionByRange(*order)
-    writer = df.write.mode("errorifexists")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
-    return path
+def read_text(spark: SparkSession, path: str) -> str:
+    """The content of a small file."""
+    fs, p = _path(spark, path)
+    stream = fs.open(p)
+    try:
+        return spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+    finally:
+        stream.close()

@@ -3,10 +3,10 @@
 Posts that pass the gate (text present, at least one hashtag entity) are
 deduplicated on post_id with checkpointed streaming state, so a post
 redelivered in a later micro-batch is dropped.  Each micro-batch then writes
-per-post records and occurrences, overwriting its own ``batch_id`` partition
-in both tables; a batch replayed after a failure therefore replaces what it
-wrote before.  The checkpoint and both outputs live under one folder, which
-ties every output to exactly one checkpoint.
+per-post records and occurrences as one batch of each table; a batch replayed
+after a failure writes only what was not committed before.  The checkpoint and
+both outputs live under one folder, which ties every output to exactly one
+checkpoint.
 """
 
 from __future__ import annotations
@@ -19,7 +19,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tagpulse.operators import flatten
 from tagpulse.operators.filters import accepted_posts
-from tagpulse.sources import sinks, storage, tables
+from tagpulse.sources import storage, tables
+from tagpulse.sources.store import RECORD_COLUMNS, occurrence_table, post_table, stream_batch
 from tagpulse.streaming.sources import read_post_stream
 
 PREVIEW_TABLE = "preview"
@@ -52,10 +53,10 @@ class IngestWriter:
          .partitionBy("batch_id").parquet(f"{self.out}/{PREVIEW_TABLE}"))
 
     def write_post_records(self, records: DataFrame, batch_id: int) -> None:
-        sinks.write_post_records(records, f"{self.out}/{sinks.POST_TABLE}", batch_id)
+        post_table(records.sparkSession, self.out).add(records, stream_batch(batch_id))
 
     def write_occurrences(self, occ: DataFrame, batch_id: int) -> None:
-        sinks.write_occurrences(occ, f"{self.out}/{sinks.OCCURRENCE_TABLE}", batch_id)
+        occurrence_table(occ.sparkSession, self.out).add(occ, stream_batch(batch_id))
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
@@ -112,24 +113,15 @@ def ingest_for(spark: SparkSession, root: str, out: str, seconds: float,
     return query
 
 
-RECORDS_DDL = "post_id bigint, create_date timestamp, hash_tags string, language string, " \
-              "country string"
-OCCURRENCES_DDL = "post_id bigint, pos int, value string, date timestamp, language string"
-
-
 def read_post_records(spark: SparkSession, out: str) -> DataFrame:
-    path = f"{out.rstrip('/')}/{sinks.POST_TABLE}"
-    return storage.read_or_empty(spark, path, RECORDS_DDL).select(
-        "post_id", "create_date", "hash_tags", "language", "country")
+    return post_table(spark, out).read()
 
 
 def read_occurrences(spark: SparkSession, out: str) -> DataFrame:
-    path = f"{out.rstrip('/')}/{sinks.OCCURRENCE_TABLE}"
-    return storage.read_or_empty(spark, path, OCCURRENCES_DDL).select(
-        "post_id", "pos", "value", "date", "language")
+    return occurrence_table(spark, out).read().drop("day")
 
 
 def read_previews(spark: SparkSession, out: str) -> DataFrame:
     path = f"{out.rstrip('/')}/{PREVIEW_TABLE}"
-    return storage.read_or_empty(spark, path, "batch_id int, " + RECORDS_DDL).select(
+    return storage.read_or_empty(spark, path, "batch_id int, " + RECORD_COLUMNS).select(
         "batch_id", "post_id", "create_date", "hash_tags", "language", "country")

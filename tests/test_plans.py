@@ -54,11 +54,12 @@ def test_day_partitions_are_pruned(spark):
 
     from fixtures import AS_OF, names_df, posts_df
     from tagpulse.operators import filters, trends
-    from tagpulse.plans.ingest import ingest_posts, read_store
+    from tagpulse.plans.ingest import ingest_posts
+    from tagpulse.sources.store import occurrence_table
 
     out = tempfile.mkdtemp(prefix="tagpulse-prune-")
     ingest_posts(posts_df(spark), names_df(spark), out)
-    store = read_store(spark, out)
+    store = occurrence_table(spark, out).read()
     for df in (filters.filter_period(store, "hour", AS_OF), trends.top_hashtags(store, "hour", AS_OF)):
         text = formatted(df)
         assert "PartitionFilters: [isnotnull(day" in text and "(day#" in text
