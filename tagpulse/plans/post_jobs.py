@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tagpulse.functions import hashtags
-from tagpulse.operators import filters, flatten, language_guess, locations, sketches, store
+from tagpulse.operators import (filters, flatten, language_guess, locations, map_cells, sketches,
+                                spread, store)
 from tagpulse.operators import posts as post_ops
 from tagpulse.plans.clock import REPORT_AS_OF
 from tagpulse.sources import tables
@@ -196,3 +197,18 @@ def guess_missing_language(spark: SparkSession, root: str) -> DataFrame:
 def hashtag_text_mismatches(spark: SparkSession, root: str) -> DataFrame:
     """Posts whose '#word' tokens and hashtag entities disagree."""
     return post_ops.hashtag_text_mismatches(_posts(spark, root))
+
+
+def adaptive_map_cells(spark: SparkSession, root: str) -> DataFrame:
+    """Post counts on a map with finer cells where posts are dense."""
+    return map_cells.adaptive_map_cells(tables.read_posts(spark, root))
+
+
+def hashtag_spread(spark: SparkSession, root: str) -> DataFrame:
+    """Where each hashtag was used first, and when it reached further countries."""
+    return spread.hashtag_spread(tables.read_posts(spark, root))
+
+
+def hashtag_pioneers(spark: SparkSession, root: str) -> DataFrame:
+    """Accounts that pick up hashtags before many others."""
+    return spread.hashtag_pioneers(tables.read_posts(spark, root))

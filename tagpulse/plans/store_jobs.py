@@ -6,7 +6,7 @@ from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tagpulse.operators import filters, graph, latency, sketches, trends
+from tagpulse.operators import bursts, filters, graph, latency, misspellings, sketches, trends
 from tagpulse.plans.clock import REPORT_AS_OF
 from tagpulse.sources import tables
 
@@ -113,3 +113,13 @@ def report_request_latency(spark: SparkSession, root: str) -> DataFrame:
     return latency.request_latency(
         tables.read_report_requests(spark, root), tables.read_hash_tag(spark, root),
         tables.read_table(spark, root, "store_batches"))
+
+
+def hashtag_bursts(spark: SparkSession, root: str) -> DataFrame:
+    """The periods in which each hashtag was used far more often than usual."""
+    return bursts.hashtag_bursts(tables.read_hash_tag(spark, root))
+
+
+def misspelt_hashtags(spark: SparkSession, root: str) -> DataFrame:
+    """Rare hashtags that are probably misspellings of common ones, with the correction."""
+    return misspellings.misspelt_hashtags(tables.read_hash_tag(spark, root))

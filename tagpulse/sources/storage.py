@@ -45,6 +45,12 @@ def file_names(spark: SparkSession, folder: str) -> list[str]:
     return [name for name in names if not name.startswith(".")]
 
 
+def matching(spark: SparkSession, pattern: str) -> list[str]:
+    """The paths that match a pattern with wildcards."""
+    fs, p = _path(spark, pattern)
+    return [status.getPath().toString() for status in fs.globStatus(p) or []]
+
+
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Create a small file at once, with its content."""
     folder, _, name = path.rpartition("/")

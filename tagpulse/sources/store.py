@@ -69,11 +69,13 @@ class StoredTable(NamedTuple):
                 rows = rows.where((F.col("batch_id") >= number) | ~gone)
         return rows.drop("batch_id")
 
-    def add(self, rows: DataFrame, number: int | None = None, replaced: Iterable[date] | str = ()) -> None:
+    def add(self, rows: DataFrame, number: int | None = None, replaced: Iterable[date] | str = (),
+            beside: dict[str, DataFrame] | None = None) -> None:
         """Write and commit a batch, by default as the latest one.
 
         A number that is committed already is left as it is, so a stream may
         repeat its last batch.  Jobs other than the stream run one at a time.
+        Tables given as ``beside`` are committed with the batch, see ``read_beside``.
         """
         commits = self.commits()
         if number in commits:
@@ -83,10 +85,19 @@ class StoredTable(NamedTuple):
             rows = rows.withColumn("day", F.to_date(self.time)).hint("rebalance", F.col("day"))
         writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
         (writer.partitionBy("day") if self.by_day else writer).parquet(f"{self.path}/batch_id={number}")
+        for name, table in (beside or {}).items():
+            table.write.parquet(f"{self.path}/batch_id={number}/_{name}")
         days = [] if replaced == ALL else sorted(d.isoformat() for d in replaced)
         kind = ".all" if replaced == ALL else ".days" if days else ""
         storage.write_text(self.spark, f"{self.path}/_commits/{number}{kind}", "\n".join(days))
 
+    def read_beside(self, name: str, columns: str) -> DataFrame:
+        """All rows of the tables ``name`` that were committed with batches, replaced ones included."""
+        commits = self.commits()
+        found = storage.matching(self.spark, f"{self.path}/batch_id=*/_{name}")
+        kept = [f"{p}/part-*" for p in found if int(p.rsplit("/", 2)[1].partition("=")[2]) in commits]
+        return self.spark.read.schema(columns).parquet(*kept) if kept else self.spark.createDataFrame([], columns)
+
 
 def post_table(spark: SparkSession, out: str) -> StoredTable:
     """Per-post records of the store under ``out``."""
