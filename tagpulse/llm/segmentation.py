@@ -38,14 +38,33 @@ BATCH_IDS = 1_000_000
 #: Leading spaces belong to the word after them; no piece but a single byte holds a line break.
 WORDS = re.compile(r" *[^ \n]+| +|\n")
 BASE = np.uint64(0x9E3779B97F4A7C15)
+START_BITS = 16
+
+
+class Prefixes(NamedTuple):
+    """Hashes of all prefixes of one length in order, each with its piece's id or -1."""
+    hashes: np.ndarray
+    ids: np.ndarray
+    starts: np.ndarray  # where the hashes of each value of their upper bits start
+    steps: int  # how many hashes share these bits at most
+
+    def find(self, codes: np.ndarray) -> np.ndarray:
+        """The place of the first hash that is not below each code; the last hash is the greatest number."""
+        spot = self.starts[codes >> np.uint64(64 - START_BITS)]
+        for _ in range(self.steps):
+            spot += self.hashes[spot] < codes
+        return spot
 
 
 class Vocabulary(NamedTuple):
-    """Prefixes of pieces by length, as hashes with the piece's id or -1; log weights and bytes by id."""
-    hashes: dict[int, tuple[np.ndarray, np.ndarray]]
+    """Prefixes of pieces by length; log weights and bytes by id, the bytes also in a row."""
+    prefixes: dict[int, Prefixes]
     weights: np.ndarray
     texts: list[bytes]
     byte_ids: np.ndarray
+    letters: np.ndarray
+    begins: np.ndarray
+    sizes: np.ndarray
 
 
 class Lattice(NamedTuple):
@@ -80,11 +99,19 @@ def load_vocabulary(path: str) -> Vocabulary:
             piece = model.id_to_piece(i).replace("▁", " ")
             texts[i] = piece.encode()
             for n, code in enumerate(_hashes(piece), 1):
+                code = code * int(BASE) % 2 ** 64  # so that the upper bits differ
                 prefixes = by_length.setdefault(n, {})
                 prefixes[code] = i if n == len(piece) else prefixes.get(code, -1)
-    hashes = {n: (np.array(sorted(found), "u8"), np.array([found[h] for h in sorted(found)], "i4"))
-              for n, found in by_length.items()}
-    return Vocabulary(hashes, weights, texts, byte_ids)
+    prefixes = {}
+    for n, found in by_length.items():
+        hashes = np.array([*sorted(found), 2 ** 64 - 1], "u8")
+        upper = hashes[:-1] >> np.uint64(64 - START_BITS)
+        starts = np.searchsorted(upper, np.arange(1 << START_BITS)).astype("i4")
+        prefixes[n] = Prefixes(hashes, np.array([*(found[h] for h in sorted(found)), -1], "i4"), starts,
+                               int(np.bincount(upper.astype("i8")).max()))
+    sizes = np.array([len(t) for t in texts], "i4")
+    return Vocabulary(prefixes, weights, texts, byte_ids, np.frombuffer(b"".join(texts), "u1"),
+                      np.cumsum(sizes, dtype="i4") - sizes, sizes)
 
 
 def _hashes(piece: str) -> Iterator[int]:
@@ -110,13 +137,14 @@ def build_lattice(words: Iterable[str], vocabulary: Vocabulary) -> Lattice:
     left, chars, code = left[at], text[at], np.zeros(len(text), "u8")
     sources, targets, pieces = [], [], []
     plain = np.ones(len(text), bool)
-    for n, (known, ids) in sorted(vocabulary.hashes.items()):
+    for n, known in sorted(vocabulary.prefixes.items()):
         keep = left[own] >= n
         at, own, code = at[keep], own[keep], code[keep]
         code = code * BASE + text[at + n - 1] + np.uint64(1)
-        spot = np.minimum(np.searchsorted(known, code), len(known) - 1)
-        keep = np.flatnonzero(known[spot] == code)
-        at, own, code, found = at[keep], own[keep], code[keep], ids[spot[keep]]
+        spread = code * BASE
+        spot = known.find(spread)
+        keep = np.flatnonzero(known.hashes[spot] == spread)
+        at, own, code, found = at[keep], own[keep], code[keep], known.ids[spot[keep]]
         hit = np.flatnonzero(found >= 0)
         sources.append(own[hit])
         targets.append(np.where(left[own[hit]] == n, np.int32(-1), place[(at[hit] + n) % len(place)]))
@@ -138,13 +166,15 @@ def build_lattice(words: Iterable[str], vocabulary: Vocabulary) -> Lattice:
     for a, b in zip(levels.tolist(), [*levels[1:].tolist(), len(left)]):
         first, end = begins[a], begins[b] if b < len(begins) else len(source)
         total[a:b] = np.logaddexp.reduceat(weight[first:end] + total[target[first:end]], begins[a:b] - first)
-    chance = weight + total[target] - total[source]
-    odds = np.exp(chance)
-    sums = np.cumsum(odds) - odds
-    under = sums - sums[begins][source]
+    weight += total[target]
+    weight -= total[source]
+    odds = np.exp(weight)
+    under = np.cumsum(odds)
+    under -= odds
+    under -= under[begins][source]
     last = np.append(begins[1:], len(source)).astype("i4") - 1
     starts = place[np.cumsum(sizes) - sizes].tolist()
-    return Lattice(dict(zip(order, starts)), piece, source, target, chance, under.astype("f4"), last, chars)
+    return Lattice(dict(zip(order, starts)), piece, source, target, weight, under.astype("f4"), last, chars)
 
 
 def _mixed(keys: np.ndarray) -> np.ndarray:
@@ -295,6 +325,17 @@ def spell(ids: np.ndarray, pieces: list[bytes]) -> str:
     return b"".join(map(pieces.__getitem__, ids.tolist()))[1:].decode("utf-8", "replace")
 
 
+def spells(ids: np.ndarray, vocabulary: Vocabulary, text: bytes) -> bool:
+    """Whether piece ids stand for exactly these bytes after the first space."""
+    sizes = vocabulary.sizes[ids]
+    ends = np.cumsum(sizes, dtype="i4")
+    if not len(ids) or ends[-1] != len(text) + 1:
+        return not len(ids) and not text
+    at = np.repeat(vocabulary.begins[ids] - ends + sizes, sizes)
+    at += np.arange(len(at), dtype="i4")
+    return vocabulary.letters[at[1:]].tobytes() == text
+
+
 def segment(texts: list[str], seeds: list[int], k: int, vocabulary: Vocabulary
             ) -> Iterator[list[tuple[np.ndarray, float, float, bool]]]:
     """For each text its samples; the text is read with a space before it, as the model does."""
@@ -316,7 +357,8 @@ def segment(texts: list[str], seeds: list[int], k: int, vocabulary: Vocabulary
         for text, held in zip(texts[start:stop], split):
             samples = [(_ids(lattice, path, vocabulary), *chances) for path, *chances in next(found)
                        ] if held else [(np.zeros(0, "i4"), 0.0, 0.0)]
-            yield [(ids, *chances, spell(ids, vocabulary.texts) == text) for ids, *chances in samples]
+            whole = text.encode()
+            yield [(ids, *chances, spells(ids, vocabulary, whole)) for ids, *chances in samples]
         start = stop
 
 
