@@ -2,6 +2,7 @@
 
 import random
 import re
+from time import perf_counter
 
 from pyspark.sql import functions as F
 
@@ -45,21 +46,35 @@ def test_spans_match_plain_expressions(spark):
 
 
 def test_long_runs_take_linear_time(spark):
-    texts = ["9" * 200_000, "a" * 200_000 + "@", "1 " * 100_000, "+1 " + " " * 200_000, "1." * 100_000]
+    texts = ["9" * 200_000, "a" * 200_000 + "@", "1 " * 100_000, "+1 " + " " * 200_000]
     assert set(map(len, found(spark, texts).values())) == {0}
     assert found(spark, ["x@" + "y." * 100_000 + "z"])[0][0].end == 200_003
+    assert len(found(spark, ["1." * 100_000])[0]) == 25_000  # an address every eight characters
+
+
+def test_many_matches_take_linear_time(spark):
+    took = []
+    for count in (5_000, 20_000, 80_000):
+        docs = spark.createDataFrame([(1, "a@b.org, " * count, 0)], "doc_id long, text string, n_chars long")
+        start = perf_counter()
+        assert with_personal_data(docs).select(F.size("spans")).first()[0] == count
+        assert masked(spark, docs, "").select("text").first()[0] == "<email>, " * count
+        took.append(perf_counter() - start)
+    assert took[2] < 8 * took[1] + 1
 
 
 def test_checksums_and_context(spark):
     texts = ["IBAN GB82 WEST 1234 5698 7654 32", "IBAN GB82 WEST 1234 5698 7654 33",
              "DE89370400440532013000", "my ssn is 123-45-6789", "part no 123-45-6789",
-             "ssn 000-45-6789", "card 4111111111111111", "4111111111111111"]
+             "ssn 000-45-6789", "card 4111111111111111", "4111111111111111",
+             "BE68 5390 0754 7034 2024", "BE68 5390 0754 70342"]
     got = {i: [(s.kind, s.score) for s in spans] for i, spans in found(spark, texts).items()}
     assert [k for k, _ in got[0]] == ["iban"]
     assert got[1] == [] and got[4] == [] and got[5] == []
     assert [k for k, _ in got[2]] == ["iban"]
     assert [k for k, _ in got[3]] == ["national_id"]
     assert got[6][0][1] > got[7][0][1]
+    assert "iban" in dict(got[8]) and "iban" not in dict(got[9])
 
 
 def test_masking(spark):
