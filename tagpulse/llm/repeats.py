@@ -40,6 +40,8 @@ NAMED = 6
 MARK_BITS = 27
 RANGE_BYTES = 32_000_000
 STEP = np.uint64(0x9E3779B97F4A7C15)
+#: Makes a second hash of a window.  Windows count as equal only if both hashes agree.
+CHECK_STEP = np.uint64(0xD6E8FEB86659FD93)
 
 
 def word_hashes(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
@@ -50,11 +52,11 @@ def word_hashes(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
     return np.fromiter((digest(w) for words in split for w in words), "u8", int(sizes.sum())), sizes
 
 
-def joined(hashes: np.ndarray, count: int) -> np.ndarray:
+def joined(hashes: np.ndarray, count: int, step: np.uint64 = STEP) -> np.ndarray:
     """A hash of the ``count`` words from each place on, where so many follow."""
     out = np.zeros(max(0, len(hashes) - count + 1), "u8")
     for i in range(count):
-        out = out * STEP + hashes[i:i + len(out)]
+        out = out * step + hashes[i:i + len(out)]
     return (out ^ out >> np.uint64(32)) * STEP
 
 
@@ -138,11 +140,12 @@ def candidate_windows(hashes: np.ndarray, sizes: np.ndarray, marks: np.ndarray)
     return start[unmarked[start + WINDOW - REACH + 1] == unmarked[start + REACH]]
 
 
-def _later(hashes: np.ndarray, keys: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Order of the windows by hash, key and start, and which of them repeat the one before."""
-    order = np.lexsort((starts, keys, hashes))
+def _later(hashes: np.ndarray, checks: np.ndarray, keys: np.ndarray, starts: np.ndarray
+           ) -> tuple[np.ndarray, np.ndarray]:
+    """Order of the windows by hashes, key and start, and which of them repeat the one before."""
+    order = np.lexsort((starts, keys, checks, hashes))
     again = np.zeros(len(order), bool)
-    again[1:] = hashes[order][1:] == hashes[order][:-1]
+    again[1:] = (hashes[order][1:] == hashes[order][:-1]) & (checks[order][1:] == checks[order][:-1])
     # Windows at one place of one key are the same window.
     same = again[1:] & (keys[order][1:] == keys[order][:-1]) & (starts[order][1:] == starts[order][:-1])
     first = np.maximum.accumulate(np.where(again, 0, np.arange(len(order))))
@@ -166,7 +169,7 @@ def repeated_windows(docs: DataFrame, bits: int, marks: np.ndarray) -> DataFrame
     Each block settles its own repeats; the first of each then meet those of other blocks.
     """
     held = docs.sparkSession.sparkContext.broadcast(marks)
-    schema = "part int, home int, hashes binary, keys binary, starts binary"
+    schema = "part int, home int, hashes binary, checks binary, keys binary, starts binary"
 
     def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -177,12 +180,13 @@ def repeated_windows(docs: DataFrame, bits: int, marks: np.ndarray) -> DataFrame
             begins = np.cumsum(sizes) - sizes
             text = np.searchsorted(begins + sizes, place, "right")
             windows, starts = joined(hashes, WINDOW)[place], place - begins[text]
+            checks = joined(hashes, WINDOW, CHECK_STEP)[place]
             keys = batch.column(0).to_numpy(zero_copy_only=False).astype("i8")[text]
-            order, again = _later(windows, keys, starts)
+            order, again = _later(windows, checks, keys, starts)
             late, first = order[again], order[~again]
-            rows = [(None, n, None, k, s) for n, k, s in _by_home(keys[late], starts[late], bits)]
+            rows = [(None, n, None, None, k, s) for n, k, s in _by_home(keys[late], starts[late], bits)]
             rows += [(n, None, *(x[first[s]].astype(t).tobytes() for x, t in (
-                (windows, "<u8"), (keys, "<i8"), (starts, "<u4"))))
+                (windows, "<u8"), (checks, "<u8"), (keys, "<i8"), (starts, "<u4"))))
                 for n, s in _by_range(windows[first], bits)]
             yield _rows(schema, rows)
 
@@ -191,7 +195,8 @@ def repeated_windows(docs: DataFrame, bits: int, marks: np.ndarray) -> DataFrame
 
     def settle(group: pd.DataFrame) -> pd.DataFrame:
         keys, starts = unpacked(group)
-        order, again = _later(np.frombuffer(b"".join(group["hashes"]), "<u8"), keys, starts)
+        hashes, checks = (np.frombuffer(b"".join(group[c]), "<u8") for c in ("hashes", "checks"))
+        order, again = _later(hashes, checks, keys, starts)
         late = order[again]
         return pd.DataFrame(_by_home(keys[late], starts[late], bits), columns=["home", "keys", "starts"])
 
@@ -220,7 +225,7 @@ def without_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     rows = docs.select(F.coalesce(F.col(key).cast("long"), F.lit(-2 ** 63)).alias("key"),
                        F.col(text).alias("text"))
     size = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    bits = min(16, (size // RANGE_BYTES).bit_length())
+    bits = min(MARK_BITS - 3, (size // RANGE_BYTES).bit_length())  # full at 500 TB
     late = repeated_windows(rows, bits, shared_names(rows, bits))
 
     @F.pandas_udf("binary")

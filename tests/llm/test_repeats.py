@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from tagpulse.llm import repeats
 from tagpulse.llm.repeats import REACH, WINDOW, beginnings, without_repeats
 
 
@@ -58,3 +59,16 @@ def test_repeated_and_empty_rows(spark):
     assert sorted((str(r.doc_id), r.n_removed) for r in without_repeats(docs).collect()) == [
         ("1", 0), ("1", 0), ("2", 30), ("None", 0)]
     assert without_repeats(docs.limit(0)).count() == 0
+
+
+def test_windows_of_one_hash_are_told_apart(monkeypatch):
+    """With all first hashes equal, only the second ones decide."""
+    plain = repeats.joined
+    monkeypatch.setattr(repeats, "joined", lambda hashes, count, step=repeats.STEP: plain(
+        hashes, count, step) * np.uint64(step != repeats.STEP or count != WINDOW))
+    hashes = np.random.default_rng(1).integers(1, 2 ** 63, 50).astype("u8")
+    hashes = np.concatenate([hashes, hashes[:30]])
+    windows, checks = repeats.joined(hashes, WINDOW), repeats.joined(hashes, WINDOW, repeats.CHECK_STEP)
+    assert set(windows.tolist()) == {0}
+    order, again = repeats._later(windows, checks, np.zeros(len(windows), "i8"), np.arange(len(windows)))
+    assert sorted(order[again].tolist()) == list(range(50, 61))
