@@ -6,8 +6,9 @@ once for each of several random subsets of the lexicon, so a changed term
 alters only the hashes of the subsets that hold it.  Coarse subsets suit short
 documents and fine ones long documents.
 
-The lexicon is a bit map over hashed terms.  Its size is fixed, whatever the
-corpus holds; terms that share a bit are counted together.
+Documents are counted for each term of its own.  The lexicon is then a bit map
+over hashed terms of a fixed size, as few terms can lie within the band: at most
+a thousand times as many as a document has distinct words on average.
 """
 
 from __future__ import annotations
@@ -24,6 +25,8 @@ LEAST_SHARE, MOST_SHARE = 0.001, 0.05
 #: A subset holds one in so many terms; there are SUBSETS of each.
 RATES = (16, 64, 256)
 SUBSETS = 16
+#: Ranges of keys hold texts of about so many bytes.
+RANGE_BYTES = 16_000_000
 SPACE = r"[\x20\x09-\x0D]+"
 
 
@@ -39,11 +42,10 @@ def _bit(term: Column) -> Column:
 
 def lexicon(docs: DataFrame, text: str = "text") -> np.ndarray:
     """Bit map, as 64-bit integers, of the hashed terms whose document share lies in the band."""
-    rows = docs.select(F.explode(_terms(F.col(text))).alias("term")).select(
-        _bit(F.col("term")).alias("bit"))
     total = docs.count()
-    words = rows.groupBy("bit").count().where(F.col("count").between(
-        LEAST_SHARE * total, MOST_SHARE * total)).groupBy(F.shiftright("bit", 6).alias("at")).agg(
+    terms = docs.select(F.explode(_terms(F.col(text))).alias("term")).groupBy("term").count().where(
+        F.col("count").between(LEAST_SHARE * total, MOST_SHARE * total))
+    words = terms.select(_bit(F.col("term")).alias("bit")).groupBy(F.shiftright("bit", 6).alias("at")).agg(
         F.bit_or(F.expr("shiftleft(1L, cast(bit & 63 as int))")).alias("bits")).collect()
     out = np.zeros(1 << LEXICON_BITS - 6, "i8")
     for at, bits in words:
@@ -102,10 +104,11 @@ def with_next(rows: DataFrame, key: str, columns: list[str], parts: int) -> Data
     firsts = sorted(map(tuple, rows.groupBy(part.alias("part")).agg(F.min(key)).collect()))
     if not firsts:
         return rows.withColumn("next", F.struct(*columns))
-    before = {first: firsts[i - 1][0] for i, (_, first) in enumerate(firsts)}
-    lent = F.coalesce(*(F.when(F.col(key) == first, to) for first, to in before.items()))
+    heads = F.lit(np.array([first for _, first in firsts], "i8"))
+    before = F.lit(np.array([firsts[i - 1][0] for i in range(len(firsts))], "i4"))
+    lent = F.element_at(before, F.array_position(heads, F.col(key)).cast("int"))
     own = rows.withColumns({"__part": part, "__lent": F.lit(0)})
-    copies = rows.where(F.col(key).isin(list(before))).withColumns({"__part": lent, "__lent": F.lit(1)})
+    copies = rows.where(F.array_contains(heads, F.col(key))).withColumns({"__part": lent, "__lent": F.lit(1)})
     order = Window.partitionBy("__part").orderBy("__lent", key)
     return own.unionByName(copies).withColumn("next", F.lead(F.struct(*columns)).over(order)).where(
         "__lent = 0").drop("__part", "__lent")
@@ -115,7 +118,7 @@ def fingerprint_documents(spark, root: str) -> DataFrame:
     """Fingerprints of every document and of an edit that takes its second half from the next one."""
     docs = documents(spark, root, "doc_id", "text").withColumn("text", F.coalesce("text", F.lit("")))
     bits = lexicon(docs)
-    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    parts = 1 + (docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // RANGE_BYTES
     rows = with_next(with_hashes(docs, bits), "doc_id", ["text", "hashes"], parts)
     size = F.length("text")
     half = F.floor(size / 2).cast("int")

@@ -3,7 +3,10 @@
 import hashlib
 import random
 
-from tagpulse.llm.imatch import fingerprint_documents, with_next
+import numpy as np
+from pyspark.sql import functions as F
+
+from tagpulse.llm.imatch import LEXICON_BITS, fingerprint_documents, lexicon, with_next
 
 
 def test_every_row_gets_the_next_one(spark):
@@ -39,6 +42,15 @@ def test_fingerprints(spark, tmp_path):
     assert sum(r.near_edited > r.near_next for r in prose) > 0.85 * len(prose)
 
 
+def test_rare_words_never_add_up_to_a_term(spark):
+    """More rare words than the bit map has bits: none of them is frequent, only the shared one is."""
+    docs = spark.range(3000, numPartitions=8).select(F.concat_ws(" ", F.transform(
+        F.sequence(F.lit(1), F.lit(1200)), lambda i: F.concat(F.lit("w"), F.col("id") * 10_000 + i)),
+        F.when(F.col("id") < 100, "shared")).alias("text"))
+    assert 3000 * 1200 > 1 << LEXICON_BITS
+    assert np.unpackbits(lexicon(docs).view("u1")).sum() == 1
+
+
 def test_no_documents(spark, tmp_path):
     spark.createDataFrame([], "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
     assert fingerprint_documents(spark, str(tmp_path)).count() == 0
