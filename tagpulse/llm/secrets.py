@@ -33,7 +33,8 @@ RULES = {
     "private_key": (r"-----BEGIN (?:[A-Z]+ )?PRIVATE KEY-----", 0),
     "code_host": (r"gh[opsu]_[A-Za-z0-9]{36,}", 0),
     "chat": (r"xox[abps]-[A-Za-z0-9-]{10,}", 0),
-    "web_token": (r"eyJ[A-Za-z0-9_-]{10,}\.[A-Za-z0-9_-]{10,}\.[A-Za-z0-9_-]+", 0),
+    # A run of its letters is tried once, from its start.
+    "web_token": (r"(?<![A-Za-z0-9_-])eyJ[A-Za-z0-9_-]{10,}\.[A-Za-z0-9_-]{10,}\.[A-Za-z0-9_-]+", 0),
 }
 #: Sets of characters up to this size are tried one by one.
 CHOICES = 4
