@@ -15,17 +15,23 @@ from __future__ import annotations
 import base64
 import gzip
 import hashlib
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from io import BytesIO
+from typing import BinaryIO
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tagpulse.llm.tables import stored
 from tagpulse.session import work_dir
 
 CRLF = "\r\n"
 END_OF_RECORD = CRLF * 2
-RECORDS_PER_FILE = 4_000
+#: Files hold payloads of about so many bytes, and at most so many records.
+FILE_BYTES, FILE_RECORDS = 64_000_000, 4_000
+#: Records leave a task in batches of about so many bytes.
+BATCH_BYTES = 16_000_000
 PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 RECORD = ("archive long, offset long, uri string, ip string, date string, http binary, "
           "payload binary, payload_bytes long, payload_digest string")
@@ -33,13 +39,24 @@ ENTRY = ("archive long, offset long, record_type string, uri string, date string
          "payload_bytes long, payload_digest string, refers_to long, payload binary")
 
 
-def _batches(rows: list[tuple], schema: str) -> Iterator[pa.RecordBatch]:
+def _batches(rows: Iterable[tuple], schema: str) -> Iterator[pa.RecordBatch]:
+    """Rows as record batches of bounded size; the payload's length is in the column payload_bytes."""
     kinds = {"long": pa.int64(), "string": pa.string(), "binary": pa.binary()}
     names, types = zip(*(c.split() for c in schema.split(", ")))
-    for i in range(0, len(rows), 500):
-        columns = zip(*rows[i:i + 500])
-        yield pa.RecordBatch.from_arrays([pa.array(c, kinds[t]) for c, t in zip(columns, types)],
-                                         names=names)
+    length, held, size = names.index("payload_bytes"), [], 0
+
+    def batch() -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays(
+            [pa.array(c, kinds[t]) for c, t in zip(zip(*held), types)], names=names)
+
+    for row in rows:
+        held.append(row)
+        size += row[length]
+        if len(held) == 500 or size > BATCH_BYTES:
+            yield batch()
+            held, size = [], 0
+    if held:
+        yield batch()
 
 
 def parse_arc(content: bytes) -> Iterator[tuple[int, dict[str, str], bytes]]:
@@ -47,17 +64,19 @@ def parse_arc(content: bytes) -> Iterator[tuple[int, dict[str, str], bytes]]:
 
     A body that its archive cuts short is returned as far as it goes.  Content
     without a version block has no records; parsing ends at a header line that
-    doesn't have the declared fields.
+    doesn't have the declared fields.  Only the first field, the URL, may hold spaces.
     """
     line, _, rest = content.partition(b"\n")
     last = line.split(b" ")[-1]
     if not line.startswith(b"filedesc://") or not last.isdigit():
         return
     at = len(line) + 1 + int(last)
-    names = rest[:int(last)].decode("latin-1").split("\n")[1].lower().split(" ")
+    names = rest[:int(last)].rstrip(b"\n").decode("latin-1").split("\n")[-1].lower().split(" ")
+    if "url" not in names:
+        return
     while at < len(content):
         end = content.find(b"\n", at)
-        values = content[at:end].decode("utf-8", "replace").split(" ")
+        values = content[at:end].decode("utf-8", "replace").rsplit(" ", len(names) - 1)
         if end < 0 or len(values) != len(names) or not values[-1].isdigit():
             return
         start, stop = end + 1, end + 1 + int(values[-1])
@@ -70,17 +89,17 @@ def payload_digest(payload: bytes) -> str:
 
 
 def _records(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def rows(archive: int, content: bytes) -> Iterator[tuple]:
+        for offset, head, body in parse_arc(content):
+            http, gap, payload = body.partition(END_OF_RECORD.encode())
+            if not (gap and body.startswith(b"HTTP/")):
+                http, payload = b"", body
+            yield (archive, offset, head["url"], head["ip-address"], head["archive-date"], http, payload,
+                   len(payload), payload_digest(payload))
+
     for batch in batches:
-        for archive, content in zip(*(c.to_pylist() for c in batch.columns)):
-            rows = []
-            for offset, head, body in parse_arc(content or b""):
-                http, gap, payload = body.partition(END_OF_RECORD.encode())
-                if not (gap and body.startswith(b"HTTP/")):
-                    http, payload = b"", body
-                rows.append((archive, offset, head["url"], head["ip-address"],
-                             head["archive-date"], http, payload, len(payload),
-                             payload_digest(payload)))
-            yield from _batches(rows, RECORD)
+        yield from _batches((row for archive, content in zip(*batch.columns)
+                             for row in rows(archive.as_py(), content.as_py() or b"")), RECORD)
 
 
 def arc_records(archives: DataFrame) -> DataFrame:
@@ -128,38 +147,42 @@ def write_warc(records: DataFrame, path: str, least: int = 0) -> None:
     number and offset are stored each time.
     """
     spot = F.struct("archive", "offset")
-    firsts = records.groupBy("payload_digest").agg(F.min(spot).alias("first"))
+    # Stored, so that both sides of the join are shuffled and a frequent payload's records can be split.
+    firsts = stored(records.groupBy("payload_digest").agg(
+        F.min(spot).alias("first"), F.first("payload_bytes").alias("bytes")), "payloads")
+    size = firsts.agg(F.avg("bytes")).first()[0] or 1
     revisit = (F.col("payload_bytes") >= least) & ~spot.eqNullSafe(F.col("first"))
-    (records.join(firsts, "payload_digest").select(_warc_text(revisit))
+    (records.join(firsts.select("payload_digest", "first"), "payload_digest").select(_warc_text(revisit))
      .write.option("lineSep", END_OF_RECORD).option("compression", "gzip")
-     .option("maxRecordsPerFile", RECORDS_PER_FILE).text(path))
+     .option("maxRecordsPerFile", int(min(FILE_RECORDS, max(1, FILE_BYTES // size)))).text(path))
 
 
-def parse_warc(content: bytes) -> Iterator[tuple[dict[str, str], bytes]]:
-    """(header fields, block) of each record of an uncompressed WARC file."""
-    at, gap = 0, END_OF_RECORD.encode()
-    while (end := content.find(gap, at)) >= 0:
-        lines = content[at:end].decode("utf-8", "replace").split(CRLF)[1:]
-        head = dict(line.split(": ", 1) for line in lines)
-        start, stop = end + 4, end + 4 + int(head["Content-Length"])
-        yield head, content[start:stop]
-        at = stop + 4
+def parse_warc(file: BinaryIO) -> Iterator[tuple[dict[str, str], bytes]]:
+    """(header fields, block) of each record of an uncompressed WARC file, read one at a time."""
+    while file.readline():
+        head, gap = {}, CRLF.encode()
+        while (line := file.readline()) not in (gap, b""):
+            name, _, value = line.removesuffix(gap).decode("utf-8", "replace").partition(": ")
+            head[name] = value
+        yield head, file.read(int(head["Content-Length"]))
+        file.read(len(END_OF_RECORD))
 
 
 def _entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     place = lambda urn: [None if x == "-" else int(x) for x in urn.strip("<>").split(":")[2:]]
+
+    def rows(packed: bytes) -> Iterator[tuple]:
+        for head, block in parse_warc(gzip.open(BytesIO(packed))):
+            refers = head.get("WARC-Refers-To")
+            payload = (None if refers else block if head["WARC-Type"] == "resource"
+                       else block.split(END_OF_RECORD.encode(), 1)[1])
+            yield (*place(head["WARC-Record-ID"]), head["WARC-Type"], head["WARC-Target-URI"],
+                   head["WARC-Date"], int(head["Payload-Length"]), head["WARC-Payload-Digest"][5:],
+                   place(refers)[0] if refers else None, payload)
+
     for batch in batches:
         for packed in batch.column(0):
-            rows = []
-            for head, block in parse_warc(gzip.decompress(packed.as_py())):
-                refers = head.get("WARC-Refers-To")
-                payload = (None if refers else block if head["WARC-Type"] == "resource"
-                           else block.split(END_OF_RECORD.encode(), 1)[1])
-                rows.append((*place(head["WARC-Record-ID"]), head["WARC-Type"],
-                             head["WARC-Target-URI"], head["WARC-Date"],
-                             int(head["Payload-Length"]), head["WARC-Payload-Digest"][5:],
-                             place(refers)[0] if refers else None, payload))
-            yield from _batches(rows, ENTRY)
+            yield from _batches(rows(packed.as_py()), ENTRY)
 
 
 def read_warc(spark: SparkSession, path: str) -> DataFrame:
@@ -172,7 +195,11 @@ def read_warc(spark: SparkSession, path: str) -> DataFrame:
 
 
 def convert_archives(archives: DataFrame, least: int = 0) -> DataFrame:
-    """Write ARC archives (archive, content) as WARC files and return what those hold."""
+    """Write ARC archives (archive, content) as WARC files and return what those hold.
+
+    An archive without content, or without a readable version block, has no
+    records.  Repeated archives are converted each time.
+    """
     path = work_dir(archives.sparkSession, "warc")
     write_warc(arc_records(archives), path, least)
     return read_warc(archives.sparkSession, path)

@@ -3,6 +3,8 @@
 import base64
 import hashlib
 
+from pyspark.sql import functions as F
+
 from tagpulse.llm.archives import convert_archives, parse_arc
 
 VERSION_1 = b"1 0 org\nURL IP-address Archive-date Content-type Archive-length\n\n"
@@ -44,7 +46,20 @@ def test_short_and_damaged_archives():
     whole = archive(VERSION_1, (b"u:1", b"abc"), (b"u:2", b"defgh"))
     assert [b for _, _, b in parse_arc(whole)] == [b"abc", b"defgh"]
     assert [b for _, _, b in parse_arc(whole[:-4])] == [b"abc", b"de"]
-    assert [b for _, _, b in parse_arc(whole.replace(b"u:2", b"u 2"))] == [b"abc"]
+    spaced = list(parse_arc(whole.replace(b"u:2", b"u 2")))
+    assert [(h["url"], b) for _, h, b in spaced] == [("u:1", b"abc"), ("u 2", b"defgh")]
+    assert [b for _, _, b in parse_arc(whole.replace(b"192.0.2.7", b"", 1))] == [b"abc", b"defgh"]
+    assert list(parse_arc(archive(b"1 0 org\n", (b"u:1", b"abc")))) == []
+
+
+def test_large_and_frequent_payloads(spark):
+    """Pages of several MB share a file with none or few others, and equal pages are stored once."""
+    http = b"HTTP/1.0 200 OK\r\n\r\n"
+    rows = [(i, archive(VERSION_1, (b"big:%d" % i, http + b"%d" % i * 4_000_000))) for i in range(1, 9)]
+    rows += [(i, archive(VERSION_2, (b"same:%d" % i, http + b"same"))) for i in range(10, 900)]
+    got = convert_archives(spark.createDataFrame(rows, "archive long, content binary").repartition(4))
+    found = got.groupBy("record_type").agg(F.count(F.lit(1)), F.sum("payload_bytes")).collect()
+    assert {r[0]: (r[1], r[2]) for r in found} == {"response": (9, 32_000_004), "revisit": (889, 889 * 4)}
 
 
 def test_no_archives(spark):
