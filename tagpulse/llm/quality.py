@@ -12,7 +12,7 @@ from collections import Counter
 from collections.abc import Iterator
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tagpulse.llm.perplexity import surprise, train
@@ -24,8 +24,6 @@ LEAST_WORDS = 50
 #: surprising, so the lower width is large: one of them must stay.  The upper width is fitted on
 #: 3,534 labelled documents: the narrowest, in quarters, to reject at most one in 1,000 good ones.
 BELOW, ABOVE = 20.0, 2.75
-#: Languages with a smaller share of the documents are judged together.
-LEAST_SHARE = 0.001
 STATS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
 
 
@@ -52,15 +50,13 @@ def word_statistics(text: str | None) -> tuple[int, int, int, int, int]:
 def with_quality(docs: DataFrame, text: str = "text", lang: str = "lang") -> DataFrame:
     """``docs`` with a struct ``quality``: the statistics, surprise, base_failed and kept.
 
-    Texts are judged whole.  Null languages are judged with the rare ones.
-    Repeated rows get equal verdicts.
+    Texts are judged whole, each by the model and the band of its language.
+    Documents without a language are judged together.  Repeated rows get equal
+    verdicts.
     """
-    share = LEAST_SHARE * docs.count()
-    common = [r[0] for r in docs.where(F.col(lang).isNotNull()).groupBy(F.col(lang).alias("lang"))
-              .count().where(F.col("count") >= share).orderBy("lang").collect()]
-    number = sum((F.when(F.col(lang) == name, i).otherwise(0) for i, name in enumerate(common, 1)),
-                 F.lit(0)) if common else F.lit(0)
-    number = F.coalesce(number, F.lit(0)).cast("long")
+    # Languages are numbered from 1 on; the window holds one row for each.
+    langs = stored(docs.where(F.col(lang).isNotNull()).select(F.col(lang).alias("__name")).distinct().select(
+        "__name", F.row_number().over(Window.orderBy("__name")).cast("long").alias("__lang")), "languages")
 
     @F.pandas_udf("struct<" + ",".join(f"{c}:long" for c in STATS) + ">")
     def measure(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
@@ -69,19 +65,20 @@ def with_quality(docs: DataFrame, text: str = "text", lang: str = "lang") -> Dat
 
     found = F.col("__found")
     failed = (found["n_words"] < LEAST_WORDS) | (100 * found["n_repeat_words"] > 50 * found["n_words"])
-    rows = stored(docs.withColumns({ROW_KEY: F.monotonically_increasing_id(), "__lang": number,
-                                    "__found": measure(F.col(text))})
+    numbered = docs.join(langs, docs[lang] == langs["__name"], "left").drop("__name")
+    rows = stored(numbered.withColumns({ROW_KEY: F.monotonically_increasing_id(),
+                                        "__lang": F.coalesce("__lang", F.lit(0)),
+                                        "__found": measure(F.col(text))})
                   .withColumn("__failed", failed), "quality")
     texts = rows.select(ROW_KEY, F.col(text).alias("text"), F.col("__lang").alias("lang"))
     rows = rows.join(surprise(texts, train(texts.select("text", "lang"))).withColumnRenamed(
         "surprise", "__surprise"), ROW_KEY)
-    bands = rows.where("not __failed").groupBy("__lang").agg(F.percentile_approx(
-        "__surprise", [0.25, 0.5, 0.75], 10_000).alias("q")).collect()
-    inside = F.lit(False)
-    for number_, (low, middle, high) in bands:
-        width = high - low
-        inside = inside | ((F.col("__lang") == number_) & F.col("__surprise").between(
-            middle - BELOW * width - 1e-6, middle + ABOVE * width + 1e-6))
+    bands = stored(rows.where("not __failed").groupBy("__lang").agg(F.percentile_approx(
+        "__surprise", [0.25, 0.5, 0.75], 10_000).alias("__band")), "bands")
+    rows = rows.join(bands, "__lang", "left")
+    low, middle, high = (F.col("__band")[i] for i in range(3))
+    inside = F.coalesce(F.col("__surprise").between(
+        middle - BELOW * (high - low) - 1e-6, middle + ABOVE * (high - low) + 1e-6), F.lit(False))
     verdict = F.struct(*(found[c].alias(c) for c in STATS), F.col("__surprise").alias("surprise"),
                        F.col("__failed").alias("base_failed"),
                        (~F.col("__failed") & inside).alias("kept"))

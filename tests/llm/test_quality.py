@@ -122,3 +122,13 @@ def test_junk_in_the_script_of_the_corpus_is_rejected(spark):
     got = {r.doc_id: r.quality for r in with_quality(docs).collect()}
     assert not got[900].kept and not got[900].base_failed
     assert sum(got[i].kept for i in range(400)) >= 398
+
+
+def test_a_rare_language_has_a_band_of_its_own(spark):
+    """Documents of a language with a tiny share are judged by their own kind, not as junk of others."""
+    rng = random.Random(12)
+    text = lambda letters: " ".join("".join(rng.choices(letters, k=rng.randrange(2, 8))) for _ in range(60))
+    docs = [(i, text("aeinrst"), "en") for i in range(3000)] + [(5000, text("ЖФЩЪЫ"), "xx"), (5001, text("漢字語文"), "yy")]
+    got = {r.doc_id: r.quality for r in with_quality(spark.createDataFrame(
+        docs, "doc_id long, text string, lang string")).collect()}
+    assert got[5000].kept and got[5001].kept
