@@ -180,13 +180,13 @@ def repeated_windows(docs: DataFrame, bits: int, marks: np.ndarray) -> DataFrame
             begins = np.cumsum(sizes) - sizes
             text = np.searchsorted(begins + sizes, place, "right")
             windows, starts = joined(hashes, WINDOW)[place], place - begins[text]
-            checks = joined(hashes, WINDOW, CHECK_STEP)[place]
+            checks = (joined(hashes, WINDOW, CHECK_STEP)[place] >> np.uint64(32)).astype("u4")
             keys = batch.column(0).to_numpy(zero_copy_only=False).astype("i8")[text]
             order, again = _later(windows, checks, keys, starts)
             late, first = order[again], order[~again]
             rows = [(None, n, None, None, k, s) for n, k, s in _by_home(keys[late], starts[late], bits)]
             rows += [(n, None, *(x[first[s]].astype(t).tobytes() for x, t in (
-                (windows, "<u8"), (checks, "<u8"), (keys, "<i8"), (starts, "<u4"))))
+                (windows, "<u8"), (checks, "<u4"), (keys, "<i8"), (starts, "<u4"))))
                 for n, s in _by_range(windows[first], bits)]
             yield _rows(schema, rows)
 
@@ -195,7 +195,7 @@ def repeated_windows(docs: DataFrame, bits: int, marks: np.ndarray) -> DataFrame
 
     def settle(group: pd.DataFrame) -> pd.DataFrame:
         keys, starts = unpacked(group)
-        hashes, checks = (np.frombuffer(b"".join(group[c]), "<u8") for c in ("hashes", "checks"))
+        hashes, checks = (np.frombuffer(b"".join(group[c]), t) for c, t in (("hashes", "<u8"), ("checks", "<u4")))
         order, again = _later(hashes, checks, keys, starts)
         late = order[again]
         return pd.DataFrame(_by_home(keys[late], starts[late], bits), columns=["home", "keys", "starts"])
