@@ -5,8 +5,9 @@ shingles' hashes have it.  Two fingerprints of eight bytes that differ in at
 most ``distance`` bits agree in at least ``8 - distance`` byte positions.  The
 inverted index therefore lists fingerprints under several byte positions at
 once: the position sets are chosen so that any pair with enough equal bytes
-meets in at least one list.  Pairs from the lists thus have the guaranteed
-minimum of equal bytes without a tally, and are verified bit by bit.
+meets in at least one list.  Where a pair meets, its equal bytes are tallied; it
+is kept if they reach the guaranteed minimum, in the list of the first of them
+only, and then verified bit by bit.
 
 Equal fingerprints collapse to one node before anything is joined.
 """
@@ -27,6 +28,7 @@ from tagpulse.llm.tables import ROW_KEY, documents, keyed, stored
 
 HASH_SEED = 42
 BYTES = 8
+LOWEST_BITS = 0x0101010101010101
 
 
 def simhash(text: str | None, width: int) -> int:
@@ -60,18 +62,30 @@ def fingerprint(text: Column, width: int = 3) -> Column:
     return run(text)
 
 
+def _equal_bytes(a: Column, b: Column) -> Column:
+    """The lowest bit of each byte that two numbers have in common."""
+    bits = a.bitwiseXOR(b)
+    for step in (4, 2, 1):  # gathers all differences of a byte in its lowest bit
+        bits = bits.bitwiseOR(F.shiftrightunsigned(bits, step))
+    return F.bitwise_not(bits).bitwiseAND(F.lit(LOWEST_BITS))
+
+
 def near_pairs(nodes: DataFrame, distance: int) -> DataFrame:
     """Pairs (a, b) of ``id`` whose different fingerprints ``fp`` are within ``distance`` bits."""
     least = BYTES - distance
-    masks = [int.from_bytes(bytes(255 * (i in chosen) for i in range(BYTES)), "big", signed=True)
-             for chosen in combinations(range(BYTES), least)]
-    lists = nodes.select("id", "fp", F.posexplode(F.array(
-        *(F.col("fp").bitwiseAND(F.lit(m)) for m in masks))).alias("positions", "bytes"))
-    other = lists.select("positions", "bytes", F.col("id").alias("id2"), F.col("fp").alias("fp2"))
+    chosen = [sum(1 << 8 * i for i in places) for places in combinations(range(BYTES), least)]
+    signed = lambda mask: mask - (1 << 64) if mask >> 63 else mask
+    lists = nodes.select("id", "fp", F.inline(F.array(*(F.struct(
+        F.lit(places).alias("positions"), F.col("fp").bitwiseAND(F.lit(signed(places * 255))).alias("bytes"))
+        for places in chosen))))
+    other = lists.toDF("id2", "fp2", "positions2", "bytes2")
+    shared, positions = _equal_bytes(F.col("fp"), F.col("fp2")), F.col("positions")
+    # A pair counts where the equal bytes left out all lie below those of the list.
+    first = shared.bitwiseXOR(positions) < positions.bitwiseAND(-positions)
     close = F.bit_count(F.col("fp").bitwiseXOR(F.col("fp2"))) <= distance
-    return lists.join(other, (lists.positions == other.positions) & (lists.bytes == other.bytes)
-                      & (lists.fp < other.fp2) & close).select(
-        F.col("id").alias("a"), F.col("id2").alias("b")).distinct()
+    return lists.join(other, (positions == F.col("positions2")) & (F.col("bytes") == F.col("bytes2"))
+                      & (F.col("fp") < F.col("fp2")) & close & (F.bit_count(shared) >= least) & first).select(
+        F.col("id").alias("a"), F.col("id2").alias("b"))
 
 
 def near_duplicates(docs: DataFrame, text: str = "text", key: str = "doc_id",

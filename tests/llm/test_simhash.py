@@ -36,7 +36,7 @@ def test_pairs_match_brute_force(spark):
     got = near_pairs(spark.createDataFrame(list(enumerate(signed)), "id long, fp long"), 3)
     expected = {(i, j) for i, a in enumerate(fps) for j, b in enumerate(fps)
                 if i < j and (a ^ b).bit_count() <= 3}
-    assert {tuple(sorted(r)) for r in got.collect()} == expected
+    assert sorted(tuple(sorted(r)) for r in got.collect()) == sorted(expected)  # each pair once
 
 
 def test_components_match_union_find(spark):
