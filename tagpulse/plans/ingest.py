@@ -37,9 +37,10 @@ def accepted_unique_posts(posts: DataFrame) -> DataFrame:
 
 def ingest_posts(posts: DataFrame, names: DataFrame, out: str) -> None:
     """Write per-post records and occurrences under ``out``, in place of all that it held."""
-    accepted = accepted_unique_posts(posts)
+    accepted = accepted_unique_posts(posts).persist()
     post_table(posts.sparkSession, out).add(flatten.post_records(accepted, names), replaced=ALL)
     occurrence_table(posts.sparkSession, out).add(flatten.occurrences(accepted, names), replaced=ALL)
+    accepted.unpersist()
 
 
 def read_occurrences(spark: SparkSession, out: str) -> DataFrame:
