@@ -25,7 +25,7 @@ LEAST_SHARE, MOST_SHARE = 0.001, 0.05
 #: A subset holds one in so many terms; there are SUBSETS of each.
 RATES = (16, 64, 256)
 SUBSETS = 16
-#: Ranges of keys hold texts of about so many bytes.
+#: Ranges of keys hold texts of about so many bytes at most.
 RANGE_BYTES = 16_000_000
 SPACE = r"[\x20\x09-\x0D]+"
 
@@ -118,7 +118,8 @@ def fingerprint_documents(spark, root: str) -> DataFrame:
     """Fingerprints of every document and of an edit that takes its second half from the next one."""
     docs = documents(spark, root, "doc_id", "text").withColumn("text", F.coalesce("text", F.lit("")))
     bits = lexicon(docs)
-    parts = 1 + (docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // RANGE_BYTES
+    held = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    parts = max(int(spark.conf.get("spark.sql.shuffle.partitions")), held // RANGE_BYTES)
     rows = with_next(with_hashes(docs, bits), "doc_id", ["text", "hashes"], parts)
     size = F.length("text")
     half = F.floor(size / 2).cast("int")

@@ -4,7 +4,6 @@ import random
 import re
 
 import pytest
-from pyspark.sql import functions as F
 
 from tagpulse.llm.contamination import decontaminated, with_overlap
 
