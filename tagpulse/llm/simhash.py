@@ -83,7 +83,8 @@ def near_pairs(nodes: DataFrame, distance: int) -> DataFrame:
     # A pair counts where the equal bytes left out all lie below those of the list.
     first = shared.bitwiseXOR(positions) < positions.bitwiseAND(-positions)
     close = F.bit_count(F.col("fp").bitwiseXOR(F.col("fp2"))) <= distance
-    return lists.join(other, (positions == F.col("positions2")) & (F.col("bytes") == F.col("bytes2"))
+    # Spark estimates the lists at the size of the nodes' file, and would broadcast them.
+    return lists.join(other.hint("merge"), (positions == F.col("positions2")) & (F.col("bytes") == F.col("bytes2"))
                       & (F.col("fp") < F.col("fp2")) & close & (F.bit_count(shared) >= least) & first).select(
         F.col("id").alias("a"), F.col("id2").alias("b"))
 

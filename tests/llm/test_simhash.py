@@ -39,6 +39,14 @@ def test_pairs_match_brute_force(spark):
     assert sorted(tuple(sorted(r)) for r in got.collect()) == sorted(expected)  # each pair once
 
 
+def test_lists_are_never_broadcast(spark, tmp_path):
+    spark.range(1000).selectExpr("id", "xxhash64(id) AS fp").write.parquet(str(tmp_path / "nodes"))
+    pairs = near_pairs(spark.read.parquet(str(tmp_path / "nodes")), 3)
+    pairs.collect()
+    plan = pairs._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def test_components_match_union_find(spark):
     rng = random.Random(2)
     edges = ([(rng.randrange(300), rng.randrange(300)) for _ in range(200)]
