@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from tagpulse.operators import language_guess as lg
@@ -37,3 +38,18 @@ def test_guesses_cover_missing_codes(spark):
     names = spark.createDataFrame([("en", "English"), ("fr", "French")], "code string, name string")
     got = {r.post_id: r.guessed_lang for r in lg.guess_missing_language(posts, names).collect()}
     assert got == {5: "en", 6: "fr", 7: "en", 9: "en"}
+
+
+def test_trigrams_of_each_text():
+    number = lambda gram: sum(ord(c) << 21 * (2 - i) for i, c in enumerate(gram))
+    got = lg._trigrams(pa.array(["abc", "", None, "x", "a😀b"])).to_pylist()
+    assert got == [[*map(number, grams)] for grams in (
+        [" ab", "abc", "bc "], [], [], [" x "], [" a😀", "a😀b", "😀b ", "?b "])]
+    assert lg._trigrams(pa.array([], pa.string())).to_pylist() == []
+
+
+def test_a_trigram_is_one_row_for_all_codes(spark):
+    rows = [(1, "en", "the cat"), (2, "fr", "the chat"), (3, "de", "the katze")]  # made up
+    model, codes = lg.train(spark.createDataFrame(rows, "post_id long, code string, text string"))
+    assert codes.count() == 3
+    assert model.count() == model.select("gram").distinct().count()
