@@ -5,13 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tagpulse.llm.tables import stored
+from tagpulse.llm.tables import large, stored
 
 
 def _star(edges: DataFrame) -> DataFrame:
     """Each neighbour in ``edges`` (node, near) with the smallest member of its node's star."""
     hubs = edges.groupBy("node").agg(F.least(F.min("near"), F.first("node")).alias("hub"))
-    return edges.join(hubs, "node")
+    return edges.join(large(hubs), "node")
 
 
 def _links(df: DataFrame, a: str, b: str) -> DataFrame:

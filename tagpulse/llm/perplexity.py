@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tagpulse.llm.tables import ROW_KEY, stored
+from tagpulse.llm.tables import ROW_KEY, large, stored
 
 ORDER = 5
 PART_GRAMS = 1 << 22
@@ -102,10 +102,10 @@ def train(docs: DataFrame) -> DataFrame:
         grams = grams.withColumns({"context": _context(F.col("gram"), order), "off": off})
         contexts = grams.groupBy("context").agg(
             F.sum("n").alias("total"), (F.sum("off") / F.sum("n")).alias("share"))
-        found = grams.join(contexts, "context").withColumn("below", _suffix(F.col("gram"), order - 1))
+        found = grams.join(large(contexts), "context").withColumn("below", _suffix(F.col("gram"), order - 1))
         lower = F.lit(1 / 256)
         if shorter is not None:
-            found = found.join(shorter, "below")
+            found = found.join(large(shorter), "below")
             lower = F.col("lower")
         chance = (F.col("n") - F.col("off")) / F.col("total") + F.col("share") * lower
         found = stored(found.select("gram", chance.alias("chance")), "chances")

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tagpulse.llm.perplexity import surprise, train
-from tagpulse.llm.tables import ROW_KEY, documents, stored
+from tagpulse.llm.tables import ROW_KEY, documents, large, stored
 
 SYMBOLS = "#*$%&|<>"
 LEAST_WORDS = 50
@@ -71,8 +71,8 @@ def with_quality(docs: DataFrame, text: str = "text", lang: str = "lang") -> Dat
                                         "__found": measure(F.col(text))})
                   .withColumn("__failed", failed), "quality")
     texts = rows.select(ROW_KEY, F.col(text).alias("text"), F.col("__lang").alias("lang"))
-    rows = rows.join(surprise(texts, train(texts.select("text", "lang"))).withColumnRenamed(
-        "surprise", "__surprise"), ROW_KEY)
+    surprises = surprise(texts, train(texts.select("text", "lang")))
+    rows = rows.join(large(surprises.withColumnRenamed("surprise", "__surprise")), ROW_KEY)
     bands = stored(rows.where("not __failed").groupBy("__lang").agg(F.percentile_approx(
         "__surprise", [0.25, 0.5, 0.75], 10_000).alias("__band")), "bands")
     rows = rows.join(bands, "__lang", "left")

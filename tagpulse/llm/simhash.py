@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tagpulse.llm.components import smallest_reachable
-from tagpulse.llm.tables import ROW_KEY, documents, keyed, stored
+from tagpulse.llm.tables import ROW_KEY, documents, keyed, large, stored
 
 HASH_SEED = 42
 BYTES = 8
@@ -83,8 +83,7 @@ def near_pairs(nodes: DataFrame, distance: int) -> DataFrame:
     # A pair counts where the equal bytes left out all lie below those of the list.
     first = shared.bitwiseXOR(positions) < positions.bitwiseAND(-positions)
     close = F.bit_count(F.col("fp").bitwiseXOR(F.col("fp2"))) <= distance
-    # Spark estimates the lists at the size of the nodes' file, and would broadcast them.
-    return lists.join(other.hint("merge"), (positions == F.col("positions2")) & (F.col("bytes") == F.col("bytes2"))
+    return lists.join(large(other), (positions == F.col("positions2")) & (F.col("bytes") == F.col("bytes2"))
                       & (F.col("fp") < F.col("fp2")) & close & (F.bit_count(shared) >= least) & first).select(
         F.col("id").alias("a"), F.col("id2").alias("b"))
 
@@ -101,9 +100,9 @@ def near_duplicates(docs: DataFrame, text: str = "text", key: str = "doc_id",
                   "fingerprints")
     nodes = stored(rows.groupBy("fp").agg(F.min("key").alias("id")), "fingerprint-nodes")
     roots = smallest_reachable(near_pairs(nodes.where("id is not null"), distance))
-    labels = nodes.join(roots, nodes.id == roots.node, "left").select(
+    labels = nodes.join(large(roots), nodes.id == roots.node, "left").select(
         "fp", F.coalesce("root", "id").alias("root"))
-    return rows.join(labels, "fp").select(F.col("key").alias(key), "fp", "root")
+    return rows.join(large(labels), "fp").select(F.col("key").alias(key), "fp", "root")
 
 
 def near_duplicate_documents(spark, root: str) -> DataFrame:
@@ -118,4 +117,4 @@ def one_per_group(spark, docs: DataFrame, root: str) -> DataFrame:
     rows = keyed(docs, "documents")
     found = near_duplicates(rows, key=ROW_KEY)
     first = found.where(F.col(ROW_KEY) == F.col("root")).select(ROW_KEY)
-    return rows.join(first, ROW_KEY, "left_semi").select(*docs.columns)
+    return rows.join(large(first), ROW_KEY, "left_semi").select(*docs.columns)

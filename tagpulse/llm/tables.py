@@ -24,6 +24,15 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def large(df: DataFrame) -> DataFrame:
+    """``df`` as a side of a join that grows with the corpus, and so never passes through the driver.
+
+    Spark estimates a table at the size of its compressed file, which may be many
+    times less than what a broadcast takes.
+    """
+    return df.hint("merge")
+
+
 def keyed(df: DataFrame, name: str) -> DataFrame:
     """``df`` stored with a unique row key, so that repeated rows stay apart in joins."""
     return stored(df.withColumn(ROW_KEY, F.monotonically_increasing_id()), name)

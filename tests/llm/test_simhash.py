@@ -47,6 +47,14 @@ def test_lists_are_never_broadcast(spark, tmp_path):
     assert "SortMergeJoin" in plan and "Broadcast" not in plan
 
 
+def test_no_join_that_grows_with_the_corpus_is_broadcast(spark):
+    docs = spark.range(40).selectExpr("id as doc_id", "concat('text ', id) as text")
+    for found in (near_duplicates(docs), one_per_group(spark, docs, "")):
+        found.collect()
+        plan = found._jdf.queryExecution().executedPlan().toString()
+        assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def test_components_match_union_find(spark):
     rng = random.Random(2)
     edges = ([(rng.randrange(300), rng.randrange(300)) for _ in range(200)]
