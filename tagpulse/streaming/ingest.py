@@ -56,6 +56,8 @@ class IngestWriter:
         post_table(records.sparkSession, self.out).add(records, stream_batch(batch_id))
 
     def write_occurrences(self, occ: DataFrame, batch_id: int) -> None:
+        # Streams run without adaptive execution, which would gather each day's rows in few files.
+        occ = occ.repartitionByRange(F.to_date("date"), "post_id")
         occurrence_table(occ.sparkSession, self.out).add(occ, stream_batch(batch_id))
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:

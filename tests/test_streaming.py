@@ -96,3 +96,16 @@ def test_feed_never_empties_once_filled(spark):
     assert snapshots == [1, 2]
     got = [(r.rank, r.post_id, r.pos) for r in feed.read_feed(spark, out).orderBy("rank").collect()]
     assert got == [(1, 2, 0), (2, 3, 0), (3, 3, 1)]
+
+
+def test_days_of_a_batch_are_not_scattered_over_files(spark, tmp_path):
+    occ = spark.range(2000).selectExpr(
+        "id as post_id", "0 as pos", "'tag' as value",
+        "timestamp'2023-03-01' + make_dt_interval(cast(id % 20 as int)) as date", "'English' as language")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")  # as in a running stream
+    try:
+        IngestWriter(None, str(tmp_path)).write_occurrences(occ.repartition(8, "post_id"), 0)
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    assert len(list(tmp_path.glob("hash_tag/batch_id=*/day=*/*.parquet"))) <= 20 + 8
+    assert read_occurrences(spark, str(tmp_path)).count() == 2000
